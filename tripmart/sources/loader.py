@@ -179,3 +179,24 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     store.write_files(rows)
     store.record(frame, load_time, LOADED)
     return rows_of_store_files(store, frame)
+
+
+def restore_from_history(landing: LandingSource, store: RawStore, history: DataFrame) -> None:
+    """Rebuild the raw table a load history describes, and adopt that history.
+
+    Every listed file with a successful load is read again and stamped with
+    its latest load time.  Used to recover a lost raw table, or to start a
+    store from an existing history.
+    """
+    loads = (
+        history.filter(F.col("status") == LOADED)
+        .groupBy("file_path")
+        .agg(F.max("loaded_at").alias("_loaded_at"))
+    )
+    listed = list_landing(landing.listing()).select("path")
+    files = listed.join(loads, listed["path"] == loads["file_path"], "inner").select("path", "_loaded_at")
+    conformed = conform_schema(landing.layouts(files.select("path")))
+    stamped = conformed.join(files, conformed[FILE_PATH] == files["path"], "inner")
+    rows = attach_lineage(stamped.drop("path"), F.col("_loaded_at"))
+    store.write_files(rows)
+    store.seed_history(history)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import common
-from tripmart.operators import marts
+from tripmart.operators import approx, marts
 from tripmart.operators.staging import trip_validity_report
 from tripmart.settings import run_as_of
 
@@ -63,3 +63,13 @@ def revenue_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean trip minutes and mean tip percentage per known vendor."""
     return marts.vendor_performance(common.fact(spark, tables_dir), common.vendors(spark, tables_dir))
+
+
+def approx_revenue_by_borough_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate of the revenue mart from a 5% uniform sample of fact trips."""
+    return approx.approx_revenue_by_borough_hour(common.fact(spark, tables_dir), fraction=0.05)
+
+
+def approx_trip_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 trip minutes per known vendor."""
+    return approx.approx_trip_minutes_quantiles(common.fact_with_vendor(spark, tables_dir))

@@ -4,6 +4,8 @@ root, starting from the raw table the folder's load history describes."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import common
@@ -15,6 +17,11 @@ from tripmart.sources.loader import TableLanding, load_incremental, restore_from
 from tripmart.sources.raw_store import RawStore
 
 
+def _run_prefix(label: str) -> str:
+    """Catalog names of one job run, so runs in one session never share tables."""
+    return f"{label}_{uuid.uuid4().hex[:8]}_"
+
+
 def _restored_store(spark: SparkSession, tables: TableFolder, location: str) -> RawStore:
     store = RawStore(spark, f"{location}/store")
     restore_from_history(TableLanding(tables), store, tables.load_history())
@@ -27,9 +34,10 @@ def publish_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The revenue mart stored as table ``revenue_by_borough_hour`` and read back."""
+    """The revenue mart stored as a table of this run and read back."""
     location = new_work_dir(spark, "publish")
-    return publish.publish_table(revenue_mart(common.fact(spark, tables_dir)), "revenue_by_borough_hour", location)
+    name = _run_prefix("publish") + "revenue_by_borough_hour"
+    return publish.publish_table(revenue_mart(common.fact(spark, tables_dir)), name, location)
 
 
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +51,7 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         run_as_of(spark),
         new_work_dir(spark, "build"),
         publish_gated=False,
+        table_prefix=_run_prefix("build"),
     )
     return report.frame(spark)
 
@@ -61,6 +70,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         run_as_of(spark),
         run_load_time(spark),
         f"{location}/warehouse",
+        _run_prefix("refresh"),
     )
 
 
@@ -71,7 +81,7 @@ def revenue_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _restored_store(spark, tables, location)
     warehouse = f"{location}/warehouse"
     as_of = run_as_of(spark)
-    name = "revenue_mart_incremental"
+    name = _run_prefix("upsert") + "revenue_mart"
     refresh.upsert_revenue_mart(spark, name, warehouse, store.raw(), tables.zone_lookup(), as_of)
     loaded = load_incremental(TableLanding(tables), store, run_load_time(spark))
     return refresh.upsert_revenue_mart(spark, name, warehouse, loaded.rows, tables.zone_lookup(), as_of)
@@ -92,4 +102,5 @@ def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.vendor_lookup(),
         f"{location}/warehouse",
         run_load_time(spark),
+        table_prefix=_run_prefix("monthly"),
     )

@@ -68,15 +68,16 @@ def build_models(
     as_of: dt.date,
     warehouse: str,
     publish_gated: bool = True,
+    table_prefix: str = "",
 ) -> BuildReport:
     """Build, test and publish every model; return one row per node.
 
     With ``publish_gated`` the five tables are swapped in together at the end
     and only when every test passed; otherwise each built table is swapped in
-    as soon as it is written.
+    as soon as it is written.  Tables are named ``table_prefix + model``.
     """
     report = BuildReport()
-    staging = publish_view(stage_trips(raw), "stg_trips")
+    staging = publish_view(stage_trips(raw), table_prefix + "stg_trips")
     profile = split_profile(staging, as_of)
     report.add("staging", "model", "built", profile["staging_rows"])
 
@@ -88,8 +89,8 @@ def build_models(
 
     split_ok = staging_ok
     if staging_ok:
-        publish_view(valid_trips(staging, as_of), "int_trips_valid")
-        publish_view(quarantined_trips(staging, as_of), "int_trips_quarantined")
+        publish_view(valid_trips(staging, as_of), table_prefix + "int_trips_valid")
+        publish_view(quarantined_trips(staging, as_of), table_prefix + "int_trips_quarantined")
         report.add("valid", "model", "built", profile["valid_rows"])
         report.add("quarantined", "model", "built", profile["quarantined_rows"])
         for column in REQUIRED_VALID_COLUMNS:
@@ -113,7 +114,7 @@ def build_models(
         path = write_version(df, warehouse, name)
         pending[name] = path
         if not publish_gated:
-            point_table(spark, name, path)
+            point_table(spark, table_prefix + name, path)
         return spark.read.parquet(path).count()
 
     zones = dim_zones(zone_lookup)
@@ -133,6 +134,6 @@ def build_models(
 
     if publish_gated and report.passed():
         for name, path in pending.items():
-            point_table(spark, name, path)
+            point_table(spark, table_prefix + name, path)
     report.tables = pending
     return report

@@ -37,6 +37,7 @@ def monthly_run(
     publisher_root: str | None = None,
     landing_root: str | None = None,
     lag: int = LAG_MONTHS,
+    table_prefix: str = "",
 ) -> DataFrame:
     """Run one scheduled month: due month, availability, landing, load and build."""
     index = run_date.year * 12 + (run_date.month - 1) - lag
@@ -53,7 +54,9 @@ def monthly_run(
         log.append(("land_month", landed, None))
     else:
         log.append(("land_month", "not_attempted", None))
-    report = refresh_marts(spark, landing, store, zone_lookup, vendor_lookup, run_date, load_time, warehouse)
+    report = refresh_marts(
+        spark, landing, store, zone_lookup, vendor_lookup, run_date, load_time, warehouse, table_prefix
+    )
     for row in report.collect():
         status = "view" if row["published"] is None else ("published" if row["published"] else "not_published")
         log.append((f"refresh {row['relation']}", status, row["row_count"]))

@@ -41,8 +41,8 @@ VIEW_RELATIONS = ["raw_new", "staging", "valid", "quarantined"]
 MANIFEST_TABLE = "tripmart_build_manifest"
 
 
-def _covered_files(spark: SparkSession) -> DataFrame | None:
-    location = table_location(spark, MANIFEST_TABLE)
+def _covered_files(spark: SparkSession, table_prefix: str) -> DataFrame | None:
+    location = table_location(spark, table_prefix + MANIFEST_TABLE)
     return spark.read.parquet(location) if location else None
 
 
@@ -55,23 +55,29 @@ def refresh_marts(
     as_of: dt.date,
     load_time: dt.datetime,
     warehouse: str,
+    table_prefix: str = "",
 ) -> DataFrame:
-    """Load, build, test and publish; one row per relation, or none when idle."""
+    """Load, build, test and publish; one row per relation, or none when idle.
+
+    Published tables and the build manifest are named ``table_prefix + name``.
+    """
     loaded = load_incremental(landing, store, load_time)
     files_now = store.loaded_files()
-    covered = _covered_files(spark)
+    covered = _covered_files(spark, table_prefix)
     if not loaded.files and covered is not None:
         uncovered = files_now.join(covered, "file_path", "left_anti")
         if uncovered.limit(1).count() == 0:
             return spark.createDataFrame([], REFRESH_SCHEMA)
 
     raw_new_rows = loaded.rows.count() if loaded.files else 0
-    report = build_models(spark, store.raw(), zone_lookup, vendor_lookup, as_of, warehouse, publish_gated=True)
+    report = build_models(
+        spark, store.raw(), zone_lookup, vendor_lookup, as_of, warehouse, publish_gated=True, table_prefix=table_prefix
+    )
     published = report.passed()
     if published:
         manifest_path = new_version_path(warehouse, MANIFEST_TABLE)
         files_now.write.parquet(manifest_path)
-        point_table(spark, MANIFEST_TABLE, storage.qualify(spark, manifest_path))
+        point_table(spark, table_prefix + MANIFEST_TABLE, storage.qualify(spark, manifest_path))
 
     counts = {node: rows for node, kind, _, rows in report.nodes if kind == "model"}
     if not published:

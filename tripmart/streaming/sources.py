@@ -11,6 +11,9 @@ from tripmart.schemas import LISTING_SCHEMA
 from tripmart.sources.catalog import TRIP_LAYOUT_TABLES
 from tripmart.sources.layouts import attach_lineage, conform_schema
 
+# Fixed schema of Spark's binary-file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Files of any age are picked up: backfills often carry old modification times.
 MAX_FILE_AGE = "36500d"
 
@@ -50,6 +53,7 @@ def stream_folder_listing(spark: SparkSession, root_uri: str) -> DataFrame:
     root = root_uri.rstrip("/") + "/"
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
         .load(root)

@@ -17,29 +17,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_pattern(dataset: str = DATASET) -> str:
-    """Regular expression of the month tag in a file key."""
-    return dataset + r"_(\d{4})-(\d{2})"
-
-
 def strip_root(path: Column | str, root_prefix: str = LANDING_ROOT_PREFIX) -> Column:
     """The key relative to the landing root: ``raw/a/b`` becomes ``a/b``."""
     p = _col(path)
     return F.when(p.startswith(root_prefix), F.substring(p, len(root_prefix) + 1, 1 << 30)).otherwise(p)
 
 
+def month_tag(path: Column | str, dataset: str = DATASET) -> Column:
+    """The first ``<dataset>_YYYY-MM`` in the key, or NULL when there is none.
+
+    One regular-expression match per row; year and month are then cut from
+    the fixed positions of the tag.
+    """
+    tag = F.regexp_extract(_col(path), dataset + r"_\d{4}-\d{2}", 0)
+    return F.when(tag != "", tag)
+
+
 def file_year(path: Column | str, dataset: str = DATASET) -> Column:
     """Year of the first month tag in the key; NULL when there is none."""
-    p = _col(path)
-    pattern = month_pattern(dataset)
-    return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 1).cast("int"))
+    return F.substring(month_tag(path, dataset), len(dataset) + 2, 4).cast("int")
 
 
 def file_month(path: Column | str, dataset: str = DATASET) -> Column:
     """Month of the first month tag in the key, as written (13 stays 13)."""
-    p = _col(path)
-    pattern = month_pattern(dataset)
-    return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 2).cast("int"))
+    return F.substring(month_tag(path, dataset), len(dataset) + 7, 2).cast("int")
 
 
 def month_start(year: Column, month: Column) -> Column:

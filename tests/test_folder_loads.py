@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -180,6 +181,6 @@ def test_stream_load_survives_restart_and_takes_old_backfills(spark, landing_roo
     batch_store = RawStore(spark, os.path.join(scratch, "batch"))
     load_incremental(landing, batch_store, LOAD_TIME)
     columns = [c for c in batch_store.raw().columns if c != "_ingested_at"]
-    assert sorted(map(tuple, store.raw().select(columns).collect())) == sorted(
+    assert Counter(map(tuple, store.raw().select(columns).collect())) == Counter(
         map(tuple, batch_store.raw().select(columns).collect())
     )

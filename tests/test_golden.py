@@ -80,3 +80,18 @@ def test_vendor_mart(layers, spark):
     assert got == {1: (7.0, 10.0), 2: (13.333333, 15.0), 6: (30.0, 0.0), 7: (0.0, 25.0)}
     enriched = trips_with_vendor(fact, dim_vendors(golden.vendor_lookup(spark)))
     assert enriched.count() == 8
+
+
+def test_fact_counts_follow_zone_multiplicity(spark):
+    # Zone 4 listed twice: made up to show how repeated lookup keys multiply fact rows.
+    zones = golden.zone_lookup(spark).unionByName(golden.zone_lookup(spark).filter("LocationID = 4"))
+    staged = stage_trips(golden.raw_trips(spark))
+    valid = valid_trips(staged, golden.AS_OF)
+    fact = fact_trips(valid, dim_zones(zones))
+    row = quality.check_join_conservation(valid, zones).collect()[0]
+    assert row["fact_rows"] == fact.count() > 9
+    assert row["unmatched_rows"] == 1 and row["valid_rows"] == 10
+    audit = reports.load_audit_by_file(staged, zones, golden.AS_OF)
+    assert sum(r["fact_rows"] for r in audit.collect()) == fact.count()
+    dupes = {(r["dimension"], r["key_value"]): r["copies"] for r in quality.check_unique_dimension_keys(zones, golden.vendor_lookup(spark)).collect()}
+    assert dupes == {("zones", 4): 2}

@@ -48,9 +48,7 @@ def check_unique_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFra
 
 def check_join_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows, fact rows and valid trips lost to unmatched zone ids."""
-    return quality.check_join_conservation(
-        common.valid(spark, tables_dir), common.fact(spark, tables_dir), TableFolder(spark, tables_dir).zone_lookup()
-    )
+    return quality.check_join_conservation(common.valid(spark, tables_dir), TableFolder(spark, tables_dir).zone_lookup())
 
 
 def quarantine_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,25 +79,42 @@ def check_unique_dimension_keys(zone_seed: DataFrame, vendor_seed: DataFrame) ->
     return repeated(zone_seed, "LocationID", "zones").unionByName(repeated(vendor_seed, "vendor_id", "vendors"))
 
 
-def check_join_conservation(valid: DataFrame, fact: DataFrame, zone_seed: DataFrame) -> DataFrame:
+def zone_key_counts(zone_seed: DataFrame) -> DataFrame:
+    """How many lookup rows hold each zone id (``_key``, ``_n``), broadcast-ready."""
+    return lookup_side(
+        zone_seed.groupBy(F.col("LocationID").cast("long").alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+
+def with_zone_matches(valid: DataFrame, zone_seed: DataFrame) -> DataFrame:
+    """Valid trips with the number of lookup rows matching each zone id.
+
+    ``_pu_n`` and ``_do_n`` are NULL when the id is NULL or unknown.  A trip
+    yields ``_pu_n * _do_n`` fact rows, so counts of the fact follow from one
+    pass over the valid trips without building the fact.
+    """
+    counts = zone_key_counts(zone_seed)
+    pu = counts.select(F.col("_key").alias("_pu_key"), F.col("_n").alias("_pu_n"))
+    do = counts.select(F.col("_key").alias("_do_key"), F.col("_n").alias("_do_n"))
+    rows = valid.join(pu, valid["pu_location_id"] == pu["_pu_key"], "left")
+    return rows.join(do, rows["do_location_id"] == do["_do_key"], "left")
+
+
+def check_join_conservation(valid: DataFrame, zone_seed: DataFrame) -> DataFrame:
     """One row: valid rows, fact rows, and valid trips with an unmatched zone id.
 
-    Zone ids are reduced to a distinct key set and broadcast-joined (their
-    number is bounded by the lookup), so flagging unmatched trips never
-    shuffles the trips.
+    One pass over the valid trips: each is matched against the broadcast
+    zone-id counts, which gives both its fact multiplicity and whether the
+    zone joins drop it.
     """
-    ids = lookup_side(zone_seed.select(F.col("LocationID").cast("long").alias("_zone_key")).distinct())
-    pu_ids = ids.select(F.col("_zone_key").alias("_pu_key"))
-    do_ids = ids.select(F.col("_zone_key").alias("_do_key"))
-    flagged = valid.select("pu_location_id", "do_location_id")
-    flagged = flagged.join(pu_ids, flagged["pu_location_id"] == pu_ids["_pu_key"], "left")
-    flagged = flagged.join(do_ids, flagged["do_location_id"] == do_ids["_do_key"], "left")
-    tagged = flagged.select(
-        F.lit(1).alias("_kind"),
-        (F.col("_pu_key").isNull() | F.col("_do_key").isNull()).alias("_unmatched"),
-    ).unionByName(fact.select(F.lit(2).alias("_kind"), F.lit(False).alias("_unmatched")))
-    return tagged.agg(
-        F.count_if(F.col("_kind") == 1).cast("long").alias("valid_rows"),
-        F.count_if(F.col("_kind") == 2).cast("long").alias("fact_rows"),
-        F.count_if((F.col("_kind") == 1) & F.col("_unmatched")).cast("long").alias("unmatched_rows"),
+    matched = with_zone_matches(valid.select("pu_location_id", "do_location_id"), zone_seed)
+    fact_rows = F.coalesce(F.col("_pu_n") * F.col("_do_n"), F.lit(0))
+    return matched.agg(
+        F.count(F.lit(1)).cast("long").alias("valid_rows"),
+        F.sum(fact_rows).cast("long").alias("fact_rows"),
+        F.count_if(F.col("_pu_n").isNull() | F.col("_do_n").isNull()).cast("long").alias("unmatched_rows"),
+    ).select(
+        "valid_rows",
+        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+        "unmatched_rows",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import sum_cents
 from tripmart.functions.validity import quarantine_reason, split_status, trip_validity
 from tripmart.operators.joins import lookup_side
+from tripmart.operators.quality import with_zone_matches
 from tripmart.schemas import STAGING_RENAMES, SOURCE_FILE
 
 QUARANTINE_REASONS = ["reversed", "too_old", "too_far_ahead"]
@@ -181,17 +182,11 @@ def load_audit_by_file(staging: DataFrame, zone_seed: DataFrame, as_of: dt.date)
     contributes the product of its pickup and dropoff zone matches, which is
     exactly its number of fact rows (0 when a zone is unknown).
     """
-    key_counts = lookup_side(
-        zone_seed.groupBy(F.col("LocationID").cast("long").alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = with_zone_matches(
+        staging.select("source_file", "pu_location_id", "do_location_id", trip_validity(as_of).alias("_valid")),
+        zone_seed,
     )
-    pu = key_counts.select(F.col("_key").alias("_pu_key"), F.col("_n").alias("_pu_n"))
-    do = key_counts.select(F.col("_key").alias("_do_key"), F.col("_n").alias("_do_n"))
-    rows = staging.select(
-        "source_file", "pu_location_id", "do_location_id", trip_validity(as_of).alias("_valid")
-    )
-    rows = rows.join(pu, rows["pu_location_id"] == pu["_pu_key"], "left")
-    rows = rows.join(do, rows["do_location_id"] == do["_do_key"], "left")
-    fact_n = F.when(F.col("_valid"), F.coalesce(F.col("_pu_n"), F.lit(0)) * F.coalesce(F.col("_do_n"), F.lit(0))).otherwise(F.lit(0))
+    fact_n = F.when(F.col("_valid"), F.coalesce(F.col("_pu_n") * F.col("_do_n"), F.lit(0))).otherwise(F.lit(0))
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(F.col("_valid")).cast("long").alias("valid_rows"),

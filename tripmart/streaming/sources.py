@@ -14,6 +14,9 @@ from tripmart.sources.layouts import attach_lineage, conform_schema
 # Fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Trip files taken per micro-batch, so a backlog is processed in bounded batches.
+TRIP_FILES_PER_TRIGGER = 64
+
 # Files of any age are picked up: backfills often carry old modification times.
 MAX_FILE_AGE = "36500d"
 
@@ -41,7 +44,7 @@ def stream_staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``ingested_at`` is the time of the micro-batch that took the row.
     """
-    layouts = [stream_table(spark, tables_dir, name) for name in TRIP_LAYOUT_TABLES]
+    layouts = [stream_table(spark, tables_dir, name, TRIP_FILES_PER_TRIGGER) for name in TRIP_LAYOUT_TABLES]
     return stage_trips(attach_lineage(conform_schema(layouts), batch_time()))
 
 

@@ -12,26 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import lookup_side
+from tripmart.operators.joins import fits_broadcast, lookup_side
 from tripmart.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 
 def fact_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Valid trips with pickup and dropoff borough and zone (28 columns)."""
-    pickup = lookup_side(
-        zones.select(
-            F.col("location_id").alias("_pu_key"),
-            F.col("borough").alias("pu_borough"),
-            F.col("zone").alias("pu_zone"),
-        )
+    small = fits_broadcast(zones)
+    pickup = zones.select(
+        F.col("location_id").alias("_pu_key"),
+        F.col("borough").alias("pu_borough"),
+        F.col("zone").alias("pu_zone"),
     )
-    dropoff = lookup_side(
-        zones.select(
-            F.col("location_id").alias("_do_key"),
-            F.col("borough").alias("do_borough"),
-            F.col("zone").alias("do_zone"),
-        )
+    dropoff = zones.select(
+        F.col("location_id").alias("_do_key"),
+        F.col("borough").alias("do_borough"),
+        F.col("zone").alias("do_zone"),
     )
+    if small:
+        pickup, dropoff = F.broadcast(pickup), F.broadcast(dropoff)
     joined = valid.join(pickup, valid["pu_location_id"] == pickup["_pu_key"], "inner")
     joined = joined.join(dropoff, joined["do_location_id"] == dropoff["_do_key"], "inner")
     return joined.select(*STAGED_COLUMNS, "pu_borough", "pu_zone", "do_borough", "do_zone")

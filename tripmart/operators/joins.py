@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tripmart.settings import BROADCAST_MAX_ROWS
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
 
@@ -15,6 +20,4 @@ def lookup_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame
     large the input is.  A larger side is joined by a shuffle join, which AQE
     may still turn into a broadcast at run time.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim

@@ -29,9 +29,11 @@ from tripmart.operators.marts import (
     vendor_performance,
 )
 from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
+from tripmart.operators.joins import lookup_side
 from tripmart.plans.build import BuildReport, build_models
 from tripmart.plans.publish import new_version_path, point_table, table_location
 from tripmart.schemas import SOURCE_FILE
+from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources import storage
 from tripmart.sources.loader import LandingSource, load_incremental
 from tripmart.sources.raw_store import RawStore
@@ -145,7 +147,8 @@ def upsert_revenue_mart(
     else:
         stored = spark.createDataFrame([], "pu_borough string, pickup_hour int, trip_count bigint, revenue_cents bigint")
         covered = spark.createDataFrame([], "source_file string")
-    new_rows = raw_rows.join(covered, raw_rows[SOURCE_FILE] == covered["source_file"], "left_anti")
+    covered_keys = lookup_side(covered, FILE_LIST_MAX_ROWS)
+    new_rows = raw_rows.join(covered_keys, raw_rows[SOURCE_FILE] == covered_keys["source_file"], "left_anti")
     new_files = new_rows.select(F.col(SOURCE_FILE).alias("source_file")).distinct()
     delta = revenue_delta(new_rows, zone_lookup, as_of)
     merged = merge_revenue_partials(stored.unionByName(delta))

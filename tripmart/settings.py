@@ -30,6 +30,10 @@ PINNED_LOAD_TIME = dt.datetime(2026, 8, 1, 6, 0, 0)
 # Lookups larger than this are never broadcast.
 BROADCAST_MAX_ROWS = 100_000
 
+# File lists (landing keys) larger than this are joined by shuffle instead of
+# broadcast; a million keys of ~100 bytes stay far below executor memory.
+FILE_LIST_MAX_ROWS = 1_000_000
+
 
 def run_as_of(spark: SparkSession) -> dt.date:
     """The as-of date of a job: the session setting, else the pinned date."""

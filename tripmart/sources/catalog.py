@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import lookup_side
+from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources.layouts import FILE_PATH, attach_lineage, conform_schema
 
 # Trip tables of the folder, one per file layout: the older 2024 layout and the current one.
@@ -48,12 +50,14 @@ class TableFolder:
         """Source rows of the files listed in ``files`` (a ``path`` column).
 
         A left-semi join keeps the rows of the named files without
-        duplicating them; ``None`` means every file.
+        duplicating them; ``None`` means every file.  The file list is
+        broadcast after a size check, so trip rows are never shuffled to
+        select files.
         """
         layouts = self.trip_layouts()
         if files is None:
             return layouts
-        keys = files.select(F.col("path").alias("_file_key")).distinct()
+        keys = lookup_side(files.select(F.col("path").alias("_file_key")).distinct(), FILE_LIST_MAX_ROWS)
         return [
             df.join(keys, df[FILE_PATH] == keys["_file_key"], "left_semi")
             for df in layouts

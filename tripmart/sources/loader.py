@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.files import strip_root
+from tripmart.operators.joins import lookup_side
 from tripmart.schemas import LOADED, SOURCE_FILE
+from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources import storage
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import due_files, list_folder, list_landing
@@ -115,7 +117,7 @@ def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def rows_of_store_files(store: RawStore, files: DataFrame) -> DataFrame:
     """Raw rows of the given landing files (``path`` column) as stored now."""
-    keys = files.select(strip_root(F.col("path")).alias("_key")).distinct()
+    keys = lookup_side(files.select(strip_root(F.col("path")).alias("_key")).distinct(), FILE_LIST_MAX_ROWS)
     raw = store.raw()
     return raw.join(keys, raw[SOURCE_FILE] == keys["_key"], "left_semi")
 
@@ -194,7 +196,10 @@ def restore_from_history(landing: LandingSource, store: RawStore, history: DataF
         .agg(F.max("loaded_at").alias("_loaded_at"))
     )
     listed = list_landing(landing.listing()).select("path")
-    files = listed.join(loads, listed["path"] == loads["file_path"], "inner").select("path", "_loaded_at")
+    files = lookup_side(
+        listed.join(loads, listed["path"] == loads["file_path"], "inner").select("path", "_loaded_at"),
+        FILE_LIST_MAX_ROWS,
+    )
     conformed = conform_schema(landing.layouts(files.select("path")))
     stamped = conformed.join(files, conformed[FILE_PATH] == files["path"], "inner")
     rows = attach_lineage(stamped.drop("path"), F.col("_loaded_at"))

@@ -184,3 +184,18 @@ def test_stream_load_survives_restart_and_takes_old_backfills(spark, landing_roo
     assert Counter(map(tuple, store.raw().select(columns).collect())) == Counter(
         map(tuple, batch_store.raw().select(columns).collect())
     )
+
+
+def test_uncastable_text_fails_even_without_ansi(spark, landing_root, scratch):
+    # A code written as text that is not a number: made up to break the load.
+    _put(landing_root, "raw/cab_trips/2025/03/cab_trips_2025-03_000.parquet", _current_layout(2, pa.array(["cash", "2"])))
+    landing = FolderLanding(spark, landing_root)
+    store = RawStore(spark, os.path.join(scratch, "store"))
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            load_incremental(landing, store, LOAD_TIME)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert store.raw().count() == 0 and store.history().count() == 0

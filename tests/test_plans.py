@@ -75,13 +75,13 @@ def test_refresh_is_gated_and_idle_when_nothing_is_new(spark, data_root, scratch
     class CleanLanding(TableLanding):
         """Landing whose trips all have both times, so every test passes."""
 
-        def layouts(self, files=None):
+        def layouts(self, files=None, known_rows=None):
             return [
                 df.filter(F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
                           & F.col("VendorID").isNotNull() & F.col("trip_distance").isNotNull()
                           & F.col("payment_type").isNotNull() & F.col("fare_amount").isNotNull()
                           & F.col("total_amount").isNotNull())
-                for df in super().layouts(files)
+                for df in super().layouts(files, known_rows)
             ]
 
     landing = CleanLanding(tables)

@@ -13,11 +13,13 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
     large the input is.  A larger side is joined by a shuffle join, which AQE
-    may still turn into a broadcast at run time.
+    may still turn into a broadcast at run time.  When the caller already
+    knows the row count (``known_rows``), no job runs.
     """
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    small = known_rows <= max_rows if known_rows is not None else fits_broadcast(dim, max_rows)
+    return F.broadcast(dim) if small else dim

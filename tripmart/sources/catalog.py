@@ -46,7 +46,7 @@ class TableFolder:
             "file_path", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), "status"
         )
 
-    def rows_of_files(self, files: DataFrame | None = None) -> list[DataFrame]:
+    def rows_of_files(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]:
         """Source rows of the files listed in ``files`` (a ``path`` column).
 
         A left-semi join keeps the rows of the named files without
@@ -57,7 +57,9 @@ class TableFolder:
         layouts = self.trip_layouts()
         if files is None:
             return layouts
-        keys = lookup_side(files.select(F.col("path").alias("_file_key")).distinct(), FILE_LIST_MAX_ROWS)
+        keys = lookup_side(
+            files.select(F.col("path").alias("_file_key")).distinct(), FILE_LIST_MAX_ROWS, known_rows
+        )
         return [
             df.join(keys, df[FILE_PATH] == keys["_file_key"], "left_semi")
             for df in layouts

@@ -51,6 +51,14 @@ def _conform_field(df: DataFrame, name: str, target: T.DataType) -> Column:
     if isinstance(source.dataType, T.TimestampType) and isinstance(target, T.TimestampNTZType):
         # A zone-adjusted instant keeps its UTC wall clock, in every session zone.
         return ntz_from_instant(column).alias(name)
+    if isinstance(source.dataType, T.StringType) and not isinstance(target, T.StringType):
+        # Text in a typed field must parse; a value that does not fails the
+        # job whatever the session's ANSI setting.
+        parsed = column.try_cast(target)
+        message = F.concat(F.lit(f"uncastable value in {name}: "), column)
+        return F.when(column.isNotNull() & parsed.isNull(), F.raise_error(message).cast(target)).otherwise(
+            parsed
+        ).alias(name)
     return column.cast(target).alias(name)
 
 

@@ -42,7 +42,7 @@ class LandingSource(Protocol):
 
     def listing(self) -> DataFrame: ...
 
-    def layouts(self, files: DataFrame | None = None) -> list[DataFrame]: ...
+    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]: ...
 
 
 class TableLanding:
@@ -55,8 +55,8 @@ class TableLanding:
     def listing(self) -> DataFrame:
         return self.tables.landing_listing()
 
-    def layouts(self, files: DataFrame | None = None) -> list[DataFrame]:
-        return self.tables.rows_of_files(files)
+    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]:
+        return self.tables.rows_of_files(files, known_rows)
 
 
 def _footer_fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +86,7 @@ class FolderLanding:
     def _uri(self, path: F.Column) -> F.Column:
         return F.concat(F.lit(self.root_uri + "/"), path)
 
-    def layouts(self, files: DataFrame | None = None) -> list[DataFrame]:
+    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]:
         """One DataFrame per distinct footer schema among ``files`` (all trip files if None)."""
         if files is None:
             files = list_landing(self.listing())
@@ -115,9 +115,11 @@ def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in paths], "path string")
 
 
-def rows_of_store_files(store: RawStore, files: DataFrame) -> DataFrame:
+def rows_of_store_files(store: RawStore, files: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Raw rows of the given landing files (``path`` column) as stored now."""
-    keys = lookup_side(files.select(strip_root(F.col("path")).alias("_key")).distinct(), FILE_LIST_MAX_ROWS)
+    keys = lookup_side(
+        files.select(strip_root(F.col("path")).alias("_key")).distinct(), FILE_LIST_MAX_ROWS, known_rows
+    )
     raw = store.raw()
     return raw.join(keys, raw[SOURCE_FILE] == keys["_key"], "left_semi")
 
@@ -135,10 +137,10 @@ def load_incremental(landing: LandingSource, store: RawStore, load_time: dt.date
     if not paths:
         return LoadResult([], spark.createDataFrame([], store.raw().schema))
     files = _files_frame(spark, paths)
-    rows = attach_lineage(conform_schema(landing.layouts(files)), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(files, len(paths))), load_time)
     store.write_files(rows)
     store.record(files, load_time, LOADED)
-    return LoadResult(paths, rows_of_store_files(store, files))
+    return LoadResult(paths, rows_of_store_files(store, files, len(paths)))
 
 
 def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime) -> DataFrame:
@@ -151,7 +153,7 @@ def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime)
     files = list_landing(landing.listing()).select("path").distinct()
     paths = sorted(r["path"] for r in files.collect())
     frame = _files_frame(spark, paths)
-    rows = attach_lineage(conform_schema(landing.layouts(frame)), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(frame, len(paths))), load_time)
     history = frame.select(
         F.col("path").alias("file_path"),
         F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
@@ -177,10 +179,10 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     if not keep:
         return spark.createDataFrame([], store.raw().schema)
     frame = _files_frame(spark, keep)
-    rows = attach_lineage(conform_schema(landing.layouts(frame)), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep))), load_time)
     store.write_files(rows)
     store.record(frame, load_time, LOADED)
-    return rows_of_store_files(store, frame)
+    return rows_of_store_files(store, frame, len(keep))
 
 
 def restore_from_history(landing: LandingSource, store: RawStore, history: DataFrame) -> None:

@@ -36,7 +36,7 @@ def stream_load(listing_stream: DataFrame, landing: LandingSource, store: RawSto
             return
         files = spark.createDataFrame([(p,) for p in paths], "path string")
         loaded_at = spark.range(1).select(ntz_from_instant(F.current_timestamp()).alias("t")).collect()[0]["t"]
-        rows = attach_lineage(conform_schema(landing.layouts(files)), loaded_at)
+        rows = attach_lineage(conform_schema(landing.layouts(files, len(paths))), loaded_at)
         store.write_files(rows)
         store.record(files, loaded_at, LOADED)
 

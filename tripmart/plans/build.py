@@ -69,12 +69,16 @@ def build_models(
     warehouse: str,
     publish_gated: bool = True,
     table_prefix: str = "",
+    skip_failed: bool = True,
 ) -> BuildReport:
     """Build, test and publish every model; return one row per node.
 
-    With ``publish_gated`` the five tables are swapped in together at the end
-    and only when every test passed; otherwise each built table is swapped in
-    as soon as it is written.  Tables are named ``table_prefix + model``.
+    With ``skip_failed`` a failed test skips every model it gates (skipped
+    models keep their previous tables); without it every model is built and
+    counted whatever the tests say.  With ``publish_gated`` the five tables
+    are swapped in together at the end and only when every test passed;
+    otherwise each built table is swapped in as soon as it is written.
+    Tables are named ``table_prefix + model``.
     """
     report = BuildReport()
     staging = publish_view(stage_trips(raw), table_prefix + "stg_trips")
@@ -88,7 +92,7 @@ def build_models(
         staging_ok &= failures == 0
 
     split_ok = staging_ok
-    if staging_ok:
+    if staging_ok or not skip_failed:
         publish_view(valid_trips(staging, as_of), table_prefix + "int_trips_valid")
         publish_view(quarantined_trips(staging, as_of), table_prefix + "int_trips_quarantined")
         report.add("valid", "model", "built", profile["valid_rows"])
@@ -121,7 +125,7 @@ def build_models(
     report.add("dim_zones", "model", "built", store("dim_zones", zones))
     report.add("dim_vendors", "model", "built", store("dim_vendors", dim_vendors(vendor_lookup)))
 
-    if split_ok:
+    if split_ok or not skip_failed:
         fact_rows = store("fact", fact_trips(valid_trips(staging, as_of), zones))
         report.add("fact", "model", "built", fact_rows)
         fact = spark.read.parquet(pending["fact"])

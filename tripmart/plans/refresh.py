@@ -19,18 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.dimensions import dim_vendors, dim_zones
+from tripmart.operators.dimensions import dim_zones
 from tripmart.operators.fact import fact_trips
-from tripmart.operators.marts import (
-    merge_revenue_partials,
-    revenue_by_borough_hour,
-    revenue_from_partials,
-    revenue_partials,
-    vendor_performance,
-)
-from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
 from tripmart.operators.joins import lookup_side
-from tripmart.plans.build import BuildReport, build_models
+from tripmart.operators.marts import merge_revenue_partials, revenue_from_partials, revenue_partials
+from tripmart.operators.staging import stage_trips, valid_trips
+from tripmart.plans.build import build_models
 from tripmart.plans.publish import new_version_path, point_table, table_location
 from tripmart.schemas import SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
@@ -73,7 +67,15 @@ def refresh_marts(
 
     raw_new_rows = loaded.rows.count() if loaded.files else 0
     report = build_models(
-        spark, store.raw(), zone_lookup, vendor_lookup, as_of, warehouse, publish_gated=True, table_prefix=table_prefix
+        spark,
+        store.raw(),
+        zone_lookup,
+        vendor_lookup,
+        as_of,
+        warehouse,
+        publish_gated=True,
+        table_prefix=table_prefix,
+        skip_failed=False,
     )
     published = report.passed()
     if published:
@@ -82,37 +84,12 @@ def refresh_marts(
         point_table(spark, table_prefix + MANIFEST_TABLE, storage.qualify(spark, manifest_path))
 
     counts = {node: rows for node, kind, _, rows in report.nodes if kind == "model"}
-    if not published:
-        # Models skipped by a failed test still report their row counts.
-        counts.update(_unpublished_counts(spark, store.raw(), zone_lookup, vendor_lookup, as_of, report))
     rows = [("raw_new", raw_new_rows, None)]
     rows += [(name, counts.get(name), None) for name in ["staging", "valid", "quarantined"]]
     rows += [(name, counts.get(name), published) for name in ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
-def _unpublished_counts(
-    spark: SparkSession,
-    raw: DataFrame,
-    zone_lookup: DataFrame,
-    vendor_lookup: DataFrame,
-    as_of: dt.date,
-    report: BuildReport,
-) -> dict[str, int]:
-    """Row counts of models a failed test kept from being built."""
-    counts = {node: rows for node, kind, status, rows in report.nodes if kind == "model" and status == "built"}
-    staging = stage_trips(raw)
-    if "valid" not in counts:
-        counts["valid"] = valid_trips(staging, as_of).count()
-        counts["quarantined"] = quarantined_trips(staging, as_of).count()
-    if "fact" not in counts:
-        fact = fact_trips(valid_trips(staging, as_of), dim_zones(zone_lookup))
-        counts["fact"] = fact.count()
-        counts["revenue_by_borough_hour"] = revenue_by_borough_hour(fact).count()
-        counts["vendor_performance"] = vendor_performance(fact, dim_vendors(vendor_lookup)).count()
-    return counts
-
-
 # -- incremental revenue mart ---------------------------------------------------
 
 def _mart_paths(location: str) -> tuple[str, str]:

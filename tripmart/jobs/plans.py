@@ -13,7 +13,7 @@ from tripmart.operators.marts import revenue_by_borough_hour as revenue_mart
 from tripmart.plans import build, monthly, publish, refresh
 from tripmart.settings import new_work_dir, run_as_of, run_load_time
 from tripmart.sources.catalog import TableFolder
-from tripmart.sources.loader import TableLanding, load_incremental, restore_from_history
+from tripmart.sources.loader import TableLanding, history_rows, load_incremental, restore_from_history
 from tripmart.sources.raw_store import RawStore
 
 
@@ -78,12 +78,16 @@ def revenue_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the revenue of newly loaded files into the stored revenue mart."""
     tables = TableFolder(spark, tables_dir)
     location = new_work_dir(spark, "upsert")
-    store = _restored_store(spark, tables, location)
+    landing = TableLanding(tables)
+    store = RawStore(spark, f"{location}/store")
+    store.seed_history(tables.load_history())
     warehouse = f"{location}/warehouse"
     as_of = run_as_of(spark)
     name = _run_prefix("upsert") + "revenue_mart"
-    refresh.upsert_revenue_mart(spark, name, warehouse, store.raw(), tables.zone_lookup(), as_of)
-    loaded = load_incremental(TableLanding(tables), store, run_load_time(spark))
+    # The stored mart starts as the mart of the files loaded before.
+    previous = history_rows(landing, tables.load_history())
+    refresh.upsert_revenue_mart(spark, name, warehouse, previous, tables.zone_lookup(), as_of)
+    loaded = load_incremental(landing, store, run_load_time(spark))
     return refresh.upsert_revenue_mart(spark, name, warehouse, loaded.rows, tables.zone_lookup(), as_of)
 
 

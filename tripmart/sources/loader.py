@@ -185,12 +185,10 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     return rows_of_store_files(store, frame, len(keep))
 
 
-def restore_from_history(landing: LandingSource, store: RawStore, history: DataFrame) -> None:
-    """Rebuild the raw table a load history describes, and adopt that history.
+def history_rows(landing: LandingSource, history: DataFrame) -> DataFrame:
+    """Raw rows of every listed file with a successful load, stamped with its latest load time.
 
-    Every listed file with a successful load is read again and stamped with
-    its latest load time.  Used to recover a lost raw table, or to start a
-    store from an existing history.
+    These are the rows a raw table kept according to its load history.
     """
     loads = (
         history.filter(F.col("status") == LOADED)
@@ -204,6 +202,14 @@ def restore_from_history(landing: LandingSource, store: RawStore, history: DataF
     )
     conformed = conform_schema(landing.layouts(files.select("path")))
     stamped = conformed.join(files, conformed[FILE_PATH] == files["path"], "inner")
-    rows = attach_lineage(stamped.drop("path"), F.col("_loaded_at"))
-    store.write_files(rows)
+    return attach_lineage(stamped.drop("path"), F.col("_loaded_at"))
+
+
+def restore_from_history(landing: LandingSource, store: RawStore, history: DataFrame) -> None:
+    """Rebuild the raw table a load history describes, and adopt that history.
+
+    Used to recover a lost raw table, or to start a store from an existing
+    history.
+    """
+    store.write_files(history_rows(landing, history))
     store.seed_history(history)

@@ -6,7 +6,13 @@ test suite compares each with its Spark job.
 
 from __future__ import annotations
 
-from tripmart.jobs.models_sql import MODEL_LAYERS_SQL, REVENUE_BY_BOROUGH_HOUR_SQL, STAGE_TRIPS_SQL
+from tripmart.jobs.checks_sql import LAYER_COUNTS_SQL
+from tripmart.jobs.models_sql import (
+    MODEL_LAYERS_SQL,
+    REVENUE_BY_BOROUGH_HOUR_SQL,
+    STAGE_TRIPS_SQL,
+    VENDOR_PERFORMANCE_SQL,
+)
 
 PUBLISH_VIEW_SQL = STAGE_TRIPS_SQL
 
@@ -19,3 +25,10 @@ _LISTED_ONLY = (
     " WHERE starts_with(path, 'raw/') AND ends_with(path, '.parquet'))"
 )
 REVENUE_MART_UPSERT_SQL = REVENUE_BY_BOROUGH_HOUR_SQL.replace(MODEL_LAYERS_SQL, MODEL_LAYERS_SQL.replace(") conformed", _LISTED_ONLY))
+
+# Streamed marts and counts end equal to their batch counterparts.
+STREAM_REVENUE_BY_BOROUGH_HOUR_SQL = REVENUE_BY_BOROUGH_HOUR_SQL
+
+STREAM_VENDOR_PERFORMANCE_SQL = VENDOR_PERFORMANCE_SQL
+
+STREAM_LAYER_COUNTS_SQL = LAYER_COUNTS_SQL

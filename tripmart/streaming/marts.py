@@ -14,11 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import to_cents
+from tripmart.functions.money import tip_percentage, to_cents
 from tripmart.functions.timefields import minute_boundaries, ntz_from_instant, pickup_hour
-from tripmart.functions.money import tip_percentage
 from tripmart.functions.validity import trip_validity
-from tripmart.operators.dimensions import dim_zones
+from tripmart.operators.dimensions import dim_vendors, dim_zones
 from tripmart.operators.fact import fact_trips
 from tripmart.operators.marts import revenue_from_partials, vendor_from_partials
 from tripmart.operators.staging import quarantined_trips, valid_trips
@@ -100,6 +99,7 @@ def stream_revenue(staged: DataFrame, zone_lookup: DataFrame, as_of: dt.date, fo
 
 
 def read_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue mart from the latest per-group totals."""
     current = latest_per_key(
         spark, folder, ["pu_borough", "pickup_hour"],
         "pu_borough string, pickup_hour int, trip_count bigint, revenue_cents bigint",
@@ -122,8 +122,7 @@ def stream_vendor_sums(staged: DataFrame, zone_lookup: DataFrame, as_of: dt.date
 
 
 def read_vendor_performance(spark: SparkSession, folder: str, vendor_lookup: DataFrame) -> DataFrame:
-    from tripmart.operators.dimensions import dim_vendors
-
+    """The vendor mart from the latest per-vendor sums."""
     current = latest_per_key(
         spark, folder, ["vendor_id"],
         "vendor_id bigint, minutes_sum bigint, minutes_n bigint, tip_pct_sum double, tip_pct_n bigint",
@@ -143,6 +142,7 @@ def stream_layer_counts(staged: DataFrame, as_of: dt.date, folder: str, checkpoi
 
 
 def read_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest running counts as one row (zeros before any batch)."""
     current = latest_per_key(
         spark, folder, ["scope"], "scope string, staging_rows bigint, valid_rows bigint, quarantined_rows bigint"
     )

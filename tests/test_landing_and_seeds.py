@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.timefields import epoch_micros_to_ntz, minute_boundaries
 from tripmart.plans.landing import ingest_month_status, land_months
 from tripmart.schemas import VENDOR_SEED_SCHEMA, ZONE_SEED_SCHEMA
+from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import list_folder
 from tripmart.sources.seeds import read_seed_csv
 from tripmart.sources.storage import qualify
@@ -98,3 +99,10 @@ def test_time_fields_ignore_session_zone(spark, zone):
         assert row["m"] == 30 and row["b"] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("year,month,status", [(2024, 6, "skipped"), (2025, 9, "landed"), (2026, 6, "failed")])
+def test_ingest_month_statuses_on_tables(spark, data_root, year, month, status):
+    tables = TableFolder(spark, os.path.join(data_root, "sf0.01"))
+    row = ingest_month_status(spark, year, month, tables.landing_listing(), tables.source_releases(), AS_OF).collect()
+    assert [tuple(r) for r in row] == [(year, month, status)]

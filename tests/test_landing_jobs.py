@@ -24,6 +24,7 @@ CASES = [
     ("list_landing", landing.list_landing, landing_sql.LIST_LANDING_SQL),
     ("pending_loads", landing.pending_loads, landing_sql.PENDING_LOADS_SQL),
     ("file_schema_drift", landing.file_schema_drift, landing_sql.FILE_SCHEMA_DRIFT_SQL),
+    ("file_load_latency", landing.file_load_latency, landing_sql.FILE_LOAD_LATENCY_SQL),
     ("load_seed_zones", landing.load_seed_zones, landing_sql.LOAD_SEED_ZONES_SQL),
     ("load_seed_vendors", landing.load_seed_vendors, landing_sql.LOAD_SEED_VENDORS_SQL),
     ("conform_schema", landing.conform_schema, landing_sql.CONFORM_SCHEMA_SQL),

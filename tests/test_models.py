@@ -22,6 +22,7 @@ CASES = [
     ("trips_with_vendor", models.trips_with_vendor, models_sql.TRIPS_WITH_VENDOR_SQL),
     ("revenue_by_borough_hour", models.revenue_by_borough_hour, models_sql.REVENUE_BY_BOROUGH_HOUR_SQL),
     ("vendor_performance", models.vendor_performance, models_sql.VENDOR_PERFORMANCE_SQL),
+    ("zone_pair_revenue", models.zone_pair_revenue, models_sql.ZONE_PAIR_REVENUE_SQL),
 ]
 
 

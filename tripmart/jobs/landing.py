@@ -129,3 +129,9 @@ def load_seed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_seed_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vendor lookup with its declared column types."""
     return seeds.vendor_seed(TableFolder(spark, tables_dir).vendor_lookup())
+
+
+def file_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each listed file's landing to its first successful load."""
+    tables = TableFolder(spark, tables_dir)
+    return landing.load_latency(tables.landing_listing(), tables.load_history())

@@ -163,3 +163,11 @@ RELOAD_FILES_SQL = f"""
 SELECT * FROM ({RELOAD_RAW_SQL}) r
 WHERE contains(_source_file, 'cab_trips_2024-03') OR contains(_source_file, 'cab_trips_2024-13')
 """
+
+FILE_LOAD_LATENCY_SQL = f"""
+SELECT l.path, l.modified, h.first_loaded_at, h.last_loaded_at,
+  CAST(date_diff('day', CAST(l.modified AS DATE), CAST(h.first_loaded_at AS DATE)) AS INTEGER) AS latency_days
+FROM ({LIST_LANDING_SQL}) l
+JOIN (SELECT file_path, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+      FROM load_history WHERE status = 'LOADED' GROUP BY 1) h ON l.path = h.file_path
+"""

@@ -73,3 +73,8 @@ def approx_revenue_by_borough_hour(spark: SparkSession, tables_dir: str) -> Data
 def approx_trip_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 trip minutes per known vendor."""
     return approx.approx_trip_minutes_quantiles(common.fact_with_vendor(spark, tables_dir))
+
+
+def zone_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup and dropoff borough pair."""
+    return marts.revenue_by_borough_pair(common.fact(spark, tables_dir))

@@ -126,3 +126,9 @@ SELECT vendor_id, vendor_name,
   avg(CASE WHEN fare_amount <> 0 THEN tip_amount / fare_amount * 100 END) AS avg_tip_percentage
 FROM fact_vendor GROUP BY 1, 2
 """
+
+ZONE_PAIR_REVENUE_SQL = MODEL_LAYERS_SQL + """
+SELECT pu_borough, do_borough, count(*) AS trip_count,
+  CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue
+FROM fact GROUP BY 1, 2
+"""

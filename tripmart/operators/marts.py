@@ -110,3 +110,15 @@ def vendor_from_partials(partials: DataFrame, vendors: DataFrame) -> DataFrame:
 def vendor_performance(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per known vendor with trips: mean trip minutes and mean tip percentage."""
     return vendor_from_partials(vendor_partials(fact), vendors)
+
+
+def revenue_by_borough_pair(fact: DataFrame) -> DataFrame:
+    """Trip count and revenue per pickup and dropoff borough pair.
+
+    Shows the flows between boroughs behind the revenue mart; groups without
+    trips are absent and revenue is summed in exact cents.
+    """
+    return fact.groupBy("pu_borough", "do_borough").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        cents_to_dollars(F.sum(to_cents(F.col("total_amount")))).alias("total_revenue"),
+    )

@@ -93,3 +93,26 @@ def pending_loads(listing: DataFrame, history: DataFrame, root_prefix: str = LAN
         F.when(F.col("_listed").isNull(), F.lit("missing_from_landing")).otherwise(F.lit("pending")).alias("state"),
         F.coalesce(F.col("times_loaded"), F.lit(0)).cast("long").alias("times_loaded"),
     )
+
+
+def load_latency(listing: DataFrame, history: DataFrame, root_prefix: str = LANDING_ROOT_PREFIX) -> DataFrame:
+    """Per listed trip file with a successful load: when it landed, first and last
+    load, and whole days from landing to the first load.
+
+    A negative latency means the object was rewritten in landing after it
+    was loaded (a re-copy or a correction), which a reload should follow.
+    """
+    loads = (
+        history.filter(F.col("status") == LOADED)
+        .groupBy("file_path")
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    )
+    listed = list_landing(listing, root_prefix)
+    joined = listed.join(loads, listed["path"] == loads["file_path"], "inner")
+    return joined.select(
+        "path",
+        "modified",
+        "first_loaded_at",
+        "last_loaded_at",
+        days_between(F.col("modified"), F.col("first_loaded_at")).alias("latency_days"),
+    )

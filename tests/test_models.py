@@ -23,6 +23,7 @@ CASES = [
     ("revenue_by_borough_hour", models.revenue_by_borough_hour, models_sql.REVENUE_BY_BOROUGH_HOUR_SQL),
     ("vendor_performance", models.vendor_performance, models_sql.VENDOR_PERFORMANCE_SQL),
     ("zone_pair_revenue", models.zone_pair_revenue, models_sql.ZONE_PAIR_REVENUE_SQL),
+    ("vendor_month_trend", models.vendor_month_trend, models_sql.VENDOR_MONTH_TREND_SQL),
 ]
 
 

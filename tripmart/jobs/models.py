@@ -78,3 +78,8 @@ def approx_trip_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def zone_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue per pickup and dropoff borough pair."""
     return marts.revenue_by_borough_pair(common.fact(spark, tables_dir))
+
+
+def vendor_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean minutes and mean tip percentage per known vendor and pickup month."""
+    return marts.vendor_month_trend(common.fact_with_vendor(spark, tables_dir))

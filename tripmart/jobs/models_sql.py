@@ -132,3 +132,11 @@ SELECT pu_borough, do_borough, count(*) AS trip_count,
   CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue
 FROM fact GROUP BY 1, 2
 """
+
+VENDOR_MONTH_TREND_SQL = MODEL_LAYERS_SQL + f"""
+SELECT vendor_id, vendor_name, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+  count(*) AS trips,
+  avg({TRIP_MINUTES_EXPR_SQL}) AS avg_trip_minutes,
+  avg(CASE WHEN fare_amount <> 0 THEN tip_amount / fare_amount * 100 END) AS avg_tip_percentage
+FROM fact_vendor GROUP BY 1, 2, 3
+"""

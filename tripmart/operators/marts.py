@@ -122,3 +122,21 @@ def revenue_by_borough_pair(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         cents_to_dollars(F.sum(to_cents(F.col("total_amount")))).alias("total_revenue"),
     )
+
+
+def vendor_month_trend(trips: DataFrame) -> DataFrame:
+    """Per vendor and pickup month: trips, mean trip minutes, mean tip percentage.
+
+    Follows the vendor mart month by month, so a vendor whose durations or
+    tips turn degenerate shows when it started.  ``trips`` are fact trips
+    with vendor names; the month is the first day of the pickup's month.
+    """
+    minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount"))
+    return trips.groupBy(
+        "vendor_id", "vendor_name", F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(minutes).alias("avg_trip_minutes"),
+        F.avg(tip_pct).alias("avg_tip_percentage"),
+    )

@@ -92,11 +92,16 @@ class FolderLanding:
             files = list_landing(self.listing())
         keyed = files.select("path").distinct().withColumn("uri", self._uri(F.col("path")))
         prints = keyed.mapInPandas(_footer_fingerprints, "path string, fingerprint string")
-        groups = prints.groupBy("fingerprint").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+        # File keys are metadata the driver needs to name the files it reads,
+        # as Spark's own file index does; rows never come back.
+        groups: dict[str, list[str]] = {}
+        for row in prints.collect():
+            groups.setdefault(row["fingerprint"], []).append(row["path"])
         root_path = self.root_uri.split(":", 1)[1].lstrip("/") + "/"
         layouts = []
-        for group in groups:
-            df = self.spark.read.parquet(*[f"{self.root_uri}/{p}" for p in group["paths"]])
+        for fingerprint in sorted(groups):
+            paths = sorted(groups[fingerprint])
+            df = self.spark.read.parquet(*[f"{self.root_uri}/{p}" for p in paths])
             location = F.col("_metadata.file_path")
             relative = F.expr(
                 f"substring(_metadata.file_path, instr(_metadata.file_path, '{root_path}') + {len(root_path)})"

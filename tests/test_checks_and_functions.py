@@ -27,6 +27,7 @@ CASES = [
     ("check_join_conservation", checks.check_join_conservation, checks_sql.CHECK_JOIN_CONSERVATION_SQL),
     ("quarantine_breakdown", checks.quarantine_breakdown, checks_sql.QUARANTINE_BREAKDOWN_SQL),
     ("quarantine_by_file", checks.quarantine_by_file, checks_sql.QUARANTINE_BY_FILE_SQL),
+    ("quarantine_trend_by_month", checks.quarantine_trend_by_month, checks_sql.QUARANTINE_TREND_BY_MONTH_SQL),
     ("file_month_mismatch", checks.file_month_mismatch, checks_sql.FILE_MONTH_MISMATCH_SQL),
     ("fare_anomalies", checks.fare_anomalies, checks_sql.FARE_ANOMALIES_SQL),
     ("vendor_metric_profile", checks.vendor_metric_profile, checks_sql.VENDOR_METRIC_PROFILE_SQL),

@@ -106,3 +106,8 @@ def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.load_audit_by_file(
         common.staged(spark, tables_dir), TableFolder(spark, tables_dir).zone_lookup(), run_as_of(spark)
     )
+
+
+def quarantine_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined trips per pickup month and cause."""
+    return reports.quarantine_trend_by_month(common.quarantined(spark, tables_dir))

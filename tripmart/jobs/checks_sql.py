@@ -139,3 +139,8 @@ FROM (
 LEFT JOIN (SELECT source_file, count(*) AS fact_rows FROM fact GROUP BY 1) f
   ON s.source_file IS NOT DISTINCT FROM f.source_file
 """
+
+QUARANTINE_TREND_BY_MONTH_SQL = MODEL_LAYERS_SQL + f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, {REASON_SQL} AS reason, count(*) AS row_count
+FROM quarantined GROUP BY 1, 2
+"""

@@ -194,3 +194,11 @@ def load_audit_by_file(staging: DataFrame, zone_seed: DataFrame, as_of: dt.date)
         F.count_if(F.col("_valid").isNull()).cast("long").alias("undecided_rows"),
         F.sum(fact_n).cast("long").alias("fact_rows"),
     )
+
+
+def quarantine_trend_by_month(quarantined: DataFrame) -> DataFrame:
+    """Quarantined trips per pickup month and cause, to see whether bad rows cluster in time."""
+    return quarantined.groupBy(
+        F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month"),
+        quarantine_reason().alias("reason"),
+    ).agg(F.count(F.lit(1)).alias("row_count"))

@@ -24,6 +24,7 @@ CASES = [
     ("vendor_performance", models.vendor_performance, models_sql.VENDOR_PERFORMANCE_SQL),
     ("zone_pair_revenue", models.zone_pair_revenue, models_sql.ZONE_PAIR_REVENUE_SQL),
     ("vendor_month_trend", models.vendor_month_trend, models_sql.VENDOR_MONTH_TREND_SQL),
+    ("payment_mix_by_borough", models.payment_mix_by_borough, models_sql.PAYMENT_MIX_BY_BOROUGH_SQL),
 ]
 
 

@@ -83,3 +83,8 @@ def zone_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, mean minutes and mean tip percentage per known vendor and pickup month."""
     return marts.vendor_month_trend(common.fact_with_vendor(spark, tables_dir))
+
+
+def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and recorded tips per pickup borough and payment type."""
+    return marts.payment_mix_by_borough(common.fact(spark, tables_dir))

@@ -140,3 +140,10 @@ SELECT vendor_id, vendor_name, CAST(date_trunc('month', pickup_datetime) AS DATE
   avg(CASE WHEN fare_amount <> 0 THEN tip_amount / fare_amount * 100 END) AS avg_tip_percentage
 FROM fact_vendor GROUP BY 1, 2, 3
 """
+
+PAYMENT_MIX_BY_BOROUGH_SQL = MODEL_LAYERS_SQL + """
+SELECT pu_borough, payment_type, count(*) AS trip_count,
+  CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue,
+  CAST(sum(CAST(tip_amount AS DECIMAL(18, 2))) AS DOUBLE) AS tip_revenue
+FROM fact GROUP BY 1, 2
+"""

@@ -140,3 +140,16 @@ def vendor_month_trend(trips: DataFrame) -> DataFrame:
         F.avg(minutes).alias("avg_trip_minutes"),
         F.avg(tip_pct).alias("avg_tip_percentage"),
     )
+
+
+def payment_mix_by_borough(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and recorded tips per pickup borough and payment type.
+
+    Tips are recorded for card trips only, so the mix tells how much of the
+    vendor mart's tip percentage rests on card payments.
+    """
+    return fact.groupBy("pu_borough", "payment_type").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        cents_to_dollars(F.sum(to_cents(F.col("total_amount")))).alias("total_revenue"),
+        cents_to_dollars(F.sum(to_cents(F.col("tip_amount")))).alias("tip_revenue"),
+    )

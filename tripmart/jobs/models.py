@@ -88,3 +88,8 @@ def vendor_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, revenue and recorded tips per pickup borough and payment type."""
     return marts.payment_mix_by_borough(common.fact(spark, tables_dir))
+
+
+def zone_revenue_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-revenue pickup zones per borough and pickup month."""
+    return marts.top_zones_by_revenue(common.fact(spark, tables_dir), k=5)

@@ -147,3 +147,19 @@ SELECT pu_borough, payment_type, count(*) AS trip_count,
   CAST(sum(CAST(tip_amount AS DECIMAL(18, 2))) AS DOUBLE) AS tip_revenue
 FROM fact GROUP BY 1, 2
 """
+
+ZONE_REVENUE_TOP_SQL = MODEL_LAYERS_SQL + """
+, per_zone AS (
+  SELECT pu_borough, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+    pu_location_id AS location_id, pu_zone AS zone, count(*) AS trip_count,
+    sum(CAST(round(total_amount * 100) AS BIGINT)) AS cents
+  FROM fact GROUP BY 1, 2, 3, 4
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pu_borough, pickup_month
+                               ORDER BY cents DESC NULLS LAST, location_id, zone) AS revenue_rank
+  FROM per_zone
+)
+SELECT pu_borough, pickup_month, CAST(revenue_rank AS INTEGER) AS revenue_rank, location_id, zone, trip_count,
+  CAST(cents AS DOUBLE) / 100 AS total_revenue
+FROM ranked WHERE revenue_rank <= 5
+"""

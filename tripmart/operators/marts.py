@@ -9,7 +9,7 @@ exact integers, so results do not depend on partitioning or arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import cents_to_dollars, tip_percentage, to_cents
@@ -153,3 +153,31 @@ def payment_mix_by_borough(fact: DataFrame) -> DataFrame:
         cents_to_dollars(F.sum(to_cents(F.col("total_amount")))).alias("total_revenue"),
         cents_to_dollars(F.sum(to_cents(F.col("tip_amount")))).alias("tip_revenue"),
     )
+
+
+def top_zones_by_revenue(fact: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` highest-revenue pickup zones per borough and pickup month.
+
+    Trips are first reduced to one row per zone and month (map-side
+    combined), so the ranking window only sees those small groups.  Ties on
+    revenue are broken by the lower zone id.
+    """
+    per_zone = fact.groupBy(
+        "pu_borough",
+        F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month"),
+        F.col("pu_location_id").alias("location_id"),
+        F.col("pu_zone").alias("zone"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"), F.sum(to_cents(F.col("total_amount"))).alias("_cents"))
+    order = Window.partitionBy("pu_borough", "pickup_month").orderBy(
+        F.desc_nulls_last("_cents"), F.asc("location_id"), F.asc("zone")
+    )
+    ranked = per_zone.withColumn("revenue_rank", F.row_number().over(order)).filter(F.col("revenue_rank") <= k)
+    return ranked.select(
+        "pu_borough",
+        "pickup_month",
+        F.col("revenue_rank").cast("int").alias("revenue_rank"),
+        "location_id",
+        "zone",
+        "trip_count",
+        cents_to_dollars(F.col("_cents")).alias("total_revenue"),
+    )

@@ -67,6 +67,10 @@ def _footer_fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     for batch in batches:
         prints = []
         for uri in batch["uri"]:
+            # Hadoop's s3a/s3n schemes name the same stores Arrow calls s3.
+            for scheme in ("s3a://", "s3n://"):
+                if uri.startswith(scheme):
+                    uri = "s3://" + uri[len(scheme) :]
             fs, path = pafs.FileSystem.from_uri(uri)
             schema = pq.read_schema(path, filesystem=fs)
             prints.append("|".join(f"{f.name.lower()}:{f.type}" for f in schema))

@@ -65,7 +65,7 @@ def refresh_marts(
         if uncovered.limit(1).count() == 0:
             return spark.createDataFrame([], REFRESH_SCHEMA)
 
-    raw_new_rows = loaded.rows.count() if loaded.files else 0
+    raw_new_rows = loaded.row_count
     report = build_models(
         spark,
         store.raw(),

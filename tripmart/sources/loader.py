@@ -118,6 +118,7 @@ class FolderLanding:
 class LoadResult:
     files: list[str]
     rows: DataFrame
+    row_count: int = 0
 
 
 def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -147,9 +148,9 @@ def load_incremental(landing: LandingSource, store: RawStore, load_time: dt.date
         return LoadResult([], spark.createDataFrame([], store.raw().schema))
     files = _files_frame(spark, paths)
     rows = attach_lineage(conform_schema(landing.layouts(files, len(paths))), load_time)
-    store.write_files(rows)
+    written = store.write_files(rows)
     store.record(files, load_time, LOADED)
-    return LoadResult(paths, rows_of_store_files(store, files, len(paths)))
+    return LoadResult(paths, rows_of_store_files(store, files, len(paths)), written)
 
 
 def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.timefields import ntz_literal
@@ -53,19 +53,23 @@ class RawStore:
         return self.history().filter(F.col("status") == LOADED).select("file_path").distinct()
 
     # -- writing ----------------------------------------------------------
-    def write_files(self, rows: DataFrame) -> None:
+    def write_files(self, rows: DataFrame) -> int:
         """Write raw rows, replacing the partitions of the files they belong to.
 
         Rows arrive clustered by file (each input split belongs to one file),
-        so tasks write few partitions each and no shuffle is needed.
+        so tasks write few partitions each and no shuffle is needed.  Returns
+        the number of rows written, observed during the write itself.
         """
+        written = Observation("raw_rows_written")
         (
             rows.select(*RAW_COLUMNS)
+            .observe(written, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SOURCE_FILE)
             .parquet(self.raw_path)
         )
+        return int(written.get["rows"])
 
     def record(self, files: DataFrame, loaded_at: dt.datetime, status: str = LOADED) -> None:
         """Append one history row per file key in ``files.path``."""

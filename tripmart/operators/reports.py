@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.files import file_end_date, file_start_date
 from tripmart.functions.money import sum_cents
 from tripmart.functions.validity import quarantine_reason, split_status, trip_validity
 from tripmart.operators.joins import lookup_side
@@ -129,19 +130,28 @@ def unknown_vendor_trips(fact: DataFrame, vendor_seed: DataFrame) -> DataFrame:
 
 
 def late_trips_by_file(staging: DataFrame) -> DataFrame:
-    """Per file with a known month: pickups before and after it, and the pickup range."""
-    start = F.col("file_start_date").cast("timestamp_ntz")
-    end = F.col("file_end_date").cast("timestamp_ntz")
+    """Per file with a known month: pickups before and after it, and the pickup range.
+
+    File months start on the first of a month, so a pickup lies before (or
+    at or after) a bound exactly when its own month does.  Trips are
+    therefore first reduced to one row per file and pickup month, and the
+    file's month bounds -- parsed from its name -- are derived per group
+    rather than per trip.
+    """
     pickup = F.col("pickup_datetime")
-    return (
-        staging.filter(F.col("file_start_date").isNotNull())
-        .groupBy("source_file", "file_start_date")
-        .agg(
-            F.count_if(pickup < start).cast("long").alias("before_rows"),
-            F.count_if(pickup >= end).cast("long").alias("after_rows"),
-            F.min(pickup).alias("earliest_pickup"),
-            F.max(pickup).alias("latest_pickup"),
-        )
+    buckets = staging.groupBy("source_file", F.trunc(pickup.cast("date"), "month").alias("_month")).agg(
+        F.count(pickup).alias("_n"), F.min(pickup).alias("_first"), F.max(pickup).alias("_last")
+    )
+    bounded = buckets.select(
+        "*",
+        file_start_date(F.col("source_file")).alias("file_start_date"),
+        file_end_date(F.col("source_file")).alias("_end"),
+    ).filter(F.col("file_start_date").isNotNull())
+    return bounded.groupBy("source_file", "file_start_date").agg(
+        F.sum(F.when(F.col("_month") < F.col("file_start_date"), F.col("_n")).otherwise(0)).cast("long").alias("before_rows"),
+        F.sum(F.when(F.col("_month") >= F.col("_end"), F.col("_n")).otherwise(0)).cast("long").alias("after_rows"),
+        F.min("_first").alias("earliest_pickup"),
+        F.max("_last").alias("latest_pickup"),
     )
 
 

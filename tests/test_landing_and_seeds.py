@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.functions.timefields import epoch_micros_to_ntz, minute_boundaries
-from tripmart.plans.landing import ingest_month_status, land_months
+from tripmart.plans.landing import backfill, ingest_month_status, land_months
 from tripmart.schemas import VENDOR_SEED_SCHEMA, ZONE_SEED_SCHEMA
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import list_folder
@@ -106,3 +106,19 @@ def test_ingest_month_statuses_on_tables(spark, data_root, year, month, status):
     tables = TableFolder(spark, os.path.join(data_root, "sf0.01"))
     row = ingest_month_status(spark, year, month, tables.landing_listing(), tables.source_releases(), AS_OF).collect()
     assert [tuple(r) for r in row] == [(year, month, status)]
+
+
+def test_backfill_lands_each_month_once(spark, scratch):
+    publisher = os.path.join(scratch, "publisher")
+    landing_root = os.path.join(scratch, "landing")
+    os.makedirs(publisher)
+    os.makedirs(landing_root)
+    pq.write_table(pa.table({"fare_amount": [5.0]}), os.path.join(publisher, "cab_trips_2024-05.parquet"))
+    # Two runs due for 2024-05 (made up): the first lands it, the second finds it present.
+    runs = spark.createDataFrame(
+        [(1, dt.date(2024, 8, 1)), (2, dt.date(2024, 8, 20)), (3, dt.date(2024, 9, 1))], "run_id long, run_date date"
+    )
+    listing = list_folder(spark, qualify(spark, landing_root))
+    result = {r["run_id"]: r["status"] for r in backfill(spark, runs, listing, _releases(spark), publisher, landing_root).collect()}
+    assert result == {1: "landed", 2: "skipped", 3: "failed"}
+    assert os.path.isdir(os.path.join(landing_root, "raw/cab_trips/2024/05/cab_trips_2024-05.parquet"))

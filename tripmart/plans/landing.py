@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.files import python_month_file_key
-from tripmart.settings import DATASET, LAG_MONTHS, TEMP_PREFIX
+from tripmart.settings import DATASET, LAG_MONTHS, OVERDUE_AFTER_DAYS, TEMP_PREFIX
 from tripmart.sources import storage
-from tripmart.sources.publisher import due_landing_status, landing_status
+from tripmart.sources.publisher import backfill_runs, due_landing_status, landing_status
 
 STATUS_SCHEMA = "year int, month int, status string"
 
@@ -102,3 +102,31 @@ def ingest_month_status(
     months = spark.createDataFrame([(int(year), int(month))], "year int, month int")
     statuses = landing_status(months, listing, releases, as_of, dataset)
     return _perform(spark, statuses, releases, publisher_root, landing_root, dataset)
+
+
+def backfill(
+    spark: SparkSession,
+    runs: DataFrame,
+    listing: DataFrame,
+    releases: DataFrame,
+    publisher_root: str | None = None,
+    landing_root: str | None = None,
+    lag: int = LAG_MONTHS,
+    dataset: str = DATASET,
+) -> DataFrame:
+    """Replay the runs in order and land each month the replay lands.
+
+    Decisions come from :func:`tripmart.sources.publisher.backfill_runs`;
+    with a publisher folder the months decided 'landed' are copied, and a
+    failed copy turns that run's status into 'failed'.
+    """
+    statuses = backfill_runs(runs, listing, releases, lag, wait_days=OVERDUE_AFTER_DAYS, dataset=dataset)
+    if publisher_root is None or landing_root is None:
+        return statuses
+    landed = statuses.filter(F.col("status") == "landed").select("year", "month", "status").distinct()
+    copied = _perform(spark, landed, releases, publisher_root, landing_root, dataset).select(
+        "year", "month", F.col("status").alias("_copy_status")
+    )
+    joined = statuses.join(copied, ["year", "month"], "left")
+    status = F.when(F.col("status") == "landed", F.col("_copy_status")).otherwise(F.col("status"))
+    return joined.select("run_id", "run_date", "year", "month", status.alias("status"))

@@ -23,43 +23,76 @@ def strip_root(path: Column | str, root_prefix: str = LANDING_ROOT_PREFIX) -> Co
     return F.when(p.startswith(root_prefix), F.substring(p, len(root_prefix) + 1, 1 << 30)).otherwise(p)
 
 
-def month_tag(path: Column | str, dataset: str = DATASET) -> Column:
-    """The first ``<dataset>_YYYY-MM`` in the key, or NULL when there is none.
+def strip_root_sql(column_sql: str, root_prefix: str = LANDING_ROOT_PREFIX) -> str:
+    """:func:`strip_root` as SQL text, for ``selectExpr``."""
+    return (
+        f"CASE WHEN startswith({column_sql}, '{root_prefix}') "
+        f"THEN substring({column_sql}, {len(root_prefix) + 1}) ELSE {column_sql} END"
+    )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def month_tag_sql(path: str, dataset: str = DATASET) -> str:
+    """SQL: the first ``<dataset>_YYYY-MM`` in column ``path``, or NULL when there is none.
 
     One regular-expression match per row; year and month are then cut from
     the fixed positions of the tag.
     """
-    tag = F.regexp_extract(_col(path), dataset + r"_\d{4}-\d{2}", 0)
-    return F.when(tag != "", tag)
+    tag = f"regexp_extract({_quoted(path)}, '{dataset}_[0-9]{{4}}-[0-9]{{2}}', 0)"
+    return f"nullif({tag}, '')"
 
 
-def file_year(path: Column | str, dataset: str = DATASET) -> Column:
-    """Year of the first month tag in the key; NULL when there is none."""
-    return F.substring(month_tag(path, dataset), len(dataset) + 2, 4).cast("int")
+def file_year_sql(path: str, dataset: str = DATASET) -> str:
+    return f"CAST(substring({month_tag_sql(path, dataset)}, {len(dataset) + 2}, 4) AS INT)"
 
 
-def file_month(path: Column | str, dataset: str = DATASET) -> Column:
-    """Month of the first month tag in the key, as written (13 stays 13)."""
-    return F.substring(month_tag(path, dataset), len(dataset) + 7, 2).cast("int")
+def file_month_sql(path: str, dataset: str = DATASET) -> str:
+    return f"CAST(substring({month_tag_sql(path, dataset)}, {len(dataset) + 7}, 2) AS INT)"
 
 
-def month_start(year: Column, month: Column) -> Column:
-    """Day 1 of the month; months above 12 roll into later years.
+def month_start_sql(year: str, month: str) -> str:
+    """SQL: day 1 of the month; months above 12 roll into later years.
 
     Built as January 1 plus (month - 1) calendar months so that an odd month
     number never raises.  NULL when either part is NULL.
     """
-    return F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - F.lit(1))
+    return f"add_months(make_date({year}, 1, 1), {month} - 1)"
+
+
+def file_start_date_sql(path: str, dataset: str = DATASET) -> str:
+    return month_start_sql(file_year_sql(path, dataset), file_month_sql(path, dataset))
+
+
+def file_end_date_sql(path: str, dataset: str = DATASET) -> str:
+    return f"add_months({file_start_date_sql(path, dataset)}, 1)"
+
+
+def file_year(path: str, dataset: str = DATASET) -> Column:
+    """Year of the first month tag in the key of column ``path``; NULL when there is none."""
+    return F.expr(file_year_sql(path, dataset))
+
+
+def file_month(path: str, dataset: str = DATASET) -> Column:
+    """Month of the first month tag in the key, as written (13 stays 13)."""
+    return F.expr(file_month_sql(path, dataset))
+
+
+def month_start(year: str, month: str) -> Column:
+    """Day 1 of month ``month`` of year ``year`` (column names); 13 rolls over."""
+    return F.expr(month_start_sql(_quoted(year), _quoted(month)))
 
 
-def file_start_date(path: Column | str, dataset: str = DATASET) -> Column:
+def file_start_date(path: str, dataset: str = DATASET) -> Column:
     """First day of the file's month."""
-    return month_start(file_year(path, dataset), file_month(path, dataset))
+    return F.expr(file_start_date_sql(path, dataset))
 
 
-def file_end_date(path: Column | str, dataset: str = DATASET) -> Column:
+def file_end_date(path: str, dataset: str = DATASET) -> Column:
     """First day of the month after the file's month: an exclusive bound."""
-    return F.add_months(file_start_date(path, dataset), 1)
+    return F.expr(file_end_date_sql(path, dataset))
 
 
 def month_prefix(year: Column | str, month: Column | str, dataset: str = DATASET) -> Column:

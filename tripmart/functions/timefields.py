@@ -12,6 +12,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The zone-less epoch as SQL text.
+NTZ_EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
 def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
     """A zone-less timestamp literal, built from text so no zone applies."""
     if isinstance(value, dt.datetime):

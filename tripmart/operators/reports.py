@@ -144,8 +144,8 @@ def late_trips_by_file(staging: DataFrame) -> DataFrame:
     )
     bounded = buckets.select(
         "*",
-        file_start_date(F.col("source_file")).alias("file_start_date"),
-        file_end_date(F.col("source_file")).alias("_end"),
+        file_start_date("source_file").alias("file_start_date"),
+        file_end_date("source_file").alias("_end"),
     ).filter(F.col("file_start_date").isNotNull())
     return bounded.groupBy("source_file", "file_start_date").agg(
         F.sum(F.when(F.col("_month") < F.col("file_start_date"), F.col("_n")).otherwise(0)).cast("long").alias("before_rows"),

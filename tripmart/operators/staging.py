@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.files import file_end_date, file_start_date
+from tripmart.functions.files import file_end_date_sql, file_start_date_sql
 from tripmart.functions.validity import trip_validity
 from tripmart.schemas import SOURCE_FILE, STAGING_RENAMES
 from tripmart.settings import DATASET
@@ -20,12 +20,12 @@ from tripmart.settings import DATASET
 
 def stage_trips(raw: DataFrame, dataset: str = DATASET) -> DataFrame:
     """24 staged columns: 22 renamed raw columns plus the file's month bounds."""
-    renamed = [F.col(src).alias(dst) for src, dst in STAGING_RENAMES]
-    return raw.select(
-        *renamed,
-        file_start_date(F.col(SOURCE_FILE), dataset).alias("file_start_date"),
-        file_end_date(F.col(SOURCE_FILE), dataset).alias("file_end_date"),
-    )
+    renamed = [f"`{src}` AS `{dst}`" for src, dst in STAGING_RENAMES]
+    bounds = [
+        f"{file_start_date_sql(SOURCE_FILE, dataset)} AS file_start_date",
+        f"{file_end_date_sql(SOURCE_FILE, dataset)} AS file_end_date",
+    ]
+    return raw.selectExpr(*renamed, *bounds)
 
 
 def with_validity(staged: DataFrame, as_of: dt.date, name: str = "is_valid") -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.files import strip_root
-from tripmart.functions.timefields import epoch_micros_to_ntz, ntz_from_instant, ntz_literal
+from tripmart.functions.files import strip_root_sql
+from tripmart.functions.timefields import NTZ_EPOCH_SQL
 from tripmart.schemas import (
     INGESTED_AT,
     RAW_FIELD_NAMES,
@@ -41,25 +41,37 @@ def _field_index(schema: T.StructType) -> dict[str, T.StructField]:
     return index
 
 
-def _conform_field(df: DataFrame, name: str, target: T.DataType) -> Column:
-    source = _field_index(df.schema).get(name.lower())
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _conform_field_sql(index: dict[str, T.StructField], name: str, target: T.DataType) -> str:
+    """SQL for one raw field of a layout, cast to its raw type.
+
+    Expressions are built as SQL text and handed to ``selectExpr`` in one
+    call, which keeps plan construction cheap on the driver.
+    """
+    out = _quoted(name)
+    type_sql = target.simpleString()
+    source = index.get(name.lower())
     if source is None:
-        return F.lit(None).cast(target).alias(name)
-    column = df[source.name]
+        return f"CAST(NULL AS {type_sql}) AS {out}"
+    column = _quoted(source.name)
     if name in TIMESTAMP_FIELDS and isinstance(source.dataType, _INTEGRAL):
-        return epoch_micros_to_ntz(column).alias(name)
+        # Integer timestamps are epoch microseconds, added to a zone-less epoch.
+        return f"timestampadd(MICROSECOND, CAST({column} AS BIGINT), {NTZ_EPOCH_SQL}) AS {out}"
     if isinstance(source.dataType, T.TimestampType) and isinstance(target, T.TimestampNTZType):
         # A zone-adjusted instant keeps its UTC wall clock, in every session zone.
-        return ntz_from_instant(column).alias(name)
+        return f"timestampadd(MICROSECOND, unix_micros({column}), {NTZ_EPOCH_SQL}) AS {out}"
     if isinstance(source.dataType, T.StringType) and not isinstance(target, T.StringType):
         # Text in a typed field must parse; a value that does not fails the
         # job whatever the session's ANSI setting.
-        parsed = column.try_cast(target)
-        message = F.concat(F.lit(f"uncastable value in {name}: "), column)
-        return F.when(column.isNotNull() & parsed.isNull(), F.raise_error(message).cast(target)).otherwise(
-            parsed
-        ).alias(name)
-    return column.cast(target).alias(name)
+        parsed = f"try_cast({column} AS {type_sql})"
+        message = f"concat('uncastable value in {name}: ', {column})"
+        return f"CASE WHEN {column} IS NOT NULL AND {parsed} IS NULL THEN raise_error({message}) ELSE {parsed} END AS {out}"
+    if source.dataType == target:
+        return f"{column} AS {out}"
+    return f"CAST({column} AS {type_sql}) AS {out}"
 
 
 def conform_layout(df: DataFrame, keep: tuple[str, ...] = (FILE_PATH,)) -> DataFrame:
@@ -69,12 +81,13 @@ def conform_layout(df: DataFrame, keep: tuple[str, ...] = (FILE_PATH,)) -> DataF
     columns named in ``keep`` pass through.  Casts follow the session's ANSI
     setting, so an uncastable value fails the job instead of becoming NULL.
     """
-    columns = [_conform_field(df, name, dtype) for name, dtype in RAW_FIELDS]
     index = _field_index(df.schema)
+    expressions = [_conform_field_sql(index, name, dtype) for name, dtype in RAW_FIELDS]
     for name in keep:
         field = index.get(name.lower())
-        columns.append((df[field.name] if field else F.lit(None).cast("string")).alias(name))
-    return df.select(*columns)
+        source = _quoted(field.name) if field else "CAST(NULL AS STRING)"
+        expressions.append(f"{source} AS {_quoted(name)}")
+    return df.selectExpr(*expressions)
 
 
 def conform_schema(layouts: list[DataFrame], keep: tuple[str, ...] = (FILE_PATH,)) -> DataFrame:
@@ -95,14 +108,16 @@ def attach_lineage(
 ) -> DataFrame:
     """Stamp each row with its file (relative to the landing root) and the load time.
 
-    ``_ingested_at`` is one value for every row of the load.
+    ``_ingested_at`` is one value for every row of the load, or the given
+    column (a batch time, a per-file load time).
     """
-    stamp = load_time if isinstance(load_time, Column) else ntz_literal(load_time)
-    return conformed.select(
-        *[F.col(n) for n in RAW_FIELD_NAMES],
-        stamp.cast("timestamp_ntz").alias(INGESTED_AT),
-        strip_root(F.col(FILE_PATH), root_prefix).alias(SOURCE_FILE),
-    )
+    fields = [_quoted(n) for n in RAW_FIELD_NAMES]
+    source_file = f"{strip_root_sql(_quoted(FILE_PATH), root_prefix)} AS {_quoted(SOURCE_FILE)}"
+    if isinstance(load_time, Column):
+        stamped = conformed.withColumn(INGESTED_AT, load_time.cast("timestamp_ntz"))
+        return stamped.selectExpr(*fields, _quoted(INGESTED_AT), source_file)
+    stamp = f"TIMESTAMP_NTZ '{load_time.isoformat(sep=' ')}' AS {_quoted(INGESTED_AT)}"
+    return conformed.selectExpr(*fields, stamp, source_file)
 
 
 def describe_layout(schema: T.StructType) -> dict[str, object]:

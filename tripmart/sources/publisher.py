@@ -100,7 +100,7 @@ def release_delay_by_month(releases: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("releases"), F.min("published_at").alias("first_published_at"))
         .filter(F.col("first_published_at").isNotNull())
     )
-    next_month = F.add_months(month_start(F.col("year"), F.col("month")), 1)
+    next_month = F.add_months(month_start("year", "month"), 1)
     return per_month.select(
         "year",
         "month",

@@ -23,21 +23,28 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of staging, valid and quarantined trips, and valid + quarantined."""
+    tables = TableFolder(spark, tables_dir)
     return quality.layer_counts(
-        common.staged(spark, tables_dir), common.valid(spark, tables_dir), common.quarantined(spark, tables_dir)
+        common.staged(spark, tables_dir, tables),
+        common.valid(spark, tables_dir, tables),
+        common.quarantined(spark, tables_dir, tables),
     )
 
 
 def check_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The layer counts when the split is not a partition of staging, else no row."""
+    tables = TableFolder(spark, tables_dir)
     return quality.check_partition(
-        common.staged(spark, tables_dir), common.valid(spark, tables_dir), common.quarantined(spark, tables_dir)
+        common.staged(spark, tables_dir, tables),
+        common.valid(spark, tables_dir, tables),
+        common.quarantined(spark, tables_dir, tables),
     )
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of required staging columns and valid trip times (nine rows)."""
-    return quality.check_not_null(common.staged(spark, tables_dir), common.valid(spark, tables_dir))
+    tables = TableFolder(spark, tables_dir)
+    return quality.check_not_null(common.staged(spark, tables_dir, tables), common.valid(spark, tables_dir, tables))
 
 
 def check_unique_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +60,10 @@ def check_join_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined trips by cause with their share of staged trips."""
-    return reports.quarantine_breakdown(common.staged(spark, tables_dir), common.quarantined(spark, tables_dir))
+    tables = TableFolder(spark, tables_dir)
+    return reports.quarantine_breakdown(
+        common.staged(spark, tables_dir, tables), common.quarantined(spark, tables_dir, tables)
+    )
 
 
 def quarantine_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

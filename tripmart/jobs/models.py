@@ -8,6 +8,7 @@ from tripmart.jobs import common
 from tripmart.operators import approx, marts
 from tripmart.operators.staging import trip_validity_report
 from tripmart.settings import run_as_of
+from tripmart.sources.catalog import TableFolder
 
 
 def stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def revenue_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean trip minutes and mean tip percentage per known vendor."""
-    return marts.vendor_performance(common.fact(spark, tables_dir), common.vendors(spark, tables_dir))
+    tables = TableFolder(spark, tables_dir)
+    return marts.vendor_performance(common.fact(spark, tables_dir, tables), common.vendors(spark, tables_dir, tables))
 
 
 def approx_revenue_by_borough_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

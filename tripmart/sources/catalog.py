@@ -28,9 +28,17 @@ class TableFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        """The table ``name``, read once per folder object.
+
+        Every relation derived from one ``TableFolder`` therefore sees the same
+        file listing, and the listing and schema are resolved once.
+        """
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self._tables[name]
 
     # -- landing zone -----------------------------------------------------
     def trip_layouts(self) -> list[DataFrame]:

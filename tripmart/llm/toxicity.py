@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -212,34 +212,40 @@ def learn_stems(texts: Sequence[str], labels: np.ndarray) -> dict[bytes, float]:
     return chosen
 
 
-def fit_toxicity(sample: pd.DataFrame, given_terms: Sequence[str] = ()) -> ToxicityModel:
-    """Fit on labelled texts (columns text and label, 1 for toxic); ``given_terms`` extend the lexicon.
+_UNCALIBRATED = fit_logistic(np.zeros((0, 4)), np.zeros(0))
 
-    Even rows give the lexicon, odd rows the strengths and the calibration.
-    """
-    texts, labels = list(sample["text"]), sample["label"].to_numpy(dtype=float)
-    build = np.arange(len(texts)) % 2 == 0
-    lexicon = {term.lower().encode("utf-8"): GIVEN_STRENGTH for term in given_terms}
-    lexicon |= learn_stems([t for t, use in zip(texts, build, strict=True) if use], labels[build])
+
+def build_lexicon(texts: Sequence[str], labels: np.ndarray, given_terms: Sequence[str]) -> ToxicityModel:
+    """Stems, their automaton and strengths from labelled texts; not yet calibrated."""
+    lexicon = {term.lower().encode("utf-8"): GIVEN_STRENGTH for term in given_terms} | learn_stems(texts, labels)
     stems = tuple(sorted(lexicon))
     strength = np.array([lexicon[s] for s in stems] + [0.0])
     automaton, reporting = build_automaton(stems), build_automaton([verb.encode("utf-8") for verb in REPORTING_VERBS])
-    blank = fit_logistic(np.zeros((0, 4)), np.zeros(0))
-    draft = ToxicityModel(stems, automaton, reporting, strength, strength, blank)
-    rest = pa.array([t for t, use in zip(texts, build, strict=True) if not use], pa.string())
-
-    near, words = np.full((2, len(strength)), 0.5), np.ones(2)
-    y, row_at = labels[~build].astype(int), 0
-    for row_at, data, offsets in text_slices(rest):
-        found = matches(draft, data, offsets)
-        kind = y[row_at + found["row"][found["edited"]]]
-        np.add.at(near, (kind, found["stem"][found["edited"]]), 1)
-        words += np.bincount(y[row_at : row_at + len(offsets) - 1], found["words"], minlength=2)
+    model = ToxicityModel(stems, automaton, reporting, strength, strength, _UNCALIBRATED)
+
+    near, words, y = np.full((2, len(strength)), 0.5), np.ones(2), labels.astype(int)
+    for row, data, offsets in text_slices(pa.array(texts, pa.string())):
+        found = matches(model, data, offsets)
+        np.add.at(near, (y[row + found["row"][found["edited"]]], found["stem"][found["edited"]]), 1)
+        words += np.bincount(y[row : row + len(offsets) - 1], found["words"], minlength=2)
     near_strength = np.clip(np.log(near[1] / words[1] / (near[0] / words[0])) - 1, 0, strength)
-    draft = ToxicityModel(stems, automaton, reporting, strength, near_strength, blank)
-    features = [evidence(draft, matches(draft, data, offsets)) for _, data, offsets in text_slices(rest)]
-    fitted = fit_logistic(np.vstack(features), y, ridge=1e-3) if features else blank
-    return ToxicityModel(stems, automaton, reporting, strength, near_strength, fitted)
+    return replace(model, near_strength=near_strength)
+
+
+def fit_toxicity(sample: pd.DataFrame, given_terms: Sequence[str] = ()) -> ToxicityModel:
+    """Fit on labelled texts (columns text and label, 1 for toxic); ``given_terms`` extend the lexicon.
+
+    The lexicon comes from all rows.  For the calibration, each half of the
+    rows is read with the lexicon of the other half, as new texts will be.
+    """
+    texts, labels = np.array(sample["text"], dtype=object), sample["label"].to_numpy(dtype=float)
+    half, features, targets = np.arange(len(texts)) % 2 == 0, [np.zeros((0, 4))], []
+    for build in (half, ~half):
+        model = build_lexicon(list(texts[build]), labels[build], given_terms)
+        features += [evidence(model, matches(model, data, offsets)) for _, data, offsets in text_slices(pa.array(texts[~build], pa.string()))]
+        targets.append(labels[~build])
+    calibration = fit_logistic(np.vstack(features), np.concatenate(targets), ridge=1e-3)
+    return replace(build_lexicon(list(texts), labels, given_terms), calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

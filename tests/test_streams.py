@@ -42,7 +42,28 @@ def test_stream_vendor_mart_equals_batch(spark, tables_dir, scratch):
     assert streamed.keys() == batch.keys()
     for key, row in batch.items():
         assert streamed[key]["avg_trip_minutes"] == pytest.approx(row["avg_trip_minutes"], rel=1e-12)
-        assert streamed[key]["avg_tip_percentage"] == pytest.approx(row["avg_tip_percentage"], rel=1e-9)
+        assert streamed[key]["avg_tip_percentage"] == row["avg_tip_percentage"]
+
+
+def test_vendor_means_do_not_depend_on_partitioning(spark, tables_dir):
+    fact, vendors = common.fact(spark, tables_dir), common.vendors(spark, tables_dir)
+    assert _rows(marts.vendor_performance(fact.repartition(7), vendors)) == _rows(marts.vendor_performance(fact.coalesce(1), vendors))
+
+
+def test_streams_read_every_part_file(spark, tables_dir, scratch):
+    tables = TableFolder(spark, tables_dir)
+    for name in ("trip_records", "trip_records_v1", "zone_lookup"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    live.stream_layer_counts(stream_staged_trips(spark, scratch), run_as_of(spark), f"{scratch}/u", f"{scratch}/c")
+    assert live.read_layer_counts(spark, f"{scratch}/u").first()["staging_rows"] == common.staged(spark, tables_dir).count()
+    late = live.stream_hourly_pickups(stream_staged_trips(spark, scratch), tables.zone_lookup(), run_as_of(spark), f"{scratch}/o", f"{scratch}/c2")
+    windows = spark.read.parquet(f"{scratch}/o")
+    whole = marts.revenue_by_borough_hour(common.fact(spark, tables_dir)).agg({"trip_count": "sum"}).first()[0]
+    assert late == 0 and 0 < windows.agg({"trips": "sum"}).first()[0] <= whole
+
+
+def test_split_of_an_empty_stream_is_empty(spark, scratch):
+    assert live.read_split(spark, f"{scratch}/nothing").count() == 0
 
 
 def test_stream_layer_counts_and_split(spark, tables_dir, scratch):

@@ -71,9 +71,11 @@ def vendor_partials(fact: DataFrame) -> DataFrame:
     ``minutes_sum / minutes_n`` is the mean of minute boundaries crossed;
     ``tip_pct_sum / tip_pct_n`` is the mean of per-trip tip percentages over
     trips with a non-zero fare (a mean of ratios, not a ratio of sums).
+    Percentages are summed as decimals, so the mean does not depend on the
+    order or partitioning of the trips.
     """
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount"))
+    tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount")).cast("decimal(28,12)")
     return fact.groupBy("vendor_id").agg(
         F.sum(minutes).alias("minutes_sum"),
         F.count(minutes).alias("minutes_n"),
@@ -103,7 +105,7 @@ def vendor_from_partials(partials: DataFrame, vendors: DataFrame) -> DataFrame:
         F.col("vendor_id").cast("long").alias("vendor_id"),
         "vendor_name",
         F.try_divide(F.col("minutes_sum").cast("double"), F.col("minutes_n")).alias("avg_trip_minutes"),
-        F.try_divide(F.col("tip_pct_sum"), F.col("tip_pct_n")).alias("avg_tip_percentage"),
+        F.try_divide(F.col("tip_pct_sum").cast("double"), F.col("tip_pct_n")).alias("avg_tip_percentage"),
     )
 
 

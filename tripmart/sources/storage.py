@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``; the parent of ``target`` is created."""
     fs, src = _path(spark, source)
@@ -37,6 +42,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in a folder."""
+    fs, hpath = _path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
+
+
 def remove_created(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, hpath = _path(spark, path)

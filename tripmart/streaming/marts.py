@@ -14,26 +14,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import tip_percentage, to_cents
-from tripmart.functions.timefields import minute_boundaries, ntz_from_instant, pickup_hour
+from tripmart.functions.money import to_cents
+from tripmart.functions.timefields import ntz_from_instant, pickup_hour
 from tripmart.functions.validity import trip_validity
 from tripmart.operators.dimensions import dim_vendors, dim_zones
 from tripmart.operators.fact import fact_trips
-from tripmart.operators.marts import revenue_from_partials, vendor_from_partials
-from tripmart.operators.staging import quarantined_trips, valid_trips
-from tripmart.schemas import STAGED_COLUMNS
+from tripmart.operators.marts import revenue_from_partials, vendor_from_partials, vendor_partials
+from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
+from tripmart.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from tripmart.sources import storage
 from tripmart.streaming.sources import event_instant
 
 
+MONTHLY_FILES_LATENESS = "120 days"
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def run_to_completion(query_builder, checkpoint: str) -> None:
-    """Run a streaming write over everything available now, then stop."""
+def run_to_completion(query_builder, checkpoint: str) -> int:
+    """Run a streaming write over everything available now, then stop.
+
+    Returns how many rows a watermark dropped as too late, in the batches
+    whose progress the session keeps (``spark.sql.streaming.numRecentProgressUpdates``).
+    """
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
@@ -69,14 +77,12 @@ def stream_split(staged: DataFrame, as_of: dt.date, output: str, checkpoint: str
 
 def read_split(spark: SparkSession, output: str) -> DataFrame:
     """Both outputs of :func:`stream_split`, with a ``split`` column."""
-    parts = []
+    empty = stage_trips(spark.createDataFrame([], RAW_SCHEMA))
+    result = empty.select(*STAGED_COLUMNS, F.lit("valid").alias("split"))
     for split in ("valid", "quarantined"):
         folder = f"{output}/{split}"
         if storage.exists(spark, folder):
-            parts.append(spark.read.parquet(folder).select(*STAGED_COLUMNS, F.lit(split).alias("split")))
-    result = parts[0]
-    for df in parts[1:]:
-        result = result.unionByName(df)
+            result = result.unionByName(spark.read.parquet(folder).select(*STAGED_COLUMNS, F.lit(split).alias("split")))
     return result
 
 
@@ -110,22 +116,14 @@ def read_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_vendor_sums(staged: DataFrame, zone_lookup: DataFrame, as_of: dt.date, folder: str, checkpoint: str) -> None:
     """Keep per vendor the running sums behind the vendor mart's two means."""
     fact = fact_trips(valid_trips(staged, as_of), dim_zones(zone_lookup))
-    minutes = minute_boundaries("pickup_datetime", "dropoff_datetime")
-    tip_pct = tip_percentage("tip_amount", "fare_amount")
-    sums = fact.groupBy("vendor_id").agg(
-        F.sum(minutes).alias("minutes_sum"),
-        F.count(minutes).alias("minutes_n"),
-        F.sum(tip_pct).alias("tip_pct_sum"),
-        F.count(tip_pct).alias("tip_pct_n"),
-    )
-    _stream_updates(sums, folder, checkpoint)
+    _stream_updates(vendor_partials(fact), folder, checkpoint)
 
 
 def read_vendor_performance(spark: SparkSession, folder: str, vendor_lookup: DataFrame) -> DataFrame:
     """The vendor mart from the latest per-vendor sums."""
     current = latest_per_key(
         spark, folder, ["vendor_id"],
-        "vendor_id bigint, minutes_sum bigint, minutes_n bigint, tip_pct_sum double, tip_pct_n bigint",
+        "vendor_id bigint, minutes_sum bigint, minutes_n bigint, tip_pct_sum decimal(38,12), tip_pct_n bigint",
     )
     return vendor_from_partials(current, dim_vendors(vendor_lookup))
 
@@ -161,13 +159,15 @@ def stream_hourly_pickups(
     as_of: dt.date,
     output: str,
     checkpoint: str,
-    lateness: str = "2 hours",
-) -> None:
+    lateness: str = MONTHLY_FILES_LATENESS,
+) -> int:
     """Trips per pickup borough and event-time hour, closed after a watermark.
 
     A window is emitted once the watermark (latest pickup seen minus
-    ``lateness``) passes its end; rows arriving later than that are dropped.
-    Closed windows are appended to ``output``.
+    ``lateness``) passes its end; rows arriving later than that are dropped,
+    and their number is returned.  Trips arrive in monthly files in no strict
+    order, so the lateness allows for several months.  Closed windows are
+    appended to ``output``.
     """
     fact = fact_trips(valid_trips(staged, as_of), dim_zones(zone_lookup))
     timed = fact.select("pu_borough", event_instant(F.col("pickup_datetime")).alias("_event_time"))
@@ -182,6 +182,6 @@ def stream_hourly_pickups(
             "trips",
         )
     )
-    run_to_completion(
+    return run_to_completion(
         windows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint
     )

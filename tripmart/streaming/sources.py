@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.timefields import ntz_epoch, ntz_from_instant
 from tripmart.operators.staging import stage_trips
 from tripmart.schemas import LISTING_SCHEMA
+from tripmart.sources import storage
 from tripmart.sources.catalog import TRIP_LAYOUT_TABLES
 from tripmart.sources.layouts import attach_lineage, conform_schema
 
@@ -22,16 +23,18 @@ MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``tables_dir`` as they arrive."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    """Stream the Parquet files of table ``name`` in ``tables_dir`` as they arrive.
+
+    A table is one file or a folder of part files; a file stream watches a
+    folder, so a single file is picked out of the folder it lies in.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def batch_time() -> Column:

@@ -62,6 +62,28 @@ def test_land_months_copies_once_and_failed_copy_leaves_nothing(spark, scratch):
     assert second[(2024, 5)] == "skipped"
 
 
+def test_a_month_landed_again_keeps_its_key_and_the_release_of_its_day(spark, scratch):
+    # A made-up month with a reissue published after the run.
+    publisher, landing_root = os.path.join(scratch, "publisher"), os.path.join(scratch, "landing")
+    os.makedirs(publisher)
+    os.makedirs(landing_root)
+    for name, fares in (("first.parquet", [5.0]), ("reissue.parquet", [5.0, 6.0])):
+        pq.write_table(pa.table({"fare_amount": fares}), os.path.join(publisher, name))
+    releases = spark.createDataFrame(
+        [(1, 2024, 5, "first.parquet", "u", dt.datetime(2024, 7, 10), 10), (2, 2024, 5, "reissue.parquet", "u", dt.datetime(2025, 5, 1), 10)],
+        _releases(spark).schema,
+    )
+    listings = []
+    for attempt in range(2):
+        listing = list_folder(spark, qualify(spark, landing_root))
+        assert ingest_month_status(spark, 2024, 5, listing, releases, dt.date(2024, 9, 1), publisher, landing_root).first()["status"] == "landed"
+        landed = os.path.join(landing_root, "raw/cab_trips/2024/05/cab_trips_2024-05.parquet")
+        assert pq.read_table(landed).num_rows == 1
+        listings.append([r["path"] for r in list_folder(spark, qualify(spark, landing_root)).collect()])
+        os.rename(landed, os.path.join(scratch, f"removed-{attempt}.parquet"))
+    assert listings[0] == listings[1] == ["raw/cab_trips/2024/05/cab_trips_2024-05.parquet"]
+
+
 def test_ingest_month_rejects_bad_month_before_any_work(spark):
     with pytest.raises(ValueError):
         ingest_month_status(spark, 2024, 13, None, None, AS_OF)
@@ -121,4 +143,4 @@ def test_backfill_lands_each_month_once(spark, scratch):
     listing = list_folder(spark, qualify(spark, landing_root))
     result = {r["run_id"]: r["status"] for r in backfill(spark, runs, listing, _releases(spark), publisher, landing_root).collect()}
     assert result == {1: "landed", 2: "skipped", 3: "failed"}
-    assert os.path.isdir(os.path.join(landing_root, "raw/cab_trips/2024/05/cab_trips_2024-05.parquet"))
+    assert os.path.isfile(os.path.join(landing_root, "raw/cab_trips/2024/05/cab_trips_2024-05.parquet"))

@@ -5,14 +5,18 @@ source.  A due, published month is copied through a ``_tmp/`` key and renamed
 to ``raw/<dataset>/YYYY/MM/<dataset>_YYYY-MM.parquet`` only when the copy is
 complete, so a failed copy never leaves anything under the month's prefix.
 The copy goes through Spark (read, then write), keeping values and types
-rather than bytes; the landed key is a folder bearing the file's name.
+rather than bytes.  A month is one object under its fixed key, as it is at the
+publisher, so landing it again never looks like a new file to the loader.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +25,26 @@ from tripmart.settings import DATASET, LAG_MONTHS, OVERDUE_AFTER_DAYS, TEMP_PREF
 from tripmart.sources import storage
 from tripmart.sources.publisher import backfill_runs, due_landing_status, landing_status
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "year int, month int, status string"
 
 
 def copy_release(spark: SparkSession, source: str, landing_root: str, year: int, month: int, dataset: str = DATASET) -> str:
     """Copy one publisher file into the landing zone; 'landed' or 'failed'."""
     root = landing_root.rstrip("/")
-    tmp = f"{root}/{TEMP_PREFIX}{dataset}_{year:04d}-{month:02d}_{uuid.uuid4().hex}.parquet"
+    tmp = f"{root}/{TEMP_PREFIX}copy-{uuid.uuid4().hex}"
     final = f"{root}/{python_month_file_key(year, month, dataset)}"
     try:
-        spark.read.parquet(source).write.mode("errorifexists").parquet(tmp)
-        storage.rename(spark, tmp, final)
+        spark.read.parquet(source).coalesce(1).write.mode("errorifexists").parquet(tmp)
+        (part,) = (name for name in storage.files_under(spark, tmp) if name.startswith("part-"))
+        storage.rename(spark, f"{tmp}/{part}", final)
         return "landed"
-    except Exception:
-        storage.remove_created(spark, tmp)
+    except (PySparkException, Py4JError, OSError, ValueError):
+        log.exception("could not land %s as %s", source, final)
         return "failed"
+    finally:
+        storage.remove_created(spark, tmp)
 
 
 def _perform(
@@ -48,15 +57,18 @@ def _perform(
 ) -> DataFrame:
     """Carry out the copies behind 'landed' decisions; a failed copy is 'failed'.
 
+    ``statuses`` has a ``deadline`` date per month: the newest release
+    published by then is copied.
     The months to copy are collected: they are calendar months, a few dozen
     at most, and each copy is its own distributed read and write.
     """
     if publisher_root is None or landing_root is None:
-        return statuses
+        return statuses.drop("deadline")
+    due = statuses.select("year", "month", "deadline").join(releases.select("year", "month", "file_name", "published_at"), ["year", "month"])
     latest = (
-        releases.filter(F.col("published_at").isNotNull())
+        due.filter(F.to_date("published_at") <= F.col("deadline"))
         .groupBy("year", "month")
-        .agg(F.max_by("file_name", "published_at").alias("file_name"))
+        .agg(F.max_by("file_name", F.struct("published_at", "file_name")).alias("file_name"))
     )
     rows = statuses.join(latest, ["year", "month"], "left").collect()
     result = []
@@ -82,7 +94,7 @@ def land_months(
 ) -> DataFrame:
     """Land each due month of runs up to ``as_of``: skipped, landed or failed."""
     statuses = due_landing_status(runs, listing, releases, as_of, lag, dataset)
-    return _perform(spark, statuses, releases, publisher_root, landing_root, dataset)
+    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher_root, landing_root, dataset)
 
 
 def ingest_month_status(
@@ -101,7 +113,7 @@ def ingest_month_status(
         raise ValueError(f"month must be 1-12, got {month}")
     months = spark.createDataFrame([(int(year), int(month))], "year int, month int")
     statuses = landing_status(months, listing, releases, as_of, dataset)
-    return _perform(spark, statuses, releases, publisher_root, landing_root, dataset)
+    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher_root, landing_root, dataset)
 
 
 def backfill(
@@ -123,7 +135,9 @@ def backfill(
     statuses = backfill_runs(runs, listing, releases, lag, wait_days=OVERDUE_AFTER_DAYS, dataset=dataset)
     if publisher_root is None or landing_root is None:
         return statuses
-    landed = statuses.filter(F.col("status") == "landed").select("year", "month", "status").distinct()
+    landed = statuses.filter(F.col("status") == "landed").groupBy("year", "month", "status").agg(
+        F.date_add(F.min("run_date"), OVERDUE_AFTER_DAYS).alias("deadline")
+    )
     copied = _perform(spark, landed, releases, publisher_root, landing_root, dataset).select(
         "year", "month", F.col("status").alias("_copy_status")
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -156,6 +157,29 @@ def test_reload_files_touches_only_named_files(spark, landing_root, scratch):
     assert again.count() == 4 and store.raw().count() == 6
 
 
+def test_reload_of_a_file_reissued_without_rows(spark, landing_root, scratch):
+    landing, store = FolderLanding(spark, landing_root), RawStore(spark, os.path.join(scratch, "store"))
+    load_incremental(landing, store, LOAD_TIME)
+    key = "raw/cab_trips/2024/01/cab_trips_2024-01_000.parquet"
+    before = store.raw().count()
+    old = store.raw().filter("_source_file like '%2024-01_000%'").count()
+    _put(landing_root, key, _older_layout(0))
+    assert old > 0 and reload_files(landing, store, [key], dt.datetime(2026, 9, 1)).count() == 0
+    assert store.raw().count() == before - old
+    _put(landing_root, key, _older_layout(2))
+    assert reload_files(landing, store, [key], dt.datetime(2026, 10, 1)).count() == 2
+    assert store.raw().count() == before - old + 2
+
+
+def test_reading_back_a_load_scans_only_its_files(spark, landing_root, scratch):
+    landing, store = FolderLanding(spark, landing_root), RawStore(spark, os.path.join(scratch, "store"))
+    load_incremental(landing, store, LOAD_TIME)
+    _put(landing_root, "raw/cab_trips/2024/03/cab_trips_2024-03_000.parquet", _older_layout(3))
+    rows = load_incremental(landing, store, dt.datetime(2026, 9, 1)).rows
+    assert rows.count() == 3
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-03_000", rows._jdf.queryExecution().toString())
+
+
 def test_reload_all_replays_landing(spark, landing_root, scratch):
     landing = FolderLanding(spark, landing_root)
     store = RawStore(spark, os.path.join(scratch, "store"))

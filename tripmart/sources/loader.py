@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.files import strip_root
 from tripmart.operators.joins import lookup_side
-from tripmart.schemas import LOADED, SOURCE_FILE
+from tripmart.functions.timefields import ntz_literal
+from tripmart.schemas import INGESTED_AT, LOADED, SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources import storage
 from tripmart.sources.catalog import TableFolder
@@ -127,10 +128,11 @@ def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def rows_of_store_files(store: RawStore, files: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Raw rows of the given landing files (``path`` column) as stored now."""
-    keys = lookup_side(
-        files.select(strip_root(F.col("path")).alias("_key")).distinct(), FILE_LIST_MAX_ROWS, known_rows
-    )
+    names = files.select(strip_root(F.col("path")).alias("_key")).distinct()
     raw = store.raw()
+    if known_rows is not None:  # the driver holds the names already; as constants they prune the scan to these files
+        return raw.filter(raw[SOURCE_FILE].isin([row["_key"] for row in names.collect()]))
+    keys = lookup_side(names, FILE_LIST_MAX_ROWS)
     return raw.join(keys, raw[SOURCE_FILE] == keys["_key"], "left_semi")
 
 
@@ -176,10 +178,9 @@ def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime)
 def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load_time: dt.datetime) -> DataFrame:
     """Replace the raw rows of the named (and still listed) files only.
 
-    Dynamic partition overwrite rewrites exactly those files' partitions; a
-    named file that no longer has rows keeps no stale partition because its
-    partition is overwritten with the reloaded rows.  History gains one
-    ``LOADED`` row per reloaded file.  Returns the reloaded files' rows.
+    Dynamic partition overwrite rewrites exactly those files' partitions; the
+    earlier rows of a named file that no longer has any are marked as gone.
+    History gains one ``LOADED`` row per reloaded file.  Returns the reloaded files' rows.
     """
     spark = landing.spark
     named = _files_frame(spark, sorted(set(paths)))
@@ -191,6 +192,10 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     frame = _files_frame(spark, keep)
     rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep))), load_time)
     store.write_files(rows)
+    stored = rows_of_store_files(store, frame, len(keep))
+    left = stored.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias("_last")).filter(F.col("_last") < ntz_literal(load_time))
+    if emptied := [row[SOURCE_FILE] for row in left.collect()]:
+        store.mark_emptied(emptied, load_time)
     store.record(frame, load_time, LOADED)
     return rows_of_store_files(store, frame, len(keep))
 

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.timefields import ntz_literal
-from tripmart.schemas import LOAD_HISTORY_SCHEMA, LOADED, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE
+from tripmart.operators.joins import lookup_side
+from tripmart.schemas import INGESTED_AT, LOAD_HISTORY_SCHEMA, LOADED, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE
 from tripmart.sources import storage
 
 
@@ -36,13 +37,19 @@ class RawStore:
         self.location = location.rstrip("/")
         self.raw_path = f"{self.location}/raw"
         self.history_path = f"{self.location}/load_history"
+        self.emptied_path = f"{self.location}/emptied_files"
 
     # -- reading ----------------------------------------------------------
     def raw(self) -> DataFrame:
         """All raw rows, in raw column order; empty before the first load."""
         if not storage.exists(self.spark, self.raw_path):
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).select(*RAW_COLUMNS)
+        rows = self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).select(*RAW_COLUMNS)
+        if not storage.exists(self.spark, self.emptied_path):
+            return rows
+        emptied = self.spark.read.parquet(self.emptied_path).groupBy("_key").agg(F.max("_emptied_at").alias("_emptied_at"))
+        replaced = (rows[SOURCE_FILE] == emptied["_key"]) & (rows[INGESTED_AT] < emptied["_emptied_at"])
+        return rows.join(lookup_side(emptied), replaced, "left_anti")
 
     def history(self) -> DataFrame:
         if not storage.exists(self.spark, self.history_path):
@@ -71,6 +78,15 @@ class RawStore:
         )
         return int(written.get["rows"])
 
+    def mark_emptied(self, keys: list[str], emptied_at: dt.datetime) -> None:
+        """Hide the rows that these files gave before ``emptied_at``.
+
+        An overwrite only replaces partitions that receive rows, so a file
+        reissued without any needs this mark for its earlier rows to go.
+        """
+        marks = self.spark.createDataFrame([(key,) for key in keys], "_key string")
+        marks.withColumn("_emptied_at", ntz_literal(emptied_at)).write.mode("append").parquet(self.emptied_path)
+
     def record(self, files: DataFrame, loaded_at: dt.datetime, status: str = LOADED) -> None:
         """Append one history row per file key in ``files.path``."""
         rows = files.select(

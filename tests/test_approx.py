@@ -30,13 +30,14 @@ def test_quantiles_within_rank_error(spark, data_root):
 
 
 def test_full_sample_is_exact_and_groups_are_a_subset(spark, data_root):
-    fact = common.fact(spark, os.path.join(data_root, "sf0.01"))
+    tables_dir = os.path.join(data_root, "sf0.01")
+    fact, valid, zones = common.fact(spark, tables_dir), common.valid(spark, tables_dir), common.zones(spark, tables_dir)
     exact = {(r[0], r[1]): (r[2], r[3]) for r in marts.revenue_by_borough_hour(fact).collect()}
-    full = {(r[0], r[1]): (r[2], r[3]) for r in approx.approx_revenue_by_borough_hour(fact, fraction=1.0).collect()}
+    full = {(r[0], r[1]): (r[2], r[3]) for r in approx.approx_revenue_by_borough_hour(valid, zones, fraction=1.0).collect()}
     assert full.keys() == exact.keys()
     for key, (count, revenue) in exact.items():
         assert full[key][0] == count and abs(full[key][1] - revenue) < 1e-6
-    sampled = approx.approx_revenue_by_borough_hour(fact, fraction=0.05)
+    sampled = approx.approx_revenue_by_borough_hour(valid, zones, fraction=0.05)
     assert set((r[0], r[1]) for r in sampled.collect()) <= exact.keys()
     total = sampled.agg(F.sum("est_trip_count")).collect()[0][0]
     assert abs(total - fact.count()) < 0.2 * fact.count()

@@ -88,7 +88,8 @@ def test_fact_counts_follow_zone_multiplicity(spark):
     staged = stage_trips(golden.raw_trips(spark))
     valid = valid_trips(staged, golden.AS_OF)
     fact = fact_trips(valid, dim_zones(zones))
-    row = quality.check_join_conservation(valid, zones).collect()[0]
+    row = quality.check_join_conservation(valid, fact, zones).collect()[0]
+    assert quality.check_join_conservation(valid, fact.limit(3), zones).collect()[0]["fact_rows"] == 3  # a fact that lost trips shows
     assert row["fact_rows"] == fact.count() > 9
     assert row["unmatched_rows"] == 1 and row["valid_rows"] == 10
     audit = reports.load_audit_by_file(staged, zones, golden.AS_OF)

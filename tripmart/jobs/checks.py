@@ -55,7 +55,9 @@ def check_unique_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFra
 
 def check_join_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows, fact rows and valid trips lost to unmatched zone ids."""
-    return quality.check_join_conservation(common.valid(spark, tables_dir), TableFolder(spark, tables_dir).zone_lookup())
+    tables = TableFolder(spark, tables_dir)
+    valid, fact = common.valid(spark, tables_dir, tables), common.fact(spark, tables_dir, tables)
+    return quality.check_join_conservation(valid, fact, tables.zone_lookup())
 
 
 def quarantine_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

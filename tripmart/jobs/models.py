@@ -69,7 +69,7 @@ def vendor_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_revenue_by_borough_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate of the revenue mart from a 5% uniform sample of fact trips."""
-    return approx.approx_revenue_by_borough_hour(common.fact(spark, tables_dir), fraction=0.05)
+    return approx.approx_revenue_by_borough_hour(common.valid(spark, tables_dir), common.zones(spark, tables_dir), fraction=0.05)
 
 
 def approx_trip_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

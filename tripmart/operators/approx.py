@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_cents
 from tripmart.functions.timefields import minute_boundaries, pickup_hour
+from tripmart.operators.fact import fact_trips
 
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_revenue_by_borough_hour(fact: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
-    """Estimate the revenue mart from a uniform sample of fact trips.
+def approx_revenue_by_borough_hour(valid: DataFrame, zones: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
+    """Estimate the revenue mart from a uniform sample of valid trips.
 
-    Each trip is kept independently with probability ``fraction``; counts and
-    revenue of the kept trips are scaled by ``1 / fraction``.
+    Each trip is kept independently with probability ``fraction`` before it is
+    joined to its zones; counts and revenue of the kept trips are scaled by
+    ``1 / fraction``.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = fact_trips(valid.sample(withReplacement=False, fraction=fraction, seed=seed), zones)
     grouped = sample.groupBy("pu_borough", pickup_hour("pickup_datetime").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("_kept"), F.sum(to_cents("total_amount")).alias("_cents")
     )

@@ -100,21 +100,19 @@ def with_zone_matches(valid: DataFrame, zone_seed: DataFrame) -> DataFrame:
     return rows.join(do, rows["do_location_id"] == do["_do_key"], "left")
 
 
-def check_join_conservation(valid: DataFrame, zone_seed: DataFrame) -> DataFrame:
+def check_join_conservation(valid: DataFrame, fact: DataFrame, zone_seed: DataFrame) -> DataFrame:
     """One row: valid rows, fact rows, and valid trips with an unmatched zone id.
 
-    One pass over the valid trips: each is matched against the broadcast
-    zone-id counts, which gives both its fact multiplicity and whether the
-    zone joins drop it.
+    Both relations are counted as they are, so a fact that loses or repeats
+    trips shows.
     """
     matched = with_zone_matches(valid.select("pu_location_id", "do_location_id"), zone_seed)
-    fact_rows = F.coalesce(F.col("_pu_n") * F.col("_do_n"), F.lit(0))
-    return matched.agg(
-        F.count(F.lit(1)).cast("long").alias("valid_rows"),
-        F.sum(fact_rows).cast("long").alias("fact_rows"),
-        F.count_if(F.col("_pu_n").isNull() | F.col("_do_n").isNull()).cast("long").alias("unmatched_rows"),
-    ).select(
-        "valid_rows",
-        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
-        "unmatched_rows",
+    unmatched = F.col("_pu_n").isNull() | F.col("_do_n").isNull()
+    tagged = matched.select(F.lit(False).alias("_is_fact"), unmatched.alias("_unmatched")).union(
+        fact.select(F.lit(True), F.lit(False))
+    )
+    return tagged.agg(
+        F.count_if(~F.col("_is_fact")).cast("long").alias("valid_rows"),
+        F.count_if("_is_fact").cast("long").alias("fact_rows"),
+        F.count_if("_unmatched").cast("long").alias("unmatched_rows"),
     )

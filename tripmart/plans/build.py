@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.validity import trip_validity
 from tripmart.operators.dimensions import dim_vendors, dim_zones
 from tripmart.operators.fact import fact_trips
 from tripmart.operators.marts import revenue_by_borough_hour, vendor_performance
@@ -31,17 +30,16 @@ NODE_SCHEMA = "node string, kind string, status string, rows bigint"
 TABLE_MODELS = ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]
 
 
-def split_profile(staging: DataFrame, as_of: dt.date) -> dict[str, int]:
-    """Row counts and NULL counts of staging, valid and quarantined trips, in one pass."""
-    valid = trip_validity(as_of)
-    aggs = [
-        F.count(F.lit(1)).alias("staging_rows"),
-        F.count_if(valid).alias("valid_rows"),
-        F.count_if(~valid).alias("quarantined_rows"),
-    ]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_staging_{c}") for c in REQUIRED_STAGING_COLUMNS]
-    aggs += [F.count_if(valid & F.col(c).isNull()).alias(f"null_valid_{c}") for c in REQUIRED_VALID_COLUMNS]
-    row = staging.agg(*aggs).collect()[0]
+def split_profile(staging: DataFrame, valid: DataFrame, quarantined: DataFrame) -> dict[str, int]:
+    """Row counts and NULL counts of the three relations as they are, in one aggregate."""
+    columns = sorted({*REQUIRED_STAGING_COLUMNS, *REQUIRED_VALID_COLUMNS})
+    layers = {"staging": staging, "valid": valid, "quarantined": quarantined}
+    tagged = [df.select(F.lit(name).alias("_layer"), *[F.col(c).isNull().alias(c) for c in columns]) for name, df in layers.items()]
+    within = lambda name: F.col("_layer") == name
+    aggs = [F.count_if(within(name)).alias(f"{name}_rows") for name in layers]
+    aggs += [F.count_if(within("staging") & F.col(c)).alias(f"null_staging_{c}") for c in REQUIRED_STAGING_COLUMNS]
+    aggs += [F.count_if(within("valid") & F.col(c)).alias(f"null_valid_{c}") for c in REQUIRED_VALID_COLUMNS]
+    row = tagged[0].union(tagged[1]).union(tagged[2]).agg(*aggs).collect()[0]
     return {k: int(v) for k, v in row.asDict().items()}
 
 
@@ -82,7 +80,8 @@ def build_models(
     """
     report = BuildReport()
     staging = publish_view(stage_trips(raw), table_prefix + "stg_trips")
-    profile = split_profile(staging, as_of)
+    valid, quarantined = valid_trips(staging, as_of), quarantined_trips(staging, as_of)
+    profile = split_profile(staging, valid, quarantined)
     report.add("staging", "model", "built", profile["staging_rows"])
 
     staging_ok = True
@@ -93,8 +92,8 @@ def build_models(
 
     split_ok = staging_ok
     if staging_ok or not skip_failed:
-        publish_view(valid_trips(staging, as_of), table_prefix + "int_trips_valid")
-        publish_view(quarantined_trips(staging, as_of), table_prefix + "int_trips_quarantined")
+        publish_view(valid, table_prefix + "int_trips_valid")
+        publish_view(quarantined, table_prefix + "int_trips_quarantined")
         report.add("valid", "model", "built", profile["valid_rows"])
         report.add("quarantined", "model", "built", profile["quarantined_rows"])
         for column in REQUIRED_VALID_COLUMNS:
@@ -126,7 +125,7 @@ def build_models(
     report.add("dim_vendors", "model", "built", store("dim_vendors", dim_vendors(vendor_lookup)))
 
     if split_ok or not skip_failed:
-        fact_rows = store("fact", fact_trips(valid_trips(staging, as_of), zones))
+        fact_rows = store("fact", fact_trips(valid, zones))
         report.add("fact", "model", "built", fact_rows)
         fact = spark.read.parquet(pending["fact"])
         report.add("revenue_by_borough_hour", "model", "built", store("revenue_by_borough_hour", revenue_by_borough_hour(fact)))

@@ -51,13 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
-    context).  Only when neither is set -- a local session, as in tests --
-    is a fresh local folder created and registered.
+    context).  Only when neither is set in a local session, as in tests,
+    is a fresh local folder created and registered; on a cluster, executors
+    would each write to a disk of their own, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tests.oracle import assert_same_rows
 from tripmart.jobs import landing, landing_sql, loads
+from tripmart.sources.corrections import reissued_trips
 
 TABLE_SETS = ["odd", "sf0.01"]
 
@@ -25,6 +27,7 @@ CASES = [
     ("pending_loads", landing.pending_loads, landing_sql.PENDING_LOADS_SQL),
     ("file_schema_drift", landing.file_schema_drift, landing_sql.FILE_SCHEMA_DRIFT_SQL),
     ("file_load_latency", landing.file_load_latency, landing_sql.FILE_LOAD_LATENCY_SQL),
+    ("stale_loaded_files", landing.stale_loaded_files, landing_sql.STALE_LOADED_FILES_SQL),
     ("load_seed_zones", landing.load_seed_zones, landing_sql.LOAD_SEED_ZONES_SQL),
     ("load_seed_vendors", landing.load_seed_vendors, landing_sql.LOAD_SEED_VENDORS_SQL),
     ("conform_schema", landing.conform_schema, landing_sql.CONFORM_SCHEMA_SQL),
@@ -48,3 +51,24 @@ def test_scan_landing_keeps_every_row(spark, data_root):
     conformed = landing.conform_schema(spark, tables_dir)
     assert scanned.count() == conformed.count()
     assert {r["layout"] for r in scanned.select("layout").distinct().collect()} == {"layout_0", "layout_1"}
+
+
+def test_release_corrections_match_counted_copies(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    rows = [tuple(r) for r in landing.release_corrections(spark, folder).collect()]
+    trips = spark.read.parquet(f"{folder}/release_trips.parquet")
+    sizes = {r["release_id"]: r["count"] for r in trips.groupBy("release_id").count().collect()}
+    change = {}
+    for row in rows:
+        assert row[-2] != row[-1] and min(row[-2:]) >= 0
+        change[row[:2]] = change.get(row[:2], 0) + row[-1] - row[-2]
+    assert change and len({row[:-2] for row in rows}) == len(rows)
+    assert all(total == sizes.get(new, 0) - sizes.get(old, 0) for (new, old), total in change.items())
+
+
+def test_corrections_of_a_made_up_reissue(spark):
+    at = [dt.datetime(2025, 1, day) for day in (1, 2)]
+    releases = spark.createDataFrame([(7, 2024, 5, at[0]), (3, 2024, 5, at[1]), (9, 2024, 6, at[0]), (10, 2024, 6, None)], "release_id long, year int, month int, published_at timestamp_ntz")
+    trips = spark.createDataFrame([(7, 1.0, None), (7, 1.0, None), (7, 2.0, "a"), (7, 0.0, "z"), (3, 1.0, None), (3, 2.0, "b"), (3, -0.0, "z"), (9, 5.0, "x")], "release_id long, fare double, flag string")
+    found = {tuple(r) for r in reissued_trips(releases, trips).collect()}
+    assert found == {(3, 7, 1.0, None, 2, 1), (3, 7, 2.0, "a", 1, 0), (3, 7, 2.0, "b", 0, 1)}

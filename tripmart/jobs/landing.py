@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.schemas import RAW_FIELD_NAMES
 from tripmart.plans.landing import ingest_month_status
+from tripmart.sources.corrections import reissued_trips
 from tripmart.settings import LAG_MONTHS, run_as_of, run_load_time
 from tripmart.sources import landing, publisher, seeds
 from tripmart.sources.catalog import TableFolder
@@ -131,6 +132,18 @@ def load_seed_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seeds.vendor_seed(TableFolder(spark, tables_dir).vendor_lookup())
 
 
+def stale_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded files that changed in landing since their last successful load."""
+    tables = TableFolder(spark, tables_dir)
+    return landing.stale_files(tables.landing_listing(), tables.load_history())
+
+
+def release_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips each reissued month withdrew, added or corrected."""
+    tables = TableFolder(spark, tables_dir)
+    return reissued_trips(tables.source_releases(), tables.table("release_trips"))
+
+
 def file_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each listed file's landing to its first successful load."""
     tables = TableFolder(spark, tables_dir)

@@ -164,6 +164,14 @@ SELECT * FROM ({RELOAD_RAW_SQL}) r
 WHERE contains(_source_file, 'cab_trips_2024-03') OR contains(_source_file, 'cab_trips_2024-13')
 """
 
+STALE_LOADED_FILES_SQL = f"""
+SELECT l.path AS file_path, l.modified, h.last_loaded_at
+FROM ({LIST_LANDING_SQL}) l
+JOIN (SELECT file_path, max(loaded_at) AS last_loaded_at
+      FROM load_history WHERE status = 'LOADED' GROUP BY 1) h ON l.path = h.file_path
+WHERE l.modified > h.last_loaded_at
+"""
+
 FILE_LOAD_LATENCY_SQL = f"""
 SELECT l.path, l.modified, h.first_loaded_at, h.last_loaded_at,
   CAST(date_diff('day', CAST(l.modified AS DATE), CAST(h.first_loaded_at AS DATE)) AS INTEGER) AS latency_days

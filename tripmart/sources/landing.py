@@ -95,6 +95,16 @@ def pending_loads(listing: DataFrame, history: DataFrame, root_prefix: str = LAN
     )
 
 
+def stale_files(listing: DataFrame, history: DataFrame, root_prefix: str = LANDING_ROOT_PREFIX) -> DataFrame:
+    """Listed trip files rewritten in landing after their last successful load: what to reload.
+
+    A reload stamps a later load time, after which the file is no longer stale.
+    """
+    loads = history.filter(F.col("status") == LOADED).groupBy("file_path").agg(F.max("loaded_at").alias("last_loaded_at"))
+    listed = list_landing(listing, root_prefix).select(F.col("path").alias("file_path"), "modified")
+    return listed.join(loads, "file_path").filter("modified > last_loaded_at").select("file_path", "modified", "last_loaded_at")
+
+
 def load_latency(listing: DataFrame, history: DataFrame, root_prefix: str = LANDING_ROOT_PREFIX) -> DataFrame:
     """Per listed trip file with a successful load: when it landed, first and last
     load, and whole days from landing to the first load.

@@ -5,10 +5,12 @@ All texts, numbers and addresses here are made up for the tests.
 
 from __future__ import annotations
 
-import os
+import io
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -41,8 +43,7 @@ def test_components_of_chains_stars_and_repeats(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     links = spark.createDataFrame(chain + [(100, i) for i in range(101, 160)] + [(7, 7), (2, 1), (160, 159)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links.union(links)).collect()}
-    assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 160)} | {160: 100} or found[160] == 100
-    assert set(found.values()) == {1, 100}
+    assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 161)}
     assert connected_components(links.limit(0)).count() == 0
 
 
@@ -143,24 +144,23 @@ def test_personal_data_is_masked_and_secrets_are_learned(spark):
     assert personal_data.find_spans(spark.createDataFrame(ODD, DOCS), nothing).where("spans <> ''").count() == 0
 
 
+@lru_cache(maxsize=1)
+def loaded_tokenizer() -> tuple[str, Tokenizer]:
+    definition = jobs.tokenizer_json()
+    return definition, Tokenizer.from_str(definition)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.sampled_from(["Don't", "word.", "ΣΑΣ", "é", "é", "3½", "<|endoftext|>", "a b", "x\x1cy", "...", "İ", "ok,", "!.", "\n", "I'll"]) | st.text(max_size=6), max_size=12))
 def test_word_store_gives_the_tokenizers_ids(words):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE), encoding="utf-8") as file:
-        definition = file.read() if "definition" not in STORE else ""
-    if definition:
-        STORE["definition"], STORE["tokenizer"] = definition, Tokenizer.from_str(definition)
-    text = " ".join(words)
-    found = packing.word_encoder(STORE["definition"])(text.encode("utf-8", "ignore"))
-    assert np.frombuffer(found, "<u4").tolist() == STORE["tokenizer"].encode(text.encode("utf-8", "ignore").decode(), add_special_tokens=False).ids
-
-
-STORE: dict = {}
+    definition, tokenizer = loaded_tokenizer()
+    text = " ".join(words).encode("utf-8", "ignore")
+    found = packing.word_encoder(definition)(text)
+    assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text.decode("utf-8"), add_special_tokens=False).ids
 
 
 def test_packing_places_every_token_once(spark):
-    definition = jobs.tokenizer_json()
-    tokenizer = Tokenizer.from_str(definition)
+    definition, tokenizer = loaded_tokenizer()
     texts = [None, "", *("some more words here " * n for n in (1, 3, 5, 8, 40, 700))]
     df = spark.createDataFrame([(i, t, "x", 0.0) for i, t in enumerate(texts)], DOCS)
     rows = packing.pack_documents(df, definition, 64).toPandas()
@@ -207,9 +207,7 @@ def test_archives_round_trip(spark):
 
 
 def test_broken_archives_are_refused():
-    import io
-
-    record = warc.make_record(1, "u", b"payload", __import__("hashlib").sha256(b"payload").hexdigest(), None, "2026-01-01T00:00:00Z")
+    record = warc.make_record(1, "u", b"payload", sha256(b"payload").hexdigest(), None, "2026-01-01T00:00:00Z")
     archive = warc.build_archive([record, record])
     assert list(warc.read_frames(io.BytesIO(archive))) == [record, record]
     for broken in (archive[:-3], archive[8:], b""):

@@ -90,10 +90,9 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
 def token_pieces(
     docs: DataFrame, tokenizer_json: str, sequence_tokens: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every document's pieces of at most ``sequence_tokens`` ids: id, block key, piece, start, length, ids_crc32.
+    """Every document's pieces of at most ``sequence_tokens`` ids: id, piece, start, length, ids_crc32.
 
     A document's ids are those of its text, then ``end_id``; a null text is empty.
-    ``row`` tells apart documents of equal id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     id_type = docs.schema[id_col].dataType.simpleString()

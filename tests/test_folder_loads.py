@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tripmart.functions.timefields import ntz_literal
+from tripmart.operators.staging import stage_trips
+from tripmart.plans.publish import publish_staging_view
 from tripmart.sources.landing import list_landing
 from tripmart.sources.loader import FolderLanding, load_incremental, reload_all, reload_files
 from tripmart.sources.raw_store import RawStore
@@ -188,6 +190,26 @@ def test_reload_all_replays_landing(spark, landing_root, scratch):
     assert store.loaded_files().count() == 2
 
 
+def test_staging_view_follows_loads_and_reloads(spark, landing_root, scratch):
+    landing, store = FolderLanding(spark, landing_root), RawStore(spark, os.path.join(scratch, "store"))
+    view = "tripmart_following_view"
+    assert publish_staging_view(store, view).count() == 0
+    load_incremental(landing, store, LOAD_TIME)
+    assert spark.table(view).count() == 5
+    key = "raw/cab_trips/2024/01/cab_trips_2024-01_000.parquet"
+    _put(landing_root, key, _older_layout(4))
+    _put(landing_root, "raw/cab_trips/2024/03/cab_trips_2024-03_000.parquet", _older_layout(3))
+    load_incremental(landing, store, LOAD_TIME)
+    assert spark.table(view).count() == 8
+    reload_files(landing, store, [key], dt.datetime(2026, 9, 1))
+    staged = stage_trips(store.raw())
+    assert spark.table(view).dtypes == staged.dtypes
+    assert Counter(map(tuple, spark.table(view).collect())) == Counter(map(tuple, staged.collect())) and staged.count() == 9
+    _put(landing_root, key, _older_layout(1))
+    reload_all(landing, store, LOAD_TIME)
+    assert spark.table(view).count() == 6
+
+
 def test_stream_load_survives_restart_and_takes_old_backfills(spark, landing_root, scratch):
     landing = FolderLanding(spark, landing_root)
     store = RawStore(spark, os.path.join(scratch, "store"))

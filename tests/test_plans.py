@@ -13,7 +13,7 @@ from tripmart.operators.dimensions import dim_zones
 from tripmart.operators.fact import fact_trips
 from tripmart.operators.staging import stage_trips, valid_trips
 from tripmart.plans.build import build_models
-from tripmart.plans.publish import publish_table, publish_view
+from tripmart.plans.publish import open_tables, publish_table, publish_view, stored_path, switch_tables, write_version
 from tripmart.plans.refresh import refresh_marts, upsert_revenue_mart
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.loader import TableLanding
@@ -42,6 +42,29 @@ def test_failed_table_write_keeps_previous_table(spark, scratch):
     assert spark.table("tripmart_test_table").count() == 7
 
 
+def test_a_new_application_finds_what_an_earlier_one_published(spark, scratch):
+    raw, zones = golden.raw_trips(spark), golden.zone_lookup(spark)
+    first = raw.filter(F.col("_source_file").contains("2024-01"))
+    upsert_revenue_mart(spark, "lasting_mart", scratch, first, zones, golden.AS_OF)
+    # A session of its own catalog names stands for the next application.
+    spark.sql("DROP TABLE lasting_mart")
+    spark.sql("DROP TABLE lasting_mart_files")
+    merged = upsert_revenue_mart(spark, "lasting_mart", scratch, raw, zones, golden.AS_OF)
+    full = revenue_by_borough_hour(fact_trips(valid_trips(stage_trips(raw), golden.AS_OF), dim_zones(zones)))
+    assert _rows(merged) == _rows(full)
+    spark.sql("DROP TABLE lasting_mart")
+    assert open_tables(spark, scratch)["lasting_mart"].count() == full.count()
+
+
+def test_tables_switch_together(spark, scratch):
+    paths = {name: write_version(spark.range(3), scratch, name) for name in ("switch_a", "switch_b")}
+    assert stored_path(spark, scratch, "switch_a") is None
+    switch_tables(spark, scratch, paths)
+    switch_tables(spark, scratch, {"switch_b": write_version(spark.range(5), scratch, "switch_b")})
+    assert stored_path(spark, scratch, "switch_a") == paths["switch_a"]
+    assert {name: df.count() for name, df in open_tables(spark, scratch).items()} == {"switch_a": 3, "switch_b": 5}
+
+
 def test_build_skips_downstream_of_failed_tests(spark, scratch):
     report = build_models(
         spark, golden.raw_trips(spark), golden.zone_lookup(spark), golden.vendor_lookup(spark),

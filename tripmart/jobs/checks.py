@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import common
-from tripmart.operators import quality, reports
+from tripmart.operators import dictionary, drift, marts, quality, reports
 from tripmart.settings import run_as_of
 from tripmart.sources.catalog import TableFolder
 
@@ -123,3 +123,21 @@ def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined trips per pickup month and cause."""
     return reports.quarantine_trend_by_month(common.quarantined(spark, tables_dir))
+
+
+def month_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's trip values moved from the month before."""
+    return drift.month_value_drift(common.staged(spark, tables_dir))
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of the five published tables with its meaning, gaps and distinct values."""
+    tables = TableFolder(spark, tables_dir)
+    fact, vendors = common.fact(spark, tables_dir, tables), common.vendors(spark, tables_dir, tables)
+    return dictionary.data_dictionary({
+        "dim_zones": common.zones(spark, tables_dir, tables),
+        "dim_vendors": vendors,
+        "fact": fact,
+        "revenue_by_borough_hour": marts.revenue_by_borough_hour(fact),
+        "vendor_performance": marts.vendor_performance(fact, vendors),
+    })

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import RAW_FIELD_NAMES
-from tripmart.plans.landing import ingest_month_status
+from tripmart.plans import landing as copies
 from tripmart.sources.corrections import reissued_trips
-from tripmart.settings import LAG_MONTHS, run_as_of, run_load_time
+from tripmart.settings import REQUESTED_MONTH, new_work_dir, run_as_of, run_load_time
 from tripmart.sources import landing, publisher, seeds
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.layouts import FILE_PATH, attach_lineage as stamp, conform_schema as conform, layout_report
@@ -42,31 +42,30 @@ def release_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing status of each due month of runs up to the as-of date.
-
-    The tables hold no copy of the publisher's files, so this job reports
-    the decisions; ``tripmart.plans.landing.land_months`` also performs the
-    copies when given the publisher's folder.
-    """
+    """Land each due month of runs up to the as-of date into a fresh landing folder."""
     tables = TableFolder(spark, tables_dir)
-    return publisher.due_landing_status(
-        tables.scheduled_runs(), tables.landing_listing(), tables.source_releases(), run_as_of(spark)
+    return copies.land_months(
+        spark, tables.scheduled_runs(), tables.landing_listing(), tables.source_releases(), run_as_of(spark),
+        tables.release_trips(), new_work_dir(spark, "landing"),
     )
 
 
 def ingest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of landing the month due at the as-of date (three months earlier)."""
-    as_of = run_as_of(spark)
-    index = as_of.year * 12 + (as_of.month - 1) - LAG_MONTHS
-    year, month = divmod(index, 12)
+    """Land the requested month into a fresh landing folder."""
     tables = TableFolder(spark, tables_dir)
-    return ingest_month_status(spark, year, month + 1, tables.landing_listing(), tables.source_releases(), as_of)
+    return copies.ingest_month_status(
+        spark, *REQUESTED_MONTH, tables.landing_listing(), tables.source_releases(), run_as_of(spark),
+        tables.release_trips(), new_work_dir(spark, "landing"),
+    )
 
 
 def backfill_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay of every scheduled run in order, carrying the landing state forward."""
+    """Replay every scheduled run in order, landing each month the replay still lacks."""
     tables = TableFolder(spark, tables_dir)
-    return publisher.backfill_runs(tables.scheduled_runs(), tables.landing_listing(), tables.source_releases())
+    return copies.backfill(
+        spark, tables.scheduled_runs(), tables.landing_listing(), tables.source_releases(),
+        tables.release_trips(), new_work_dir(spark, "landing"),
+    )
 
 
 def stale_temp_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +140,7 @@ def stale_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips each reissued month withdrew, added or corrected."""
     tables = TableFolder(spark, tables_dir)
-    return reissued_trips(tables.source_releases(), tables.table("release_trips"))
+    return reissued_trips(tables.source_releases(), tables.release_trips())
 
 
 def file_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

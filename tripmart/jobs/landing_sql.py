@@ -66,7 +66,7 @@ LEFT JOIN ({PUBLISHED_SQL}) p ON d.year = p.year AND d.month = p.month
 INGEST_MONTH_SQL = f"""
 SELECT d.year, d.month,
   CASE WHEN l.year IS NOT NULL THEN 'skipped' WHEN p.year IS NOT NULL THEN 'landed' ELSE 'failed' END AS status
-FROM (SELECT 2026 AS year, 5 AS month) d
+FROM (SELECT 2025 AS year, 9 AS month) d
 LEFT JOIN ({LANDED_SQL}) l ON d.year = l.year AND d.month = l.month
 LEFT JOIN ({PUBLISHED_SQL}) p ON d.year = p.year AND d.month = p.month
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import common
 from tripmart.operators.marts import revenue_by_borough_hour as revenue_mart
-from tripmart.plans import build, monthly, publish, refresh
+from tripmart.plans import build, cycle, monthly, publish, refresh
 from tripmart.settings import new_work_dir, run_as_of, run_load_time
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.loader import TableLanding, history_rows, load_incremental, restore_from_history
@@ -88,7 +88,7 @@ def revenue_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous = history_rows(landing, tables.load_history())
     refresh.upsert_revenue_mart(spark, name, warehouse, previous, tables.zone_lookup(), as_of)
     loaded = load_incremental(landing, store, run_load_time(spark))
-    return refresh.upsert_revenue_mart(spark, name, warehouse, loaded.rows, tables.zone_lookup(), as_of)
+    return refresh.upsert_revenue_mart(spark, name, warehouse, loaded.rows, tables.zone_lookup(), as_of, loaded.source_files())
 
 
 def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,5 +106,25 @@ def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.vendor_lookup(),
         f"{location}/warehouse",
         run_load_time(spark),
+        tables.release_trips(),
+        f"{location}/landing",
         table_prefix=_run_prefix("monthly"),
     )
+
+
+def replay_monthly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole monthly cycle of every scheduled run, from an empty warehouse."""
+    tables = TableFolder(spark, tables_dir)
+    location = new_work_dir(spark, "cycle")
+    return cycle.replay_monthly_cycle(
+        spark,
+        tables.scheduled_runs(),
+        tables.source_releases(),
+        tables.release_trips(),
+        f"{location}/landing",
+        RawStore(spark, f"{location}/store"),
+        tables.zone_lookup(),
+        tables.vendor_lookup(),
+        f"{location}/warehouse",
+        table_prefix=_run_prefix("cycle"),
+    )

@@ -18,14 +18,19 @@ from tripmart.schemas import SOURCE_FILE, STAGING_RENAMES
 from tripmart.settings import DATASET
 
 
-def stage_trips(raw: DataFrame, dataset: str = DATASET) -> DataFrame:
-    """24 staged columns: 22 renamed raw columns plus the file's month bounds."""
+def staged_columns_sql(dataset: str = DATASET) -> list[str]:
+    """SQL of the 24 staged columns over a raw row."""
     renamed = [f"`{src}` AS `{dst}`" for src, dst in STAGING_RENAMES]
     bounds = [
         f"{file_start_date_sql(SOURCE_FILE, dataset)} AS file_start_date",
         f"{file_end_date_sql(SOURCE_FILE, dataset)} AS file_end_date",
     ]
-    return raw.selectExpr(*renamed, *bounds)
+    return renamed + bounds
+
+
+def stage_trips(raw: DataFrame, dataset: str = DATASET) -> DataFrame:
+    """24 staged columns: 22 renamed raw columns plus the file's month bounds."""
+    return raw.selectExpr(*staged_columns_sql(dataset))
 
 
 def with_validity(staged: DataFrame, as_of: dt.date, name: str = "is_valid") -> DataFrame:

@@ -2,8 +2,8 @@
 followed by its data tests; a failed test skips everything downstream.
 
 Staging and the split are published as views.  Dimensions, the fact and the
-marts are written as new table versions and swapped in only when built; a
-skipped model keeps its previous table.  The fact is written once and both
+marts are written as new table versions and then replace the current ones in
+one switch; a skipped model keeps its previous table.  The fact is written once and both
 marts read it back, so the trips are scanned once for the whole mart layer.
 
 All staging, split and not-null figures come from one aggregate pass over
@@ -23,10 +23,11 @@ from tripmart.operators.dimensions import dim_vendors, dim_zones
 from tripmart.operators.fact import fact_trips
 from tripmart.operators.marts import revenue_by_borough_hour, vendor_performance
 from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
-from tripmart.plans.publish import point_table, publish_view, write_version
+from tripmart.plans.publish import publish_view, switch_tables, write_version
 from tripmart.schemas import REQUIRED_STAGING_COLUMNS, REQUIRED_VALID_COLUMNS
 
 NODE_SCHEMA = "node string, kind string, status string, rows bigint"
+MANIFEST_TABLE = "tripmart_build_manifest"
 TABLE_MODELS = ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]
 
 
@@ -68,15 +69,16 @@ def build_models(
     publish_gated: bool = True,
     table_prefix: str = "",
     skip_failed: bool = True,
+    covered: DataFrame | None = None,
 ) -> BuildReport:
     """Build, test and publish every model; return one row per node.
 
     With ``skip_failed`` a failed test skips every model it gates (skipped
     models keep their previous tables); without it every model is built and
-    counted whatever the tests say.  With ``publish_gated`` the five tables
-    are swapped in together at the end and only when every test passed;
-    otherwise each built table is swapped in as soon as it is written.
-    Tables are named ``table_prefix + model``.
+    counted whatever the tests say.  All tables built are switched in together
+    at the end, with ``publish_gated`` only when every test passed.  The
+    session's catalog knows them as ``table_prefix + model``.  ``covered`` lists
+    the files behind the build and is stored in the same switch.
     """
     report = BuildReport()
     staging = publish_view(stage_trips(raw), table_prefix + "stg_trips")
@@ -116,8 +118,6 @@ def build_models(
     def store(name: str, df: DataFrame) -> int:
         path = write_version(df, warehouse, name)
         pending[name] = path
-        if not publish_gated:
-            point_table(spark, table_prefix + name, path)
         return spark.read.parquet(path).count()
 
     zones = dim_zones(zone_lookup)
@@ -135,8 +135,8 @@ def build_models(
         for node in ["fact", "revenue_by_borough_hour", "vendor_performance"]:
             report.add(node, "model", "skipped", None)
 
-    if publish_gated and report.passed():
-        for name, path in pending.items():
-            point_table(spark, table_prefix + name, path)
+    if report.passed() or not publish_gated:
+        manifest = {} if covered is None else {MANIFEST_TABLE: write_version(covered, warehouse, MANIFEST_TABLE)}
+        switch_tables(spark, warehouse, pending | manifest, table_prefix)
     report.tables = pending
     return report

@@ -5,7 +5,8 @@ source.  A due, published month is copied through a ``_tmp/`` key and renamed
 to ``raw/<dataset>/YYYY/MM/<dataset>_YYYY-MM.parquet`` only when the copy is
 complete, so a failed copy never leaves anything under the month's prefix.
 The copy goes through Spark (read, then write), keeping values and types
-rather than bytes.  A month is one object under its fixed key, as it is at the
+rather than bytes.  The publisher is either a folder of its files, named as in the
+release catalogue, or a table of trips that carry their ``release_id``.  A month is one object under its fixed key, as it is at the
 publisher, so landing it again never looks like a new file to the loader.
 """
 
@@ -17,7 +18,7 @@ import uuid
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.files import python_month_file_key
@@ -30,18 +31,30 @@ log = logging.getLogger(__name__)
 STATUS_SCHEMA = "year int, month int, status string"
 
 
-def copy_release(spark: SparkSession, source: str, landing_root: str, year: int, month: int, dataset: str = DATASET) -> str:
-    """Copy one publisher file into the landing zone; 'landed' or 'failed'."""
+def _release_trips(spark: SparkSession, publisher: str | DataFrame, release: Row) -> DataFrame:
+    """The trips of one release, from the publisher's folder or its table of trips."""
+    if isinstance(publisher, DataFrame):
+        return publisher.filter(F.col("release_id") == release["release_id"]).drop("release_id")
+    return spark.read.parquet(f"{publisher.rstrip('/')}/{release['file_name']}")
+
+
+def copy_release(
+    spark: SparkSession, publisher: str | DataFrame, release: Row, landing_root: str, year: int, month: int, dataset: str = DATASET
+) -> str:
+    """Copy one release into the landing zone as one object; 'landed' or 'failed'.
+
+    The source is read in parallel; only the one month's trips meet in the task that writes its file.
+    """
     root = landing_root.rstrip("/")
     tmp = f"{root}/{TEMP_PREFIX}copy-{uuid.uuid4().hex}"
     final = f"{root}/{python_month_file_key(year, month, dataset)}"
     try:
-        spark.read.parquet(source).coalesce(1).write.mode("errorifexists").parquet(tmp)
+        _release_trips(spark, publisher, release).repartition(1).write.mode("errorifexists").parquet(tmp)
         (part,) = (name for name in storage.files_under(spark, tmp) if name.startswith("part-"))
         storage.rename(spark, f"{tmp}/{part}", final)
         return "landed"
     except (PySparkException, Py4JError, OSError, ValueError):
-        log.exception("could not land %s as %s", source, final)
+        log.exception("could not land %s as %s", release, final)
         return "failed"
     finally:
         storage.remove_created(spark, tmp)
@@ -51,7 +64,7 @@ def _perform(
     spark: SparkSession,
     statuses: DataFrame,
     releases: DataFrame,
-    publisher_root: str | None,
+    publisher: str | DataFrame | None,
     landing_root: str | None,
     dataset: str,
 ) -> DataFrame:
@@ -62,21 +75,20 @@ def _perform(
     The months to copy are collected: they are calendar months, a few dozen
     at most, and each copy is its own distributed read and write.
     """
-    if publisher_root is None or landing_root is None:
+    if publisher is None or landing_root is None:
         return statuses.drop("deadline")
-    due = statuses.select("year", "month", "deadline").join(releases.select("year", "month", "file_name", "published_at"), ["year", "month"])
+    due = statuses.select("year", "month", "deadline").join(releases.select("year", "month", "release_id", "file_name", "published_at"), ["year", "month"])
     latest = (
         due.filter(F.to_date("published_at") <= F.col("deadline"))
         .groupBy("year", "month")
-        .agg(F.max_by("file_name", F.struct("published_at", "file_name")).alias("file_name"))
+        .agg(F.max_by(F.struct("release_id", "file_name"), F.struct("published_at", "release_id")).alias("release"))
     )
     rows = statuses.join(latest, ["year", "month"], "left").collect()
     result = []
     for row in rows:
         status = row["status"]
         if status == "landed":
-            source = f"{publisher_root.rstrip('/')}/{row['file_name']}"
-            status = copy_release(spark, source, landing_root, row["year"], row["month"], dataset)
+            status = copy_release(spark, publisher, row["release"], landing_root, row["year"], row["month"], dataset)
         result.append((row["year"], row["month"], status))
     return spark.createDataFrame(result, STATUS_SCHEMA)
 
@@ -87,14 +99,14 @@ def land_months(
     listing: DataFrame,
     releases: DataFrame,
     as_of: dt.date,
-    publisher_root: str | None = None,
+    publisher: str | DataFrame | None = None,
     landing_root: str | None = None,
     lag: int = LAG_MONTHS,
     dataset: str = DATASET,
 ) -> DataFrame:
     """Land each due month of runs up to ``as_of``: skipped, landed or failed."""
     statuses = due_landing_status(runs, listing, releases, as_of, lag, dataset)
-    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher_root, landing_root, dataset)
+    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher, landing_root, dataset)
 
 
 def ingest_month_status(
@@ -104,7 +116,7 @@ def ingest_month_status(
     listing: DataFrame,
     releases: DataFrame,
     as_of: dt.date,
-    publisher_root: str | None = None,
+    publisher: str | DataFrame | None = None,
     landing_root: str | None = None,
     dataset: str = DATASET,
 ) -> DataFrame:
@@ -113,7 +125,7 @@ def ingest_month_status(
         raise ValueError(f"month must be 1-12, got {month}")
     months = spark.createDataFrame([(int(year), int(month))], "year int, month int")
     statuses = landing_status(months, listing, releases, as_of, dataset)
-    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher_root, landing_root, dataset)
+    return _perform(spark, statuses.withColumn("deadline", F.lit(as_of)), releases, publisher, landing_root, dataset)
 
 
 def backfill(
@@ -121,7 +133,7 @@ def backfill(
     runs: DataFrame,
     listing: DataFrame,
     releases: DataFrame,
-    publisher_root: str | None = None,
+    publisher: str | DataFrame | None = None,
     landing_root: str | None = None,
     lag: int = LAG_MONTHS,
     dataset: str = DATASET,
@@ -129,16 +141,16 @@ def backfill(
     """Replay the runs in order and land each month the replay lands.
 
     Decisions come from :func:`tripmart.sources.publisher.backfill_runs`;
-    with a publisher folder the months decided 'landed' are copied, and a
+    with a publisher the months decided 'landed' are copied, and a
     failed copy turns that run's status into 'failed'.
     """
     statuses = backfill_runs(runs, listing, releases, lag, wait_days=OVERDUE_AFTER_DAYS, dataset=dataset)
-    if publisher_root is None or landing_root is None:
+    if publisher is None or landing_root is None:
         return statuses
     landed = statuses.filter(F.col("status") == "landed").groupBy("year", "month", "status").agg(
-        F.date_add(F.min("run_date"), OVERDUE_AFTER_DAYS).alias("deadline")
+        F.date_add(F.min("run_date"), OVERDUE_AFTER_DAYS - 1).alias("deadline")
     )
-    copied = _perform(spark, landed, releases, publisher_root, landing_root, dataset).select(
+    copied = _perform(spark, landed, releases, publisher, landing_root, dataset).select(
         "year", "month", F.col("status").alias("_copy_status")
     )
     joined = statuses.join(copied, ["year", "month"], "left")

@@ -1,11 +1,11 @@
 """Publish relations under names.
 
-Views are registered, not stored: reading the name re-evaluates the plan,
-so later loads show up without a rebuild.  Tables are written as a new
-version beside the current one and swapped in by pointing the catalog entry
-at the new folder once it is complete.  Readers resolve the name to one
-complete version -- the previous or the new one -- and a failed write leaves
-the previous version in place.
+Views are registered, not stored: reading the name re-evaluates the query over
+the files stored at that moment, so later loads show up without a rebuild.
+Tables are written as new versions beside the current ones; then the warehouse
+folder's pointer names all new versions at once.  Readers find complete builds
+only, a failed write leaves the previous build in place, and a new application
+opens the tables an earlier one published with :func:`open_tables`.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart.sources import storage
+from tripmart.operators.staging import staged_columns_sql
+from tripmart.sources import pointer, storage
+from tripmart.sources.raw_store import RawStore
 
 
 def publish_view(df: DataFrame, name: str = "stg_trips") -> DataFrame:
@@ -25,6 +26,14 @@ def publish_view(df: DataFrame, name: str = "stg_trips") -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_staging_view(store: RawStore, name: str = "stg_trips") -> DataFrame:
+    """Register the staged trips of whatever the raw store holds when the view is read."""
+    raw_name = f"{name}_raw"
+    store.expose(raw_name)
+    store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT {', '.join(staged_columns_sql())} FROM {_quoted(raw_name)}")
+    return store.spark.table(name)
+
+
 def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -50,32 +59,31 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
         spark.catalog.createTable(name, path=path, source="parquet")
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """The folder the catalog entry ``name`` currently reads, or None."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").filter(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
+def switch_tables(spark: SparkSession, location: str, paths: dict[str, str], prefix: str = "") -> None:
+    """Make complete versions the current tables of a warehouse folder, all at once."""
+    base = storage.qualify(spark, location).rstrip("/")
+    pointer.switch(spark, location, {name: path.removeprefix(base + "/") for name, path in paths.items()})
+    for name, path in paths.items():
+        point_table(spark, prefix + name, path)
+
+
+def stored_path(spark: SparkSession, location: str, name: str) -> str | None:
+    """The folder of the current version of a warehouse table, or None."""
+    version = pointer.current(spark, location).get(name)
+    return f"{storage.qualify(spark, location).rstrip('/')}/{version}" if version else None
+
+
+def open_tables(spark: SparkSession, location: str, prefix: str = "") -> dict[str, DataFrame]:
+    """Register the current tables of a warehouse folder in this session and return them."""
+    base = storage.qualify(spark, location).rstrip("/")
+    state = pointer.current(spark, location)
+    for name, version in state.items():
+        point_table(spark, prefix + name, f"{base}/{version}")
+    return {name: spark.table(prefix + name) for name in state}
 
 
 def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Store ``df`` under ``name``, replacing the previous build; return the table."""
     spark = df.sparkSession
-    path = write_version(df, location, name)
-    point_table(spark, name, path)
+    switch_tables(spark, location, {name: write_version(df, location, name)})
     return spark.table(name)
-
-
-def publish_tables(tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
-    """Publish several tables together: all versions are written before any swap.
-
-    A failed write leaves every previous table in place; the swaps are
-    catalog updates that follow only when every new version is complete.
-    """
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    paths = {name: write_version(df, location, name) for name, df in tables.items()}
-    for name, path in paths.items():
-        point_table(spark, name, path)
-    return {name: spark.table(name) for name in tables}

@@ -8,8 +8,8 @@ a failed build repairs it.
 
 :func:`upsert_revenue_mart` keeps the revenue mart current by merging the
 contribution of newly loaded files into the stored mart.  The stored mart
-keeps revenue in exact cents and the list of files it covers in the same
-version folder, so merging is exact and merging a file twice is impossible.
+keeps revenue in exact cents, and the list of files it covers changes in the
+same switch, so merging is exact and merging a file twice is impossible.
 """
 
 from __future__ import annotations
@@ -24,21 +24,19 @@ from tripmart.operators.fact import fact_trips
 from tripmart.operators.joins import lookup_side
 from tripmart.operators.marts import merge_revenue_partials, revenue_from_partials, revenue_partials
 from tripmart.operators.staging import stage_trips, valid_trips
-from tripmart.plans.build import build_models
-from tripmart.plans.publish import new_version_path, point_table, table_location
+from tripmart.plans.build import MANIFEST_TABLE, TABLE_MODELS, build_models
+from tripmart.plans.publish import publish_staging_view, stored_path, switch_tables, write_version
 from tripmart.schemas import SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
-from tripmart.sources import storage
 from tripmart.sources.loader import LandingSource, load_incremental
 from tripmart.sources.raw_store import RawStore
 
 REFRESH_SCHEMA = "relation string, row_count bigint, published boolean"
 VIEW_RELATIONS = ["raw_new", "staging", "valid", "quarantined"]
-MANIFEST_TABLE = "tripmart_build_manifest"
 
 
-def _covered_files(spark: SparkSession, table_prefix: str) -> DataFrame | None:
-    location = table_location(spark, table_prefix + MANIFEST_TABLE)
+def _covered_files(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    location = stored_path(spark, warehouse, MANIFEST_TABLE)
     return spark.read.parquet(location) if location else None
 
 
@@ -55,11 +53,12 @@ def refresh_marts(
 ) -> DataFrame:
     """Load, build, test and publish; one row per relation, or none when idle.
 
-    Published tables and the build manifest are named ``table_prefix + name``.
+    The five tables and the list of files they cover change together in the
+    warehouse folder; the session's catalog knows them as ``table_prefix + name``.
     """
     loaded = load_incremental(landing, store, load_time)
     files_now = store.loaded_files()
-    covered = _covered_files(spark, table_prefix)
+    covered = _covered_files(spark, warehouse)
     if not loaded.files and covered is not None:
         uncovered = files_now.join(covered, "file_path", "left_anti")
         if uncovered.limit(1).count() == 0:
@@ -76,26 +75,20 @@ def refresh_marts(
         publish_gated=True,
         table_prefix=table_prefix,
         skip_failed=False,
+        covered=files_now,
     )
+    publish_staging_view(store, table_prefix + "stg_trips")
     published = report.passed()
-    if published:
-        manifest_path = new_version_path(warehouse, MANIFEST_TABLE)
-        files_now.write.parquet(manifest_path)
-        point_table(spark, table_prefix + MANIFEST_TABLE, storage.qualify(spark, manifest_path))
 
     counts = {node: rows for node, kind, _, rows in report.nodes if kind == "model"}
     rows = [("raw_new", raw_new_rows, None)]
     rows += [(name, counts.get(name), None) for name in ["staging", "valid", "quarantined"]]
-    rows += [(name, counts.get(name), published) for name in ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]]
+    rows += [(name, counts.get(name), published) for name in TABLE_MODELS]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
 # -- incremental revenue mart ---------------------------------------------------
 
-def _mart_paths(location: str) -> tuple[str, str]:
-    return f"{location}/mart", f"{location}/files"
-
-
 def revenue_delta(raw_rows: DataFrame, zone_lookup: DataFrame, as_of: dt.date) -> DataFrame:
     """Partial revenue mart (cents) of some raw rows."""
     staged = stage_trips(raw_rows)
@@ -109,34 +102,34 @@ def upsert_revenue_mart(
     raw_rows: DataFrame,
     zone_lookup: DataFrame,
     as_of: dt.date,
+    raw_files: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the revenue of files not yet covered into the stored mart ``name``.
 
-    Rows of files the mart already covers are ignored.  The merged mart and
+    Rows of files the mart already covers are ignored.  ``raw_files`` names the
+    files of ``raw_rows`` (``source_file``) where the caller knows them, which
+    saves a second pass over the rows.  The merged mart and
     its extended file list are written as a new version and swapped in
     together; the result is the mart as read back.
     """
-    current = table_location(spark, name)
-    if current is not None:
-        base = current.rsplit("/", 1)[0]
-        stored = spark.read.parquet(_mart_paths(base)[0])
-        covered = spark.read.parquet(_mart_paths(base)[1])
+    mart_path = stored_path(spark, warehouse, name)
+    if mart_path is not None:
+        stored = spark.read.parquet(mart_path)
+        covered = spark.read.parquet(stored_path(spark, warehouse, f"{name}_files"))
     else:
         stored = spark.createDataFrame([], "pu_borough string, pickup_hour int, trip_count bigint, revenue_cents bigint")
         covered = spark.createDataFrame([], "source_file string")
     covered_keys = lookup_side(covered, FILE_LIST_MAX_ROWS)
     new_rows = raw_rows.join(covered_keys, raw_rows[SOURCE_FILE] == covered_keys["source_file"], "left_anti")
-    new_files = new_rows.select(F.col(SOURCE_FILE).alias("source_file")).distinct()
+    new_files = raw_files if raw_files is not None else new_rows.select(F.col(SOURCE_FILE).alias("source_file")).distinct()
     delta = revenue_delta(new_rows, zone_lookup, as_of)
     merged = merge_revenue_partials(stored.unionByName(delta))
-    version = storage.qualify(spark, new_version_path(warehouse, name))
-    mart_path, files_path = _mart_paths(version)
-    merged.write.parquet(mart_path)
-    covered.unionByName(new_files).distinct().write.parquet(files_path)
-    point_table(spark, name, mart_path)
-    return revenue_mart_view(spark, name)
+    files = covered.unionByName(new_files).distinct()
+    versions = {name: write_version(merged, warehouse, name), f"{name}_files": write_version(files, warehouse, f"{name}_files")}
+    switch_tables(spark, warehouse, versions)
+    return stored_revenue_mart(spark, name, warehouse)
 
 
-def revenue_mart_view(spark: SparkSession, name: str) -> DataFrame:
-    """The stored revenue mart in its published columns."""
-    return revenue_from_partials(spark.table(name))
+def stored_revenue_mart(spark: SparkSession, name: str, warehouse: str) -> DataFrame:
+    """The revenue mart ``name`` of a warehouse folder in its published columns."""
+    return revenue_from_partials(spark.read.parquet(stored_path(spark, warehouse, name)))

@@ -27,6 +27,9 @@ OVERDUE_AFTER_DAYS = 14
 PINNED_AS_OF = dt.date(2026, 8, 1)
 PINNED_LOAD_TIME = dt.datetime(2026, 8, 1, 6, 0, 0)
 
+# The month that the job landing a single month asks for.
+REQUESTED_MONTH = (2025, 9)
+
 # Lookups larger than this are never broadcast.
 BROADCAST_MAX_ROWS = 100_000
 

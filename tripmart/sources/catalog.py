@@ -98,6 +98,10 @@ class TableFolder:
             "size_bytes",
         )
 
+    def release_trips(self) -> DataFrame:
+        """The trips in the publisher's files, each with its ``release_id``."""
+        return self.table("release_trips")
+
     def scheduled_runs(self) -> DataFrame:
         return self.table("scheduled_runs").select(
             "run_id", "run_date", "trigger", F.col("requested_at").cast("timestamp_ntz").alias("requested_at")

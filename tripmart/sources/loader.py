@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.files import strip_root
 from tripmart.operators.joins import lookup_side
-from tripmart.functions.timefields import ntz_literal
-from tripmart.schemas import INGESTED_AT, LOADED, SOURCE_FILE
-from tripmart.settings import FILE_LIST_MAX_ROWS
+from tripmart.schemas import LOADED, SOURCE_FILE
+from tripmart.settings import FILE_LIST_MAX_ROWS, LANDING_ROOT_PREFIX
 from tripmart.sources import storage
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import due_files, list_folder, list_landing
@@ -121,6 +120,11 @@ class LoadResult:
     rows: DataFrame
     row_count: int = 0
 
+    def source_files(self) -> DataFrame:
+        """The loaded files as raw rows name them (``source_file``)."""
+        names = [(path.removeprefix(LANDING_ROOT_PREFIX),) for path in self.files]
+        return self.rows.sparkSession.createDataFrame(names, "source_file string")
+
 
 def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in paths], "path string")
@@ -178,8 +182,8 @@ def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime)
 def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load_time: dt.datetime) -> DataFrame:
     """Replace the raw rows of the named (and still listed) files only.
 
-    Dynamic partition overwrite rewrites exactly those files' partitions; the
-    earlier rows of a named file that no longer has any are marked as gone.
+    Dynamic partition overwrite rewrites exactly those files' partitions, also
+    of files that no longer hold any rows.
     History gains one ``LOADED`` row per reloaded file.  Returns the reloaded files' rows.
     """
     spark = landing.spark
@@ -191,11 +195,7 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
         return spark.createDataFrame([], store.raw().schema)
     frame = _files_frame(spark, keep)
     rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep))), load_time)
-    store.write_files(rows)
-    stored = rows_of_store_files(store, frame, len(keep))
-    left = stored.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias("_last")).filter(F.col("_last") < ntz_literal(load_time))
-    if emptied := [row[SOURCE_FILE] for row in left.collect()]:
-        store.mark_emptied(emptied, load_time)
+    store.write_files(rows, replaced=[path.removeprefix(LANDING_ROOT_PREFIX) for path in keep])
     store.record(frame, load_time, LOADED)
     return rows_of_store_files(store, frame, len(keep))
 

@@ -8,7 +8,12 @@ owns one partition.  Loads write with dynamic partition overwrite, so
   them;
 * a failed write (an uncastable value under ANSI casts) leaves every existing
   partition untouched;
-* reloading named files touches no other file.
+* reloading named files touches no other file.  One marker row without a load
+  time goes with each reloaded file, so a file reissued without any trips
+  replaces its partition too; readers never see markers.
+
+A full reload builds a new raw table and history in a folder of their own and
+then switches the store's pointer to it, so raw is never missing or mixed.
 
 The load history is a small Parquet table of ``(file_path, loaded_at,
 status)`` rows appended after each successful write; a file is loaded when it
@@ -24,9 +29,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.timefields import ntz_literal
-from tripmart.operators.joins import lookup_side
 from tripmart.schemas import INGESTED_AT, LOAD_HISTORY_SCHEMA, LOADED, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE
-from tripmart.sources import storage
+from tripmart.sources import pointer, storage
 
 
 class RawStore:
@@ -35,42 +39,69 @@ class RawStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.raw_path = f"{self.location}/raw"
-        self.history_path = f"{self.location}/load_history"
-        self.emptied_path = f"{self.location}/emptied_files"
+        self._views: set[str] = set()
+
+    def _folder(self) -> str:
+        """The folder that holds the current raw table and history."""
+        return f"{self.location}/{pointer.current(self.spark, self.location).get('store', 'first')}"
+
+    @property
+    def raw_path(self) -> str:
+        return f"{self._folder()}/raw"
+
+    @property
+    def history_path(self) -> str:
+        return f"{self._folder()}/load_history"
 
     # -- reading ----------------------------------------------------------
     def raw(self) -> DataFrame:
         """All raw rows, in raw column order; empty before the first load."""
-        if not storage.exists(self.spark, self.raw_path):
+        path = self.raw_path
+        if not storage.exists(self.spark, path):
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        rows = self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).select(*RAW_COLUMNS)
-        if not storage.exists(self.spark, self.emptied_path):
-            return rows
-        emptied = self.spark.read.parquet(self.emptied_path).groupBy("_key").agg(F.max("_emptied_at").alias("_emptied_at"))
-        replaced = (rows[SOURCE_FILE] == emptied["_key"]) & (rows[INGESTED_AT] < emptied["_emptied_at"])
-        return rows.join(lookup_side(emptied), replaced, "left_anti")
+        return self.spark.read.schema(RAW_SCHEMA).parquet(path).filter(F.col(INGESTED_AT).isNotNull()).select(*RAW_COLUMNS)
+
+    def expose(self, name: str) -> None:
+        """Register a view of the raw rows that lists the stored files anew on every read.
+
+        The view is kept as SQL text, not as a plan with a fixed file list, so
+        it shows later loads; a full reload through this store redefines it.
+        """
+        path = self.raw_path
+        if not storage.exists(self.spark, path):  # a marker alone gives the view its columns
+            self.write_files(self.spark.createDataFrame([], RAW_SCHEMA), replaced=["none"])
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in RAW_SCHEMA)
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}` WHERE `{INGESTED_AT}` IS NOT NULL"
+        )
+        self._views.add(name)
 
     def history(self) -> DataFrame:
-        if not storage.exists(self.spark, self.history_path):
+        path = self.history_path
+        if not storage.exists(self.spark, path):
             return self.spark.createDataFrame([], LOAD_HISTORY_SCHEMA)
-        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(self.history_path)
+        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(path)
 
     def loaded_files(self) -> DataFrame:
         return self.history().filter(F.col("status") == LOADED).select("file_path").distinct()
 
     # -- writing ----------------------------------------------------------
-    def write_files(self, rows: DataFrame) -> int:
+    def write_files(self, rows: DataFrame, replaced: list[str] | None = None) -> int:
         """Write raw rows, replacing the partitions of the files they belong to.
 
         Rows arrive clustered by file (each input split belongs to one file),
-        so tasks write few partitions each and no shuffle is needed.  Returns
-        the number of rows written, observed during the write itself.
+        so tasks write few partitions each and no shuffle is needed.  The files
+        named in ``replaced`` lose their earlier rows even when they give none
+        now.  Returns the number of rows written, observed during the write itself.
         """
+        rows = rows.select(*RAW_COLUMNS)
+        if replaced:
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name != SOURCE_FILE]
+            names = self.spark.createDataFrame([(name,) for name in replaced], f"{SOURCE_FILE} string")
+            rows = rows.unionByName(names.select(*nothing, SOURCE_FILE))
         written = Observation("raw_rows_written")
         (
-            rows.select(*RAW_COLUMNS)
-            .observe(written, F.count(F.lit(1)).alias("rows"))
+            rows.observe(written, F.count(INGESTED_AT).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SOURCE_FILE)
@@ -78,15 +109,6 @@ class RawStore:
         )
         return int(written.get["rows"])
 
-    def mark_emptied(self, keys: list[str], emptied_at: dt.datetime) -> None:
-        """Hide the rows that these files gave before ``emptied_at``.
-
-        An overwrite only replaces partitions that receive rows, so a file
-        reissued without any needs this mark for its earlier rows to go.
-        """
-        marks = self.spark.createDataFrame([(key,) for key in keys], "_key string")
-        marks.withColumn("_emptied_at", ntz_literal(emptied_at)).write.mode("append").parquet(self.emptied_path)
-
     def record(self, files: DataFrame, loaded_at: dt.datetime, status: str = LOADED) -> None:
         """Append one history row per file key in ``files.path``."""
         rows = files.select(
@@ -103,24 +125,14 @@ class RawStore:
         ).parquet(self.history_path)
 
     def replace_with(self, raw_rows: DataFrame, history_rows: DataFrame) -> None:
-        """Build a new raw table and history beside the current ones, then swap.
+        """Build a new raw table and history beside the current ones, then switch to them.
 
-        The current layers are renamed aside (``raw.__old_<tag>``) only after
-        the new ones are complete, so a failed rebuild leaves them untouched;
-        the previous layers stay there for recovery.
+        A failed rebuild leaves the current ones in use.  Nothing is moved or
+        removed: the previous layers stay in their folder for recovery.
         """
-        tag = uuid.uuid4().hex[:12]
-        new_raw, new_hist = f"{self.location}/raw.__new_{tag}", f"{self.location}/load_history.__new_{tag}"
-        (
-            raw_rows.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy(SOURCE_FILE).parquet(new_raw)
-        )
-        history_rows.select("file_path", "loaded_at", "status").write.mode("overwrite").parquet(new_hist)
-        old_raw, old_hist = f"{self.location}/raw.__old_{tag}", f"{self.location}/load_history.__old_{tag}"
-        had_raw = storage.exists(self.spark, self.raw_path)
-        had_hist = storage.exists(self.spark, self.history_path)
-        if had_raw:
-            storage.rename(self.spark, self.raw_path, old_raw)
-        if had_hist:
-            storage.rename(self.spark, self.history_path, old_hist)
-        storage.rename(self.spark, new_raw, self.raw_path)
-        storage.rename(self.spark, new_hist, self.history_path)
+        folder = f"reload-{uuid.uuid4().hex[:12]}"
+        raw_rows.select(*RAW_COLUMNS).write.partitionBy(SOURCE_FILE).parquet(f"{self.location}/{folder}/raw")
+        history_rows.select("file_path", "loaded_at", "status").write.parquet(f"{self.location}/{folder}/load_history")
+        pointer.switch(self.spark, self.location, {"store": folder})
+        for name in self._views:
+            self.expose(name)

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tests.oracle import assert_same_rows
-from tripmart.jobs import checks, checks_sql, functions, functions_sql
+from tripmart.jobs import checks, checks_sql, functions, functions_sql, models
+from tripmart.operators.dictionary import describe_columns
 
 TABLE_SETS = ["odd", "sf0.01"]
 
@@ -36,6 +37,7 @@ CASES = [
     ("late_trips_by_file", checks.late_trips_by_file, checks_sql.LATE_TRIPS_BY_FILE_SQL),
     ("duplicate_trip_rows", checks.duplicate_trip_rows, checks_sql.DUPLICATE_TRIP_ROWS_SQL),
     ("validity_as_of_shift", checks.validity_as_of_shift, checks_sql.VALIDITY_AS_OF_SHIFT_SQL),
+    ("month_value_drift", checks.month_value_drift, checks_sql.MONTH_VALUE_DRIFT_SQL),
     ("load_audit_by_file", checks.load_audit_by_file, checks_sql.LOAD_AUDIT_BY_FILE_SQL),
 ]
 
@@ -45,3 +47,20 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, table_set, name, job, sql):
     tables_dir = os.path.join(data_root, table_set)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_data_dictionary_counts_gaps_and_distinct_values(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    rows = {(r["relation"], r["column_name"]): r for r in checks.data_dictionary(spark, tables_dir).collect()}
+    fact = models.fact_trips(spark, tables_dir).toPandas()
+    assert len(rows) == 42 and all(r["description"] for r in rows.values())
+    for position, column in enumerate(fact.columns, start=1):
+        row = rows["fact", column]
+        assert (row["position"], row["row_count"], row["null_count"]) == (position, len(fact), fact[column].isna().sum())
+        assert row["distinct_count"] == fact[column].nunique()
+
+
+def test_dictionary_of_an_empty_relation_keeps_its_columns(spark):
+    empty = spark.createDataFrame([], "vendor_id bigint, vendor_name string")
+    rows = [(r["column_name"], r["row_count"], r["null_count"], r["distinct_count"]) for r in describe_columns(empty, "none").collect()]
+    assert rows == [("vendor_id", 0, 0, 0), ("vendor_name", 0, 0, 0)]

@@ -144,3 +144,27 @@ QUARANTINE_TREND_BY_MONTH_SQL = MODEL_LAYERS_SQL + f"""
 SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, {REASON_SQL} AS reason, count(*) AS row_count
 FROM quarantined GROUP BY 1, 2
 """
+
+DRIFT_MEASURES = (
+    "passenger_count", "trip_distance", "rate_code_id", "payment_type", "fare_amount", "extra_charges", "mta_tax", "tip_amount",
+    "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee", "cbd_congestion_fee", "trip_minutes",
+)
+
+MONTH_VALUE_DRIFT_SQL = MODEL_LAYERS_SQL + f"""
+, wide AS (SELECT *, date_diff('minute', pickup_datetime, dropoff_datetime) AS trip_minutes FROM stg WHERE file_start_date IS NOT NULL),
+long AS ({" UNION ALL ".join(f"SELECT file_start_date AS m, '{name}' AS measure, CAST({name} AS DOUBLE) AS v FROM wide" for name in DRIFT_MEASURES)}),
+pairs AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM (SELECT DISTINCT m FROM long)),
+counts AS (SELECT m, measure, v, count(*) AS n FROM long GROUP BY ALL),
+totals AS (SELECT m, measure, count(*) AS n_all, count(v) AS n_filled FROM long GROUP BY ALL),
+steps AS (
+  SELECT pairs.m, measure, v, sum(CASE WHEN c.m = pairs.m THEN n ELSE 0 END) AS new, sum(CASE WHEN c.m = p THEN n ELSE 0 END) AS old
+  FROM pairs JOIN counts c ON c.m = pairs.m OR c.m = p WHERE p IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+),
+shares AS (SELECT m, measure, sum(new) OVER w AS new, sum(old) OVER w AS old FROM steps WINDOW w AS (PARTITION BY m, measure ORDER BY v))
+SELECT a.m AS file_start_date, a.measure, b.m AS previous_start_date, (a.n_all - a.n_filled) / a.n_all AS null_share,
+  (b.n_all - b.n_filled) / b.n_all AS previous_null_share,
+  CASE WHEN a.n_filled > 0 AND b.n_filled > 0 THEN max(abs(new / a.n_filled - old / b.n_filled)) END AS distance
+FROM pairs JOIN totals a ON a.m = pairs.m JOIN totals b ON b.m = pairs.p AND b.measure = a.measure
+LEFT JOIN shares s ON s.m = a.m AND s.measure = a.measure
+GROUP BY a.m, a.measure, b.m, a.n_all, a.n_filled, b.n_all, b.n_filled
+"""

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.files import python_month_file_key
 from tripmart.functions.money import sum_cents
-from tripmart.plans.landing import ingest_month_status
+from tripmart.plans.landing import copy_release
 from tripmart.plans.publish import stored_path
 from tripmart.plans.refresh import refresh_marts
 from tripmart.settings import LAG_MONTHS, OVERDUE_AFTER_DAYS
@@ -39,6 +40,17 @@ def published_figures(spark: SparkSession, warehouse: str) -> tuple[int, float |
     return tuple(spark.read.parquet(path).agg(F.count(F.lit(1)), sum_cents("total_amount")).first())
 
 
+def releases_to_land(runs: DataFrame, releases: DataFrame, lag: int = LAG_MONTHS) -> DataFrame:
+    """Per run: its due month and the newest release of it published while the run would wait, if any."""
+    due = months_due(runs, lag)
+    deadline = F.date_add("run_date", OVERDUE_AFTER_DAYS).cast("timestamp_ntz")
+    in_time = due.join(releases, ["year", "month"]).filter(F.col("published_at") < deadline)
+    newest = in_time.groupBy("run_id").agg(
+        F.max_by(F.struct("release_id", "file_name"), F.struct("published_at", "release_id")).alias("release")
+    )
+    return due.join(newest, "run_id", "left")
+
+
 def replay_monthly_cycle(
     spark: SparkSession,
     runs: DataFrame,
@@ -61,11 +73,12 @@ def replay_monthly_cycle(
     landing = FolderLanding(spark, landing_root)
     log = []
     figures = published_figures(spark, warehouse)
-    for run in months_due(runs, lag).orderBy("run_date", "run_id").collect():
-        last_day = run["run_date"] + dt.timedelta(days=OVERDUE_AFTER_DAYS - 1)
-        status = ingest_month_status(
-            spark, run["year"], run["month"], landing.listing(), releases, last_day, publisher, landing_root
-        ).first()["status"]
+    for run in releases_to_land(runs, releases, lag).orderBy("run_date", "run_id").collect():
+        month = (run["year"], run["month"])
+        if storage.exists(spark, f"{landing.root_uri}/{python_month_file_key(*month)}"):
+            status = "skipped"
+        else:
+            status = copy_release(spark, publisher, run["release"], landing_root, *month) if run["release"] else "failed"
         loaded, published = 0, None
         if status == "landed" or not due_files(landing.listing(), store.history()).isEmpty():
             load_time = dt.datetime.combine(run["run_date"], dt.time())

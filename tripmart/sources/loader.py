@@ -26,7 +26,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.files import strip_root
 from tripmart.operators.joins import lookup_side
 from tripmart.schemas import LOADED, SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS, LANDING_ROOT_PREFIX
@@ -130,14 +129,12 @@ def _files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame([(p,) for p in paths], "path string")
 
 
-def rows_of_store_files(store: RawStore, files: DataFrame, known_rows: int | None = None) -> DataFrame:
-    """Raw rows of the given landing files (``path`` column) as stored now."""
-    names = files.select(strip_root(F.col("path")).alias("_key")).distinct()
-    raw = store.raw()
-    if known_rows is not None:  # the driver holds the names already; as constants they prune the scan to these files
-        return raw.filter(raw[SOURCE_FILE].isin([row["_key"] for row in names.collect()]))
-    keys = lookup_side(names, FILE_LIST_MAX_ROWS)
-    return raw.join(keys, raw[SOURCE_FILE] == keys["_key"], "left_semi")
+def rows_of_store_files(store: RawStore, paths: list[str]) -> DataFrame:
+    """Raw rows of the given landing files as stored now.
+
+    The names stand in the plan as constants, so only these files' partitions are scanned.
+    """
+    return store.raw().filter(F.col(SOURCE_FILE).isin([path.removeprefix(LANDING_ROOT_PREFIX) for path in paths]))
 
 
 def load_incremental(landing: LandingSource, store: RawStore, load_time: dt.datetime) -> LoadResult:
@@ -156,7 +153,7 @@ def load_incremental(landing: LandingSource, store: RawStore, load_time: dt.date
     rows = attach_lineage(conform_schema(landing.layouts(files, len(paths))), load_time)
     written = store.write_files(rows)
     store.record(files, load_time, LOADED)
-    return LoadResult(paths, rows_of_store_files(store, files, len(paths)), written)
+    return LoadResult(paths, rows_of_store_files(store, paths), written)
 
 
 def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime) -> DataFrame:
@@ -197,7 +194,7 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep))), load_time)
     store.write_files(rows, replaced=[path.removeprefix(LANDING_ROOT_PREFIX) for path in keep])
     store.record(frame, load_time, LOADED)
-    return rows_of_store_files(store, frame, len(keep))
+    return rows_of_store_files(store, keep)
 
 
 def history_rows(landing: LandingSource, history: DataFrame) -> DataFrame:

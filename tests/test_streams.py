@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tripmart.jobs import common
 from tripmart.operators import marts, quality
 from tripmart.settings import run_as_of
 from tripmart.sources.catalog import TableFolder
 from tripmart.streaming import marts as live
+from tripmart.streaming import sources
 from tripmart.streaming.sources import stream_staged_trips
 
 
@@ -56,10 +61,9 @@ def test_streams_read_every_part_file(spark, tables_dir, scratch):
         spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     live.stream_layer_counts(stream_staged_trips(spark, scratch), run_as_of(spark), f"{scratch}/u", f"{scratch}/c")
     assert live.read_layer_counts(spark, f"{scratch}/u").first()["staging_rows"] == common.staged(spark, tables_dir).count()
-    late = live.stream_hourly_pickups(stream_staged_trips(spark, scratch), tables.zone_lookup(), run_as_of(spark), f"{scratch}/o", f"{scratch}/c2")
-    windows = spark.read.parquet(f"{scratch}/o")
+    live.stream_hourly_pickups(stream_staged_trips(spark, scratch), tables.zone_lookup(), run_as_of(spark), f"{scratch}/o", f"{scratch}/c2")
     whole = marts.revenue_by_borough_hour(common.fact(spark, tables_dir)).agg({"trip_count": "sum"}).first()[0]
-    assert late == 0 and 0 < windows.agg({"trips": "sum"}).first()[0] <= whole
+    assert live.read_hourly_pickups(spark, f"{scratch}/o").agg({"trips": "sum"}).first()[0] == whole > 0
 
 
 def test_split_of_an_empty_stream_is_empty(spark, scratch):
@@ -79,8 +83,38 @@ def test_stream_layer_counts_and_split(spark, tables_dir, scratch):
     assert counts == {"valid": row["valid_rows"], "quarantined": row["quarantined_rows"]}
 
 
-def test_watermarked_windows_cover_fact_when_nothing_is_late(spark, tables_dir, scratch):
+def _hourly_trips(spark, tables_dir):
+    """Trips per borough and hour, counted without Spark's windows."""
+    pickups = common.fact(spark, tables_dir).select("pu_borough", "pickup_datetime").collect()
+    return Counter((r["pu_borough"], r["pickup_datetime"].replace(minute=0, second=0, microsecond=0)) for r in pickups)
+
+
+def test_hourly_windows_are_whole_when_the_newest_trips_come_first(spark, tables_dir, scratch, monkeypatch):
+    monkeypatch.setattr(sources, "TRIP_FILES_PER_TRIGGER", 1)
+    for name in ("trip_records", "trip_records_v1"):
+        trips = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+        quarter = F.ntile(4).over(Window.orderBy(F.col("tpep_pickup_datetime").desc()))
+        parts = trips.withColumn("_quarter", quarter).persist()
+        for i in range(1, 5):
+            parts.where(F.col("_quarter") == i).drop("_quarter").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        parts.unpersist()
+    zones = TableFolder(spark, tables_dir).zone_lookup()
+    live.stream_hourly_pickups(stream_staged_trips(spark, scratch), zones, run_as_of(spark), f"{scratch}/u", f"{scratch}/c")
+    assert spark.read.parquet(f"{scratch}/u").select("batch").distinct().count() == 4
+    windows = live.read_hourly_pickups(spark, f"{scratch}/u").collect()
+    expected = _hourly_trips(spark, tables_dir)
+    assert len(windows) == len(expected)
+    assert {(r["pu_borough"], r["window_start"]): r["trips"] for r in windows} == expected
+
+
+def test_windows_close_behind_the_watermark(spark, tables_dir, scratch):
     zones = TableFolder(spark, tables_dir).zone_lookup()
-    live.stream_hourly_pickups(stream_staged_trips(spark, tables_dir), zones, run_as_of(spark), f"{scratch}/o", f"{scratch}/c", lateness="100000 days")
-    # With a watermark wider than the data no window closes before the end of input.
-    assert spark.read.parquet(f"{scratch}/o").count() == 0
+    live.stream_hourly_pickups(stream_staged_trips(spark, tables_dir), zones, run_as_of(spark), f"{scratch}/u", f"{scratch}/c")
+    # With a watermark wider than the data no window closes, yet all are there.
+    wide = live.read_hourly_pickups(spark, f"{scratch}/u", lateness_days=100_000).collect()
+    assert not any(r["closed"] for r in wide) and sum(r["trips"] for r in wide) == common.fact(spark, tables_dir).count()
+    watermark = common.fact(spark, tables_dir).agg(F.max("pickup_datetime")).first()[0] - dt.timedelta(days=120)
+    windows = live.read_hourly_pickups(spark, f"{scratch}/u").collect()
+    assert {r["closed"] for r in windows} == {True, False}
+    assert all(r["closed"] == (r["window_end"] <= watermark) for r in windows)
+    assert live.read_hourly_pickups(spark, f"{scratch}/nothing").count() == 0

@@ -56,8 +56,8 @@ def stream_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_pickups_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed hourly pickup windows per borough from a watermarked stream."""
+    """Hourly pickups per borough over a stream of trip rows; windows behind the watermark are marked closed."""
     location = new_work_dir(spark, "stream-hourly")
     zones = TableFolder(spark, tables_dir).zone_lookup()
-    live.stream_hourly_pickups(stream_staged_trips(spark, tables_dir), zones, run_as_of(spark), f"{location}/out", f"{location}/checkpoint")
-    return spark.read.parquet(f"{location}/out")
+    live.stream_hourly_pickups(stream_staged_trips(spark, tables_dir), zones, run_as_of(spark), f"{location}/updates", f"{location}/checkpoint")
+    return live.read_hourly_pickups(spark, f"{location}/updates")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import to_cents
-from tripmart.functions.timefields import ntz_from_instant, pickup_hour
+from tripmart.functions.timefields import pickup_hour
 from tripmart.functions.validity import trip_validity
 from tripmart.operators.dimensions import dim_vendors, dim_zones
 from tripmart.operators.fact import fact_trips
@@ -23,25 +23,19 @@ from tripmart.operators.marts import revenue_from_partials, vendor_from_partials
 from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
 from tripmart.schemas import RAW_SCHEMA, STAGED_COLUMNS
 from tripmart.sources import storage
-from tripmart.streaming.sources import event_instant
 
-
-MONTHLY_FILES_LATENESS = "120 days"
+# Trips arrive in monthly files in no strict order, so a window stays open for several months.
+MONTHLY_FILES_LATENESS_DAYS = 120
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def run_to_completion(query_builder, checkpoint: str) -> int:
-    """Run a streaming write over everything available now, then stop.
-
-    Returns how many rows a watermark dropped as too late, in the batches
-    whose progress the session keeps (``spark.sql.streaming.numRecentProgressUpdates``).
-    """
+def run_to_completion(query_builder, checkpoint: str) -> None:
+    """Run a streaming write over everything available now, then stop."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
@@ -153,35 +147,35 @@ def read_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_hourly_pickups(
-    staged: DataFrame,
-    zone_lookup: DataFrame,
-    as_of: dt.date,
-    output: str,
-    checkpoint: str,
-    lateness: str = MONTHLY_FILES_LATENESS,
-) -> int:
-    """Trips per pickup borough and event-time hour, closed after a watermark.
-
-    A window is emitted once the watermark (latest pickup seen minus
-    ``lateness``) passes its end; rows arriving later than that are dropped,
-    and their number is returned.  Trips arrive in monthly files in no strict
-    order, so the lateness allows for several months.  Closed windows are
-    appended to ``output``.
+def stream_hourly_pickups(staged: DataFrame, zone_lookup: DataFrame, as_of: dt.date, folder: str, checkpoint: str) -> None:
+    """Keep per pickup borough and hour of the calendar the running trip count and latest pickup.
+
+    Monthly files arrive in no strict order, and single pickups lie far ahead
+    of the rest, so the totals keep every window open: a trip counts in
+    whichever batch it arrives.  The state holds one row per borough and hour.
     """
     fact = fact_trips(valid_trips(staged, as_of), dim_zones(zone_lookup))
-    timed = fact.select("pu_borough", event_instant(F.col("pickup_datetime")).alias("_event_time"))
-    windows = (
-        timed.withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour"), "pu_borough")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(
-            "pu_borough",
-            ntz_from_instant(F.col("window.start")).alias("window_start"),
-            ntz_from_instant(F.col("window.end")).alias("window_end"),
-            "trips",
-        )
+    windows = fact.groupBy(F.window("pickup_datetime", "1 hour"), "pu_borough").agg(
+        F.count(F.lit(1)).alias("trips"), F.max("pickup_datetime").alias("latest_pickup")
+    )
+    totals = windows.select(
+        "pu_borough", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "trips", "latest_pickup"
+    )
+    _stream_updates(totals, folder, checkpoint)
+
+
+def read_hourly_pickups(spark: SparkSession, folder: str, lateness_days: int = MONTHLY_FILES_LATENESS_DAYS) -> DataFrame:
+    """The latest trip count of every window, and whether the window is closed.
+
+    A window is closed once the watermark (latest pickup of all windows minus
+    ``lateness_days``) has passed its end: few trips are still to come.  Those
+    that do come are counted all the same.
+    """
+    current = latest_per_key(
+        spark, folder, ["pu_borough", "window_start", "window_end"],
+        "pu_borough string, window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, latest_pickup timestamp_ntz",
     )
-    return run_to_completion(
-        windows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint
+    watermark = current.agg(F.timestamp_add("DAY", F.lit(-lateness_days), F.max("latest_pickup")).alias("watermark"))
+    return current.crossJoin(F.broadcast(watermark)).select(
+        "pu_borough", "window_start", "window_end", "trips", (F.col("window_end") <= F.col("watermark")).alias("closed")
     )

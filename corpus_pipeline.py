@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Texts of poor quality go first, then all but one of each group of near copies.
-Personal data is masked in what remains, sources are brought to their target
-weights, and the result is packed.  Every stage reads what the one before it
+Personal data is masked in what remains, scarce sources are repeated to bring
+all to their target weights, and the result is packed.  Every stage reads what the one before it
 wrote, so a stopped run resumes from the last table.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tripmart.llm import jobs, personal_data, quality
 from tripmart.settings import new_work_dir
 
-# The mix may repeat no document here, and keeps as much as the target weights allow.
-MIX_SHARE = 0.9
+# The mix keeps every document and repeats those of scarce sources, each at most this often.
+MIX_EPOCHS = 16
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +37,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the target mix of domains, languages and sources takes, each once."""
-    taken = jobs.mixed(docs, MIX_SHARE, epochs=1).select("doc_id").distinct()
-    return docs.join(taken, "doc_id", "left_semi").select(docs.columns)
+    """All documents, repeated until domains, languages and sources have their target weights.
+
+    Rows of equal id are repeated alike; those without words or id appear once.
+    """
+    whole = jobs.mixed(docs, None, MIX_EPOCHS).where("taken_tokens = tokens")
+    copies = whole.groupBy("doc_id").agg((F.max("epoch") + 1).alias("_copies"))
+    repeats = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
+    return docs.join(copies, "doc_id", "left").select(*docs.columns, repeats.alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

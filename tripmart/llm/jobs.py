@@ -119,7 +119,7 @@ def packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed(table(spark, tables_dir, "documents"))
 
 
-def mixed(docs: DataFrame, share: float = MIX_SHARE, epochs: int = MIX_EPOCHS) -> DataFrame:
+def mixed(docs: DataFrame, share: float | None = MIX_SHARE, epochs: int = MIX_EPOCHS) -> DataFrame:
     """Documents chosen to the target mix; a document's tokens are counted as its words."""
     domain = F.when(F.col("source").isin(CURATED_SOURCES), "curated").otherwise("crawl")
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda word: word != ""))

@@ -69,13 +69,32 @@ def leaf_budgets(budget: float, supply: Mapping[Path, float], weights: Mapping[P
     return {path: out[path] for path in supply if path in out}
 
 
+def whole_budget(supply: Mapping[Path, float], max_epochs: int, weights: Mapping[Path, float]) -> float:
+    """The smallest budget that gives every leaf with a weight at least what it holds.
+
+    Goes up the tree: the largest branch for its weight sets what its siblings
+    get, each up to ``max_epochs`` times what it holds.
+    """
+    need, room = dict(supply), {path: tokens * max_epochs for path, tokens in supply.items()}
+    while need and () not in need:
+        families: dict[Path, list[Path]] = defaultdict(list)
+        for path in need:
+            if weights.get(path, 1.0) > 0:
+                families[path[:-1]].append(path)
+        level = {parent: max(need[c] / weights.get(c, 1.0) for c in below) for parent, below in families.items()}
+        need = {parent: sum(min(room[c], level[parent] * weights.get(c, 1.0)) for c in below) for parent, below in families.items()}
+        room = {parent: sum(room[c] for c in below) for parent, below in families.items()}
+    return need.get((), 0.0)
+
+
 def mix_sources(
-    docs: DataFrame, path_cols: Sequence[str], tokens_col: str, budget_share: float, weights: Mapping[Path, float],
+    docs: DataFrame, path_cols: Sequence[str], tokens_col: str, budget_share: float | None, weights: Mapping[Path, float],
     max_epochs: int = 1, seed: int = 0, id_col: str = "doc_id",
 ) -> DataFrame:
     """The chosen documents: id, the path columns, epoch, tokens, taken_tokens.
 
-    The budget is ``budget_share`` of the tokens of all documents, and no
+    The budget is ``budget_share`` of the tokens of all documents, or if None
+    the smallest that takes every document of a branch with a weight.  No
     document is used in more than ``max_epochs`` epochs.
     A leaf's last document is taken in part if the budget ends within it
     (``taken_tokens`` < ``tokens``).  Null path values are the branch
@@ -88,7 +107,8 @@ def mix_sources(
     rows = stored(rows, "token-counts")
     paths = [f"path_{i}" for i in range(len(path_cols))]
     supply = {tuple(r[:-1]): r[-1] for r in rows.groupBy(*paths).agg(F.sum("tokens")).collect()}
-    budgets = leaf_budgets(budget_share * sum(supply.values()), {p: n * max_epochs for p, n in supply.items()}, weights)
+    budget = whole_budget(supply, max_epochs, weights) if budget_share is None else budget_share * sum(supply.values())
+    budgets = leaf_budgets(budget, {p: n * max_epochs for p, n in supply.items()}, weights)
     whole = {p: int(round(b) // supply[p]) for p, b in budgets.items()}
     rest = {p: int(round(b)) - whole[p] * supply[p] for p, b in budgets.items()}
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs, personal_data, quality
+from tripmart.llm.components import stored
 from tripmart.settings import new_work_dir
 
 # The mix keeps every document and repeats those of scarce sources, each at most this often.
@@ -25,9 +26,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    others = jobs.near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, of the smallest id there; ids may repeat."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = jobs.near_copies(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,14 @@ def test_mix_keeps_every_document_and_reaches_the_weights(spark):
     assert counts == {("curated", "en"): 360, ("curated", "de"): 180, ("crawl", "en"): 120, ("crawl", "de"): 60}
 
 
+def test_one_row_of_each_group_is_kept_when_ids_repeat(spark):
+    copied, other = "the same few words about a quiet harbour town", "entirely different remarks on growing winter wheat"
+    texts = [(7, copied), (5, copied), (5, copied), (7, other), (None, copied)]
+    docs = spark.createDataFrame([(i, text, "en", "src1", len(text)) for i, text in texts], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(5, copied), (7, other)]
+
+
 def test_one_large_source_does_not_repeat_the_others_and_itself():
     supply = {("a", "x"): 1000.0, ("a", "y"): 10.0, ("b", "z"): 500.0}
     budget = mixing.whole_budget(supply, 4, {})

@@ -88,10 +88,10 @@ def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Fingerprint and group of every document."""
-    found = simhash.simhash_components(docs, SHINGLE_WORDS, FINGERPRINT_BITS_APART)
-    return found.select("doc_id", simhash.hexadecimal(F.col("bits")).alias("fingerprint"), "component_id")
+    found = simhash.simhash_components(docs, SHINGLE_WORDS, FINGERPRINT_BITS_APART, id_col)
+    return found.select(id_col, simhash.hexadecimal(F.col("bits")).alias("fingerprint"), "component_id")
 
 
 def corpus_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Texts of poor quality go first, then all but one of each group of near copies.
 Personal data is masked in what remains, scarce sources are repeated to bring
-all to their target weights, and the result is packed.  Every stage reads what the one before it
-wrote, so a stopped run resumes from the last table.
+all towards their target weights, and the result is packed.  Every stage reads
+what the one before it wrote, so lost executors cost no finished stage.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, repeated until domains, languages and sources have their target weights.
+    """All documents, repeated to bring domains, languages and sources to their target weights.
 
+    Where one source holds most text, ``MIX_EPOCHS`` can end the repeats before that.
     Rows of equal id are repeated alike; those without words or id appear once.
     """
     whole = jobs.mixed(docs, None, MIX_EPOCHS).where("taken_tokens = tokens")

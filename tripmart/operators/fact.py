@@ -2,7 +2,8 @@
 
 Both are inner equi-joins against small lookups, so they run as broadcast
 hash joins after a bounded size check: the trips are never shuffled and a
-hot zone or vendor costs nothing extra.  Inner joins drop trips whose id is
+hot zone or vendor costs nothing extra.  Lookups too large for that are joined
+by a shuffle that deals a hot zone's or vendor's trips over many tasks.  Inner joins drop trips whose id is
 NULL or unknown; duplicate lookup keys would repeat trips, which the data
 test on dimension keys reports.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import fits_broadcast, lookup_side
+from tripmart.operators.joins import fits_broadcast, spread_join
 from tripmart.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 
@@ -30,14 +31,18 @@ def fact_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("zone").alias("do_zone"),
     )
     if small:
-        pickup, dropoff = F.broadcast(pickup), F.broadcast(dropoff)
-    joined = valid.join(pickup, valid["pu_location_id"] == pickup["_pu_key"], "inner")
-    joined = joined.join(dropoff, joined["do_location_id"] == dropoff["_do_key"], "inner")
+        joined = valid.join(F.broadcast(pickup), valid["pu_location_id"] == pickup["_pu_key"], "inner")
+        joined = joined.join(F.broadcast(dropoff), joined["do_location_id"] == dropoff["_do_key"], "inner")
+    else:
+        joined = spread_join(spread_join(valid, pickup, "pu_location_id", "_pu_key"), dropoff, "do_location_id", "_do_key")
     return joined.select(*STAGED_COLUMNS, "pu_borough", "pu_zone", "do_borough", "do_zone")
 
 
 def trips_with_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     """Fact trips with their vendor's name; unknown and NULL vendors drop out."""
-    side = lookup_side(vendors.select(F.col("vendor_id").alias("_vendor_key"), "vendor_name"))
-    joined = fact.join(side, fact["vendor_id"] == side["_vendor_key"], "inner")
+    side = vendors.select(F.col("vendor_id").alias("_vendor_key"), "vendor_name")
+    if fits_broadcast(side):
+        joined = fact.join(F.broadcast(side), fact["vendor_id"] == side["_vendor_key"], "inner")
+    else:
+        joined = spread_join(fact, side, "vendor_id", "_vendor_key")
     return joined.select(*FACT_COLUMNS, "vendor_name")

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import language_id, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
+from tripmart.llm import alignment, language_id, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
 from tripmart.llm.samples import labelled_sample
 from tripmart.settings import new_work_dir
 from tripmart.sources.storage import qualify
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 3
 FINGERPRINT_BITS_APART = 3
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
@@ -104,12 +106,23 @@ def vector_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_index.near_vectors(table(spark, tables_dir, "embeddings"), NEAR_COSINE)
 
 
-def tokenizer_json(tokenizer_dir: str | None = None) -> str:
-    """The tokenizer's definition; the folder defaults to the environment variable TOKENIZER_DIR."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
+    """A tokenizer's definition; the folder defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(tokenizer_dir: str | None = None) -> str:
+    """The definition of the tokenizer that packing counts by."""
+    return tokenizer_file(TOKENIZER_FILE, tokenizer_dir).decode("utf-8")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer align in every document."""
+    byte_level, pieces = tokenizer_file(BYTE_TOKENIZER_FILE).decode("utf-8"), tokenizer_file(PIECE_TOKENIZER_FILE)
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents"), byte_level, pieces)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_json(), SEQUENCE_TOKENS)
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import alignment, language_id, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
+from tripmart.llm import alignment, language_id, lexical_search, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
 from tripmart.llm.samples import labelled_sample
 from tripmart.settings import new_work_dir
 from tripmart.sources.storage import qualify
@@ -32,6 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 NEIGHBOURS = 20
+FOUND_DOCUMENTS = 10
 QUERY_EVERY = 20
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 
@@ -153,6 +154,12 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.top_k_products(grid.where(F.col("vec_id") % QUERY_EVERY == 0), grid, NEIGHBOURS).select("query_id", "rank", "vec_id", "score")
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each item of a benchmark."""
+    found = lexical_search.search_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), FOUND_DOCUMENTS)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read the archives back."""
     folder = qualify(spark, new_work_dir(spark, "web-archives"))

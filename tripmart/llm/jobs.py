@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import alignment, language_id, lexical_search, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
+from tripmart.llm import alignment, language_id, lexical_search, licenses, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
 from tripmart.llm.samples import labelled_sample
 from tripmart.settings import new_work_dir
 from tripmart.sources.storage import qualify
@@ -154,6 +154,11 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.top_k_products(grid.where(F.col("vec_id") % QUERY_EVERY == 0), grid, NEIGHBOURS).select("query_id", "rank", "vec_id", "score")
 
 
+def corpus_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that share most with each item of a benchmark."""
     found = lexical_search.search_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), FOUND_DOCUMENTS)

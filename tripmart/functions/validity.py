@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.timefields import ntz_literal, validity_horizon
+from tripmart.functions.timefields import ntz_literal
 from tripmart.settings import VALID_FROM
 
 
@@ -22,16 +22,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trip_validity(
-    as_of: dt.date,
-    pickup: Column | str = "pickup_datetime",
-    dropoff: Column | str = "dropoff_datetime",
-    valid_from: dt.datetime = VALID_FROM,
-) -> Column:
+def trip_validity_sql(
+    as_of: dt.date, pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime", valid_from: dt.datetime = VALID_FROM
+) -> str:
+    """The rule as SQL text over columns of the given names, for views kept as text."""
+    horizon = f"CAST(add_months(DATE '{as_of:%Y-%m-%d}', 1) AS TIMESTAMP_NTZ)"
+    return f"(`{dropoff}` >= `{pickup}` AND `{pickup}` >= TIMESTAMP_NTZ '{valid_from.isoformat(sep=' ')}' AND `{pickup}` < {horizon})"
+
+
+def trip_validity(as_of: dt.date, **columns) -> Column:
     """Three-valued validity of a trip, evaluated as of ``as_of``."""
-    p, d = _col(pickup), _col(dropoff)
-    lower = ntz_literal(valid_from)
-    return (d >= p) & (p >= lower) & (p < validity_horizon(as_of))
+    return F.expr(trip_validity_sql(as_of, **columns))
 
 
 def is_valid(as_of: dt.date, **kwargs) -> Column:

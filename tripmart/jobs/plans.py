@@ -29,8 +29,8 @@ def _restored_store(spark: SparkSession, tables: TableFolder, location: str) ->
 
 
 def publish_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged trips exposed as the view ``stg_trips``."""
-    return publish.publish_view(common.staged(spark, tables_dir), "stg_trips")
+    """Staged trips exposed as the view ``stg_trips``, which follows the trip tables' files."""
+    return publish.publish_folder_view(TableFolder(spark, tables_dir), run_load_time(spark), "stg_trips")
 
 
 def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,14 +19,14 @@ from tripmart.operators.joins import lookup_side
 REVENUE_KEYS = ["pu_borough", "pickup_hour"]
 
 
-def revenue_partials(fact: DataFrame) -> DataFrame:
-    """Per borough and hour: trip count and exact revenue in cents.
+def revenue_partials(fact: DataFrame, *by: str) -> DataFrame:
+    """Per borough and hour, and the columns ``by``: trip count and exact revenue in cents.
 
     The cents column is additive, so partial results of separate loads or
     stream batches merge exactly.
     """
     return fact.groupBy(
-        F.col("pu_borough"), pickup_hour(F.col("pickup_datetime")).alias("pickup_hour")
+        *by, F.col("pu_borough"), pickup_hour(F.col("pickup_datetime")).alias("pickup_hour")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(to_cents(F.col("total_amount"))).alias("revenue_cents"),
@@ -65,8 +65,8 @@ def revenue_sorted(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.asc_nulls_last("pu_borough"), F.asc("pickup_hour"))
 
 
-def vendor_partials(fact: DataFrame) -> DataFrame:
-    """Per vendor id: additive sums behind the vendor mart's two means.
+def vendor_partials(fact: DataFrame, *by: str) -> DataFrame:
+    """Per vendor id, and the columns ``by``: additive sums behind the vendor mart's two means.
 
     ``minutes_sum / minutes_n`` is the mean of minute boundaries crossed;
     ``tip_pct_sum / tip_pct_n`` is the mean of per-trip tip percentages over
@@ -76,7 +76,7 @@ def vendor_partials(fact: DataFrame) -> DataFrame:
     """
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount")).cast("decimal(28,12)")
-    return fact.groupBy("vendor_id").agg(
+    return fact.groupBy(*by, "vendor_id").agg(
         F.sum(minutes).alias("minutes_sum"),
         F.count(minutes).alias("minutes_n"),
         F.sum(tip_pct).alias("tip_pct_sum"),

@@ -27,8 +27,6 @@ from tripmart.plans.publish import publish_view, switch_tables, write_version
 from tripmart.schemas import REQUIRED_STAGING_COLUMNS, REQUIRED_VALID_COLUMNS
 
 NODE_SCHEMA = "node string, kind string, status string, rows bigint"
-MANIFEST_TABLE = "tripmart_build_manifest"
-TABLE_MODELS = ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]
 
 
 def split_profile(staging: DataFrame, valid: DataFrame, quarantined: DataFrame) -> dict[str, int]:
@@ -69,7 +67,6 @@ def build_models(
     publish_gated: bool = True,
     table_prefix: str = "",
     skip_failed: bool = True,
-    covered: DataFrame | None = None,
 ) -> BuildReport:
     """Build, test and publish every model; return one row per node.
 
@@ -77,8 +74,7 @@ def build_models(
     models keep their previous tables); without it every model is built and
     counted whatever the tests say.  All tables built are switched in together
     at the end, with ``publish_gated`` only when every test passed.  The
-    session's catalog knows them as ``table_prefix + model``.  ``covered`` lists
-    the files behind the build and is stored in the same switch.
+    session's catalog knows them as ``table_prefix + model``.
     """
     report = BuildReport()
     staging = publish_view(stage_trips(raw), table_prefix + "stg_trips")
@@ -136,7 +132,6 @@ def build_models(
             report.add(node, "model", "skipped", None)
 
     if report.passed() or not publish_gated:
-        manifest = {} if covered is None else {MANIFEST_TABLE: write_version(covered, warehouse, MANIFEST_TABLE)}
-        switch_tables(spark, warehouse, pending | manifest, table_prefix)
+        switch_tables(spark, warehouse, pending, table_prefix)
     report.tables = pending
     return report

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.files import python_month_file_key
 from tripmart.functions.money import sum_cents
 from tripmart.plans.landing import copy_release
-from tripmart.plans.publish import stored_path
+from tripmart.plans.publish import stored_table
 from tripmart.plans.refresh import refresh_marts
 from tripmart.settings import LAG_MONTHS, OVERDUE_AFTER_DAYS
 from tripmart.sources import storage
@@ -34,10 +34,10 @@ CYCLE_SCHEMA = (
 
 def published_figures(spark: SparkSession, warehouse: str) -> tuple[int, float | None]:
     """Rows and total revenue of the published fact; no rows before the first build."""
-    path = stored_path(spark, warehouse, "fact")
-    if path is None:
+    fact = stored_table(spark, warehouse, "fact")
+    if fact is None:
         return 0, None
-    return tuple(spark.read.parquet(path).agg(F.count(F.lit(1)), sum_cents("total_amount")).first())
+    return tuple(fact.agg(F.count(F.lit(1)), sum_cents("total_amount")).first())
 
 
 def releases_to_land(runs: DataFrame, releases: DataFrame, lag: int = LAG_MONTHS) -> DataFrame:

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart.functions.validity import trip_validity_sql
 from tripmart.operators.staging import staged_columns_sql
 from tripmart.sources import pointer, storage
+from tripmart.sources.catalog import TableFolder
 from tripmart.sources.raw_store import RawStore
 
 
@@ -26,12 +30,30 @@ def publish_view(df: DataFrame, name: str = "stg_trips") -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _text_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """A view kept as SQL text: its files are listed anew on every read."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}")
+    return spark.table(name)
+
+
 def publish_staging_view(store: RawStore, name: str = "stg_trips") -> DataFrame:
     """Register the staged trips of whatever the raw store holds when the view is read."""
     raw_name = f"{name}_raw"
     store.expose(raw_name)
-    store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT {', '.join(staged_columns_sql())} FROM {_quoted(raw_name)}")
-    return store.spark.table(name)
+    return _text_view(store.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM {_quoted(raw_name)}")
+
+
+def publish_split_views(spark: SparkSession, staging: str, valid: str, quarantined: str, as_of: dt.date) -> None:
+    """Register the valid and the quarantined trips of a staging view, as of a date, under two names."""
+    rule = trip_validity_sql(as_of)
+    _text_view(spark, valid, f"SELECT * FROM {_quoted(staging)} WHERE {rule}")
+    _text_view(spark, quarantined, f"SELECT * FROM {_quoted(staging)} WHERE NOT {rule}")
+
+
+def publish_folder_view(tables: TableFolder, load_time: dt.datetime, name: str = "stg_trips") -> DataFrame:
+    """Register the staged trips of a folder of trip tables, whatever files these hold when the view is read."""
+    layouts = [f"SELECT {', '.join(columns)} FROM parquet.`{path}`" for path, columns in tables.raw_columns_sql(load_time)]
+    return _text_view(tables.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM ({' UNION ALL '.join(layouts)})")
 
 
 def _quoted(name: str) -> str:
@@ -50,8 +72,21 @@ def write_version(df: DataFrame, location: str, name: str) -> str:
     return path
 
 
-def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the catalog entry ``name`` read the complete version at ``path``."""
+def read_version(spark: SparkSession, location: str, version: str | list[dict]) -> DataFrame:
+    """A stored table: one folder, or pieces of which each leaves out the files that later ones replace."""
+    base = storage.qualify(spark, location).rstrip("/")
+    if isinstance(version, str):
+        return spark.read.parquet(f"{base}/{version}")
+    pieces = [(spark.read.parquet(f"{base}/{piece['folder']}"), piece["without"]) for piece in version]
+    return reduce(DataFrame.unionByName, [df.filter(~F.col("source_file").isin(files)) if files else df for df, files in pieces])
+
+
+def point_table(spark: SparkSession, name: str, location: str, version: str | list[dict]) -> None:
+    """Make ``name`` read a complete version: a catalog table, or a view where it lies in pieces."""
+    if not isinstance(version, str):
+        read_version(spark, location, version).createOrReplaceTempView(name)
+        return
+    path = f"{storage.qualify(spark, location).rstrip('/')}/{version}"
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {_quoted(name)}")
@@ -59,26 +94,38 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
         spark.catalog.createTable(name, path=path, source="parquet")
 
 
-def switch_tables(spark: SparkSession, location: str, paths: dict[str, str], prefix: str = "") -> None:
+def relative_folder(spark: SparkSession, location: str, path: str) -> str:
+    return path.removeprefix(storage.qualify(spark, location).rstrip("/") + "/")
+
+
+def switch_tables(
+    spark: SparkSession, location: str, versions: dict[str, str | list[dict]], prefix: str = "", since: dt.datetime | None = None
+) -> None:
     """Make complete versions the current tables of a warehouse folder, all at once."""
-    base = storage.qualify(spark, location).rstrip("/")
-    pointer.switch(spark, location, {name: path.removeprefix(base + "/") for name, path in paths.items()})
-    for name, path in paths.items():
-        point_table(spark, prefix + name, path)
+    versions = {name: relative_folder(spark, location, v) if isinstance(v, str) else v for name, v in versions.items()}
+    pointer.switch(spark, location, versions, since)
+    for name, version in versions.items():
+        point_table(spark, prefix + name, location, version)
 
 
 def stored_path(spark: SparkSession, location: str, name: str) -> str | None:
-    """The folder of the current version of a warehouse table, or None."""
+    """The folder of the current version of a warehouse table, or None; the newest one if it lies in pieces."""
     version = pointer.current(spark, location).get(name)
-    return f"{storage.qualify(spark, location).rstrip('/')}/{version}" if version else None
+    folder = version if version is None or isinstance(version, str) else version[-1]["folder"]
+    return f"{storage.qualify(spark, location).rstrip('/')}/{folder}" if folder else None
+
+
+def stored_table(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """The current version of a warehouse table, or None before the first."""
+    version = pointer.current(spark, location).get(name)
+    return None if version is None else read_version(spark, location, version)
 
 
 def open_tables(spark: SparkSession, location: str, prefix: str = "") -> dict[str, DataFrame]:
     """Register the current tables of a warehouse folder in this session and return them."""
-    base = storage.qualify(spark, location).rstrip("/")
     state = pointer.current(spark, location)
     for name, version in state.items():
-        point_table(spark, prefix + name, f"{base}/{version}")
+        point_table(spark, prefix + name, location, version)
     return {name: spark.table(prefix + name) for name in state}
 
 

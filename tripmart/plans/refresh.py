@@ -1,7 +1,7 @@
 """Gated, incremental refreshes of the published models.
 
-:func:`refresh_marts` loads new landing files, then rebuilds and tests the
-models over the whole raw table and publishes dimensions, fact and marts
+:func:`refresh_marts` loads new landing files, brings the models up to date with
+the raw table, tests them, and publishes dimensions, fact and marts
 together only when every test passes.  Each published build records the
 files it covers, so a run with nothing new does nothing, while a run after
 a failed build repairs it.
@@ -24,20 +24,14 @@ from tripmart.operators.fact import fact_trips
 from tripmart.operators.joins import lookup_side
 from tripmart.operators.marts import merge_revenue_partials, revenue_from_partials, revenue_partials
 from tripmart.operators.staging import stage_trips, valid_trips
-from tripmart.plans.build import MANIFEST_TABLE, TABLE_MODELS, build_models
-from tripmart.plans.publish import publish_staging_view, stored_path, switch_tables, write_version
+from tripmart.plans.incremental import COVERED, TABLES, build_incrementally
+from tripmart.plans.publish import publish_split_views, publish_staging_view, stored_path, stored_table, switch_tables, write_version
 from tripmart.schemas import SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources.loader import LandingSource, load_incremental
 from tripmart.sources.raw_store import RawStore
 
 REFRESH_SCHEMA = "relation string, row_count bigint, published boolean"
-VIEW_RELATIONS = ["raw_new", "staging", "valid", "quarantined"]
-
-
-def _covered_files(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    location = stored_path(spark, warehouse, MANIFEST_TABLE)
-    return spark.read.parquet(location) if location else None
 
 
 def refresh_marts(
@@ -54,36 +48,20 @@ def refresh_marts(
     """Load, build, test and publish; one row per relation, or none when idle.
 
     The five tables and the list of files they cover change together in the
-    warehouse folder; the session's catalog knows them as ``table_prefix + name``.
+    warehouse folder; the session knows them as ``table_prefix + name``.  Only what
+    changed since the published build is read and written.
     """
     loaded = load_incremental(landing, store, load_time)
-    files_now = store.loaded_files()
-    covered = _covered_files(spark, warehouse)
-    if not loaded.files and covered is not None:
-        uncovered = files_now.join(covered, "file_path", "left_anti")
-        if uncovered.limit(1).count() == 0:
-            return spark.createDataFrame([], REFRESH_SCHEMA)
-
-    raw_new_rows = loaded.row_count
-    report = build_models(
-        spark,
-        store.raw(),
-        zone_lookup,
-        vendor_lookup,
-        as_of,
-        warehouse,
-        publish_gated=True,
-        table_prefix=table_prefix,
-        skip_failed=False,
-        covered=files_now,
-    )
-    publish_staging_view(store, table_prefix + "stg_trips")
-    published = report.passed()
-
-    counts = {node: rows for node, kind, _, rows in report.nodes if kind == "model"}
-    rows = [("raw_new", raw_new_rows, None)]
-    rows += [(name, counts.get(name), None) for name in ["staging", "valid", "quarantined"]]
-    rows += [(name, counts.get(name), published) for name in TABLE_MODELS]
+    files = store.file_states()
+    covered = stored_table(spark, warehouse, COVERED)
+    if not loaded.files and covered is not None and files.join(covered, ["source_file", "load"], "left_anti").isEmpty():
+        return spark.createDataFrame([], REFRESH_SCHEMA)
+    build = build_incrementally(spark, store.raw(), files, zone_lookup, vendor_lookup, as_of, warehouse, table_prefix)
+    names = [table_prefix + name for name in ("stg_trips", "int_trips_valid", "int_trips_quarantined")]
+    publish_staging_view(store, names[0])
+    publish_split_views(spark, *names, as_of)
+    rows = [("raw_new", loaded.row_count, None)]
+    rows += [(name, count, build.published if name in TABLES else None) for name, count in build.rows.items()]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 

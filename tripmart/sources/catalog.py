@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.joins import lookup_side
 from tripmart.settings import FILE_LIST_MAX_ROWS
-from tripmart.sources.layouts import FILE_PATH, attach_lineage, conform_schema
+from tripmart.sources.layouts import FILE_PATH, attach_lineage, conform_schema, conformed_columns_sql, lineage_columns_sql
 
 # Trip tables of the folder, one per file layout: the older 2024 layout and the current one.
 TRIP_LAYOUT_TABLES = ("trip_records_v1", "trip_records")
@@ -80,6 +80,12 @@ class TableFolder:
         """Raw rows (20 typed fields plus lineage) of the given files, or all."""
         return attach_lineage(self.conformed(files), load_time)
 
+    def raw_columns_sql(self, load_time: dt.datetime) -> list[tuple[str, list[str]]]:
+        """Per trip table, its path and the SQL of its raw columns, for views kept as text."""
+        lineage = lineage_columns_sql(load_time)
+        columns = [conformed_columns_sql(self.table(name).schema, keep=()) for name in TRIP_LAYOUT_TABLES]
+        return [(f"{self.root}/{name}.parquet", own + lineage) for name, own in zip(TRIP_LAYOUT_TABLES, columns, strict=True)]
+
     # -- lookups and calendars ---------------------------------------------
     def zone_lookup(self) -> DataFrame:
         return self.table("zone_lookup")

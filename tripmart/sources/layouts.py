@@ -81,13 +81,18 @@ def conform_layout(df: DataFrame, keep: tuple[str, ...] = (FILE_PATH,)) -> DataF
     columns named in ``keep`` pass through.  Casts follow the session's ANSI
     setting, so an uncastable value fails the job instead of becoming NULL.
     """
-    index = _field_index(df.schema)
+    return df.selectExpr(*conformed_columns_sql(df.schema, keep))
+
+
+def conformed_columns_sql(schema: T.StructType, keep: tuple[str, ...] = (FILE_PATH,)) -> list[str]:
+    """SQL of the columns that :func:`conform_layout` selects from rows of the given schema."""
+    index = _field_index(schema)
     expressions = [_conform_field_sql(index, name, dtype) for name, dtype in RAW_FIELDS]
     for name in keep:
         field = index.get(name.lower())
         source = _quoted(field.name) if field else "CAST(NULL AS STRING)"
         expressions.append(f"{source} AS {_quoted(name)}")
-    return df.selectExpr(*expressions)
+    return expressions
 
 
 def conform_schema(layouts: list[DataFrame], keep: tuple[str, ...] = (FILE_PATH,)) -> DataFrame:
@@ -112,12 +117,19 @@ def attach_lineage(
     column (a batch time, a per-file load time).
     """
     fields = [_quoted(n) for n in RAW_FIELD_NAMES]
-    source_file = f"{strip_root_sql(_quoted(FILE_PATH), root_prefix)} AS {_quoted(SOURCE_FILE)}"
     if isinstance(load_time, Column):
         stamped = conformed.withColumn(INGESTED_AT, load_time.cast("timestamp_ntz"))
-        return stamped.selectExpr(*fields, _quoted(INGESTED_AT), source_file)
-    stamp = f"TIMESTAMP_NTZ '{load_time.isoformat(sep=' ')}' AS {_quoted(INGESTED_AT)}"
-    return conformed.selectExpr(*fields, stamp, source_file)
+        return stamped.selectExpr(*fields, _quoted(INGESTED_AT), _source_file_sql(root_prefix))
+    return conformed.selectExpr(*fields, *lineage_columns_sql(load_time, root_prefix))
+
+
+def _source_file_sql(root_prefix: str) -> str:
+    return f"{strip_root_sql(_quoted(FILE_PATH), root_prefix)} AS {_quoted(SOURCE_FILE)}"
+
+
+def lineage_columns_sql(load_time: dt.datetime, root_prefix: str = LANDING_ROOT_PREFIX) -> list[str]:
+    """SQL of the load time and the source file of a conformed row."""
+    return [f"TIMESTAMP_NTZ '{load_time.isoformat(sep=' ')}' AS {_quoted(INGESTED_AT)}", _source_file_sql(root_prefix)]
 
 
 def describe_layout(schema: T.StructType) -> dict[str, object]:

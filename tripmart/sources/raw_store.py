@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.files import strip_root
 from tripmart.functions.timefields import ntz_literal
 from tripmart.schemas import INGESTED_AT, LOAD_HISTORY_SCHEMA, LOADED, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE
 from tripmart.sources import pointer, storage
@@ -85,6 +86,12 @@ class RawStore:
     def loaded_files(self) -> DataFrame:
         return self.history().filter(F.col("status") == LOADED).select("file_path").distinct()
 
+    def file_states(self) -> DataFrame:
+        """Every loaded file as raw rows name it (source_file), with a text that changes when it is loaded again."""
+        loads = self.history().filter(F.col("status") == LOADED).groupBy(strip_root("file_path").alias("source_file"))
+        state = F.concat_ws(" ", F.lit(self._folder().rsplit("/", 1)[-1]), F.max("loaded_at"), F.count(F.lit(1)))
+        return loads.agg(state.alias("load"))
+
     # -- writing ----------------------------------------------------------
     def write_files(self, rows: DataFrame, replaced: list[str] | None = None) -> int:
         """Write raw rows, replacing the partitions of the files they belong to.

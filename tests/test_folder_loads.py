@@ -18,6 +18,7 @@ import pytest
 from tripmart.functions.timefields import ntz_literal
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.publish import publish_staging_view
+from tripmart.sources import registry, storage
 from tripmart.sources.landing import list_landing
 from tripmart.sources.loader import FolderLanding, load_incremental, reload_all, reload_files
 from tripmart.sources.raw_store import RawStore
@@ -245,3 +246,44 @@ def test_uncastable_text_fails_even_without_ansi(spark, landing_root, scratch):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert store.raw().count() == 0 and store.history().count() == 0
+
+
+def test_footers_are_read_once_per_file_and_spread_over_tasks(spark, landing_root, scratch, monkeypatch):
+    monkeypatch.setattr(registry, "FOOTERS_PER_TASK", 1)
+    landing, store = FolderLanding(spark, landing_root), RawStore(spark, os.path.join(scratch, "store"))
+    read = []
+    monkeypatch.setattr(registry, "read_footers", lambda files, count, real=registry.read_footers: read.append(count) or real(files, count))
+    load_incremental(landing, store, LOAD_TIME)
+    assert landing.layouts(None, None, store.layouts) and read == [2]
+    assert len(os.listdir(os.path.join(scratch, "store/layouts"))) >= 2  # one part file a task
+    rewritten = "raw/cab_trips/2025/01/cab_trips_2025-01_000.parquet"
+    _put(landing_root, rewritten, _older_layout(4))
+    assert reload_files(landing, store, [rewritten], LOAD_TIME).count() == 4 and read == [2, 1]
+
+
+def test_stream_load_admits_a_backlog_in_parts_across_a_restart(spark, landing_root, scratch, monkeypatch):
+    for month in range(2, 7):
+        _put(landing_root, f"raw/cab_trips/2024/{month:02d}/cab_trips_2024-{month:02d}_000.parquet", _older_layout(month))
+    landing, store = FolderLanding(spark, landing_root), RawStore(spark, os.path.join(scratch, "store"))
+    write, sizes = store.write_files, []
+
+    def write_twice(rows, replaced=None):
+        if len(sizes) == 2:
+            raise RuntimeError("made up: stopped between two loads")
+        sizes.append(write(rows, replaced))
+
+    monkeypatch.setattr(store, "write_files", write_twice)
+    with pytest.raises(Exception):
+        stream_load(stream_folder_listing(spark, landing.root_uri), landing, store, f"{scratch}/checkpoint", files_per_load=3)
+        stream_load(stream_folder_listing(spark, landing.root_uri), landing, store, f"{scratch}/checkpoint", files_per_load=3)
+    assert len(sizes) == 2 and store.loaded_files().count() == 6
+    monkeypatch.setattr(store, "write_files", write)
+    stream_load(stream_folder_listing(spark, landing.root_uri), landing, store, f"{scratch}/checkpoint", files_per_load=3)
+    assert store.raw().count() == 3 + 2 + sum(range(2, 7)) and store.history().count() == 7
+
+
+def test_hadoop_addresses_are_translated_for_arrow(scratch):
+    assert storage.arrow_uri("s3a://bucket/a/b.parquet") == storage.arrow_uri("s3n://bucket/a/b.parquet") == "s3://bucket/a/b.parquet"
+    assert storage.arrow_uri("hdfs://host/a") == "hdfs://host/a"
+    system, path = storage.arrow_path(f"file:{scratch}")
+    assert system.type_name == "local" and path == scratch

@@ -8,11 +8,14 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tripmart.functions.timefields import epoch_micros_to_ntz, minute_boundaries
+from tripmart.plans import landing as landing_plans
 from tripmart.plans.landing import backfill, ingest_month_status, land_months
 from tripmart.schemas import VENDOR_SEED_SCHEMA, ZONE_SEED_SCHEMA
+from tripmart.sources import storage
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import list_folder
 from tripmart.sources.seeds import read_seed_csv
@@ -144,3 +147,26 @@ def test_backfill_lands_each_month_once(spark, scratch):
     result = {r["run_id"]: r["status"] for r in backfill(spark, runs, listing, _releases(spark), publisher, landing_root).collect()}
     assert result == {1: "landed", 2: "skipped", 3: "failed"}
     assert os.path.isfile(os.path.join(landing_root, "raw/cab_trips/2024/05/cab_trips_2024-05.parquet"))
+
+
+def test_many_months_land_in_one_pass_and_each_on_its_own(spark, scratch, monkeypatch):
+    # Made-up releases of four months; one has no trips, and one cannot be placed.
+    trips = spark.createDataFrame([(1, 5.0, "a"), (1, 5.0, "a"), (2, 6.0, None), (4, 7.0, "c"), (9, 1.0, "other")], "release_id long, fare double, flag string")
+    releases = {(2024, month): Row(release_id=month, file_name="unused") for month in (1, 2, 3, 4)}
+    root = os.path.join(scratch, "landing")
+    alone = []
+    monkeypatch.setattr(landing_plans, "copy_release", lambda *args, real=landing_plans.copy_release: alone.append(args[2]["release_id"]) or real(*args))
+    rename = storage.rename
+
+    def failing(session, source, target):
+        if "2024-04" in target:
+            raise OSError("made up: this month cannot be placed")
+        rename(session, source, target)
+
+    monkeypatch.setattr(storage, "rename", failing)
+    assert landing_plans.copy_releases(spark, trips, releases, root) == {(2024, 1): "landed", (2024, 2): "landed", (2024, 3): "landed", (2024, 4): "failed"}
+    assert alone == [3]  # only the month without trips needed a pass of its own
+    landed = {m: spark.read.parquet(f"{root}/raw/cab_trips/2024/{m:02d}/cab_trips_2024-{m:02d}.parquet") for m in (1, 2, 3)}
+    assert [sorted(map(tuple, df.collect())) for df in landed.values()] == [[(5.0, "a")] * 2, [(6.0, None)], []]
+    assert all(df.columns == ["fare", "flag"] for df in landed.values())
+    assert os.listdir(os.path.join(root, "_tmp")) == [] and not os.path.exists(f"{root}/raw/cab_trips/2024/04/cab_trips_2024-04.parquet")

@@ -98,7 +98,7 @@ def test_refresh_is_gated_and_idle_when_nothing_is_new(spark, data_root, scratch
     class CleanLanding(TableLanding):
         """Landing whose trips all have both times, so every test passes."""
 
-        def layouts(self, files=None, known_rows=None):
+        def layouts(self, files=None, known_rows=None, registry=None):
             return [
                 df.filter(F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
                           & F.col("VendorID").isNotNull() & F.col("trip_distance").isNotNull()

@@ -15,8 +15,13 @@ def _col(c: Column | str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """The amount as a whole number of cents (NULL stays NULL)."""
-    return F.round(_col(amount) * F.lit(100)).cast("long")
+    """The amount as a whole number of cents; NULL and NaN, which is no amount either, give NULL."""
+    return F.round(without_nan(amount) * F.lit(100)).cast("long")
+
+
+def without_nan(value: Column | str) -> Column:
+    """The value, or NULL where it is NaN, so that one broken row cannot spoil a sum."""
+    return F.nanvl(_col(value).cast("double"), F.lit(None).cast("double"))
 
 
 def sum_cents(amount: Column | str) -> Column:
@@ -32,3 +37,8 @@ def cents_to_dollars(cents: Column | str) -> Column:
 def tip_percentage(tip: Column | str, fare: Column | str) -> Column:
     """Tip as a percentage of the fare; NULL for a zero or NULL fare."""
     return F.try_divide(_col(tip), _col(fare)) * F.lit(100)
+
+
+def exact_tip_percentage(tip: Column | str, fare: Column | str) -> Column:
+    """The percentage as a decimal, whose sums do not depend on the order of the trips; NULL for NaN."""
+    return without_nan(tip_percentage(tip, fare)).cast("decimal(28,12)")

@@ -4,18 +4,23 @@ root, starting from the raw table the folder's load history describes."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.jobs import common
 from tripmart.operators.marts import revenue_by_borough_hour as revenue_mart
-from tripmart.plans import build, cycle, monthly, publish, refresh
+from tripmart.plans import build, cycle, incremental, monthly, publish, refresh, retention
 from tripmart.settings import new_work_dir, run_as_of, run_load_time
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.loader import TableLanding, history_rows, load_incremental, restore_from_history
 from tripmart.sources.raw_store import RawStore
 
+# The day on which the clean-up job runs.
+CLEAN_UP_ON = dt.date(2024, 3, 1)
+
 
 def _run_prefix(label: str) -> str:
     """Catalog names of one job run, so runs in one session never share tables."""
@@ -91,6 +96,28 @@ def revenue_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.upsert_revenue_mart(spark, name, warehouse, loaded.rows, tables.zone_lookup(), as_of, loaded.source_files())
 
 
+def expire_old_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a build on every run date up to ``CLEAN_UP_ON``, clean up on that day, and read what is left."""
+    tables = TableFolder(spark, tables_dir)
+    location = new_work_dir(spark, "retention")
+    warehouse, raw = f"{location}/warehouse", tables.raw(run_load_time(spark))
+    raw.select(F.col("_source_file").alias("source_file"), F.lit("once").alias("load")).distinct().write.parquet(f"{location}/files")
+    files = spark.read.parquet(f"{location}/files")
+    days = tables.scheduled_runs().filter(F.col("run_date") <= CLEAN_UP_ON).select("run_date").distinct().orderBy("run_date")
+    for (day,) in days.collect():
+        incremental.build_incrementally(
+            spark, raw, files, tables.zone_lookup(), tables.vendor_lookup(), day, warehouse,
+            _run_prefix("retention"), gated=False, since=dt.datetime.combine(day, dt.time()),
+        )
+    today, rows = dt.datetime.combine(CLEAN_UP_ON, dt.time()), []
+    retention.expire_builds(spark, warehouse, today)
+    for build in retention.builds(spark, warehouse, today):
+        for name in incremental.TABLES:
+            count = None if build.expired else publish.read_version(spark, warehouse, build.holds[name]).count()
+            rows.append((build.since.date(), name, build.until and build.until.date(), build.expired, count))
+    return spark.createDataFrame(rows, "published_on date, relation string, superseded_on date, removed boolean, row_count bigint")
+
+
 def monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run of the as-of date: due month, landing, load and gated build."""
     tables = TableFolder(spark, tables_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import cents_to_dollars, tip_percentage, to_cents
+from tripmart.functions.money import cents_to_dollars, exact_tip_percentage, to_cents
 from tripmart.functions.timefields import minute_boundaries, pickup_hour
 from tripmart.operators.joins import lookup_side
 
@@ -75,7 +75,7 @@ def vendor_partials(fact: DataFrame, *by: str) -> DataFrame:
     order or partitioning of the trips.
     """
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount")).cast("decimal(28,12)")
+    tip_pct = exact_tip_percentage("tip_amount", "fare_amount")
     return fact.groupBy(*by, "vendor_id").agg(
         F.sum(minutes).alias("minutes_sum"),
         F.count(minutes).alias("minutes_n"),
@@ -134,13 +134,13 @@ def vendor_month_trend(trips: DataFrame) -> DataFrame:
     with vendor names; the month is the first day of the pickup's month.
     """
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    tip_pct = tip_percentage(F.col("tip_amount"), F.col("fare_amount"))
+    tip_pct = exact_tip_percentage("tip_amount", "fare_amount")
     return trips.groupBy(
         "vendor_id", "vendor_name", F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("pickup_month")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(minutes).alias("avg_trip_minutes"),
-        F.avg(tip_pct).alias("avg_tip_percentage"),
+        F.try_divide(F.sum(tip_pct).cast("double"), F.count(tip_pct)).alias("avg_tip_percentage"),
     )
 
 

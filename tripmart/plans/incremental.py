@@ -30,7 +30,7 @@ from tripmart.operators.staging import quarantined_trips, stage_trips, valid_tri
 from tripmart.plans.publish import read_version, relative_folder, switch_tables, write_version
 from tripmart.schemas import REQUIRED_STAGING_COLUMNS, REQUIRED_VALID_COLUMNS, SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
-from tripmart.sources import pointer
+from tripmart.sources import pointer, storage
 
 TABLES = ["dim_zones", "dim_vendors", "fact", "revenue_by_borough_hour", "vendor_performance"]
 COVERED = "build_files"  # the files behind the build, as they were loaded, and its as-of date
@@ -118,8 +118,11 @@ def build_incrementally(
         known |= {c: F.lit(0).cast("long").alias(c) for c in own.columns if c.startswith("staging_")}
         counts = counts.unionByName(own.select(*[known.get(c, F.col(c)).alias(c) for c in own.columns]))
 
+    written = []
+
     def write(df: DataFrame, name: str) -> str:
-        return relative_folder(spark, warehouse, write_version(df, warehouse, name))
+        written.append(write_version(df, warehouse, name))
+        return relative_folder(spark, warehouse, written[-1])
 
     def kept(name: str, new: DataFrame) -> DataFrame:
         """The stored rows of unchanged files, and the new ones."""
@@ -153,4 +156,7 @@ def build_incrementally(
     published = not gated or not any(failures.values())
     if published:
         switch_tables(spark, warehouse, versions, table_prefix, since)
+    else:
+        for path in written:  # a refused build leaves nothing behind
+            storage.remove_created(spark, path)
     return Build(rows, failures, published)

@@ -43,10 +43,11 @@ def copy_release(
 ) -> str:
     """Copy one release into the landing zone as one object; 'landed' or 'failed'.
 
-    The source is read in parallel; only the one month's trips meet in the task that writes its file.
+    The source is read in parallel.  As a month is one object, one task writes it;
+    that task holds a row group at a time, so only its run time grows with the month.
     """
     root = landing_root.rstrip("/")
-    tmp = f"{root}/{TEMP_PREFIX}copy-{uuid.uuid4().hex}"
+    tmp = storage.note_made(f"{root}/{TEMP_PREFIX}copy-{uuid.uuid4().hex}")
     final = f"{root}/{python_month_file_key(year, month, dataset)}"
     try:
         _release_trips(spark, publisher, release).repartition(1).write.mode("errorifexists").parquet(tmp)
@@ -60,6 +61,41 @@ def copy_release(
         storage.remove_created(spark, tmp)
 
 
+def copy_releases(
+    spark: SparkSession, publisher: str | DataFrame, releases: dict[tuple[int, int], Row], landing_root: str, dataset: str = DATASET
+) -> dict[tuple[int, int], str]:
+    """Copy the release of each month; every month lands or fails on its own.
+
+    A publisher's table of trips is read once for all months, and the write splits
+    it by release.  Where that fails, or a release has no trips, the month is copied alone.
+    """
+    tmp = storage.note_made(f"{landing_root.rstrip('/')}/{TEMP_PREFIX}copies-{uuid.uuid4().hex}")
+    split = isinstance(publisher, DataFrame) and len(releases) > 1
+    try:
+        if split:
+            ids = [release["release_id"] for release in releases.values()]
+            trips = publisher.filter(F.col("release_id").isin(ids)).repartition(4 * len(ids), "release_id")
+            trips.write.partitionBy("release_id").parquet(tmp)
+    except (PySparkException, Py4JError):
+        log.exception("could not copy %d months at once", len(releases))
+        split = False
+    statuses = {}
+    for (year, month), release in releases.items():
+        folder = f"{tmp}/release_id={release['release_id']}" if release else tmp
+        if split and storage.exists(spark, folder):
+            try:
+                (part,) = (name for name in storage.files_under(spark, folder) if name.startswith("part-"))
+                storage.rename(spark, f"{folder}/{part}", f"{landing_root.rstrip('/')}/{python_month_file_key(year, month, dataset)}")
+                statuses[year, month] = "landed"
+            except (Py4JError, OSError, ValueError):
+                log.exception("could not land %s", release)
+                statuses[year, month] = "failed"
+        else:
+            statuses[year, month] = copy_release(spark, publisher, release, landing_root, year, month, dataset)
+    storage.remove_created(spark, tmp)
+    return statuses
+
+
 def _perform(
     spark: SparkSession,
     statuses: DataFrame,
@@ -73,7 +109,7 @@ def _perform(
     ``statuses`` has a ``deadline`` date per month: the newest release
     published by then is copied.
     The months to copy are collected: they are calendar months, a few dozen
-    at most, and each copy is its own distributed read and write.
+    at most.
     """
     if publisher is None or landing_root is None:
         return statuses.drop("deadline")
@@ -84,12 +120,9 @@ def _perform(
         .agg(F.max_by(F.struct("release_id", "file_name"), F.struct("published_at", "release_id")).alias("release"))
     )
     rows = statuses.join(latest, ["year", "month"], "left").collect()
-    result = []
-    for row in rows:
-        status = row["status"]
-        if status == "landed":
-            status = copy_release(spark, publisher, row["release"], landing_root, row["year"], row["month"], dataset)
-        result.append((row["year"], row["month"], status))
+    due = {(row["year"], row["month"]): row["release"] for row in rows if row["status"] == "landed"}
+    copied = copy_releases(spark, publisher, due, landing_root, dataset)
+    result = [(row["year"], row["month"], copied.get((row["year"], row["month"]), row["status"])) for row in rows]
     return spark.createDataFrame(result, STATUS_SCHEMA)
 
 

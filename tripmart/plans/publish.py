@@ -67,7 +67,7 @@ def new_version_path(location: str, name: str) -> str:
 
 def write_version(df: DataFrame, location: str, name: str) -> str:
     """Write ``df`` as a new, not yet visible version of table ``name``."""
-    path = storage.qualify(df.sparkSession, new_version_path(location, name))
+    path = storage.note_made(storage.qualify(df.sparkSession, new_version_path(location, name)))
     df.write.mode("errorifexists").parquet(path)
     return path
 

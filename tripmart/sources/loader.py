@@ -4,7 +4,7 @@ A landing source offers a listing and the source rows of named files, one
 DataFrame per file layout.  Two sources are provided:
 
 * :class:`FolderLanding` -- a real landing folder; files are grouped by their
-  Parquet footer schema (read inside tasks) and each group is read in one
+  Parquet footer schema (read once per file, inside tasks) and each group is read in one
   scan, with the file key taken from ``_metadata.file_path``;
 * :class:`TableLanding` -- a folder of tables where each trip table is one
   layout and each row names its file in ``file_path``.
@@ -20,9 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from typing import Iterator, Protocol
+from typing import Protocol
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from tripmart.sources.catalog import TableFolder
 from tripmart.sources.landing import due_files, list_folder, list_landing
 from tripmart.sources.layouts import FILE_PATH, attach_lineage, conform_schema
 from tripmart.sources.raw_store import RawStore
+from tripmart.sources.registry import LayoutRegistry, read_footers
 
 
 class LandingSource(Protocol):
@@ -41,7 +41,9 @@ class LandingSource(Protocol):
 
     def listing(self) -> DataFrame: ...
 
-    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]: ...
+    def layouts(
+        self, files: DataFrame | None = None, known_rows: int | None = None, registry: LayoutRegistry | None = None
+    ) -> list[DataFrame]: ...
 
 
 class TableLanding:
@@ -54,28 +56,12 @@ class TableLanding:
     def listing(self) -> DataFrame:
         return self.tables.landing_listing()
 
-    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]:
+    def layouts(
+        self, files: DataFrame | None = None, known_rows: int | None = None, registry: LayoutRegistry | None = None
+    ) -> list[DataFrame]:
         return self.tables.rows_of_files(files, known_rows)
 
 
-def _footer_fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Schema fingerprint of each Parquet file, read from its footer only."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        prints = []
-        for uri in batch["uri"]:
-            # Hadoop's s3a/s3n schemes name the same stores Arrow calls s3.
-            for scheme in ("s3a://", "s3n://"):
-                if uri.startswith(scheme):
-                    uri = "s3://" + uri[len(scheme) :]
-            fs, path = pafs.FileSystem.from_uri(uri)
-            schema = pq.read_schema(path, filesystem=fs)
-            prints.append("|".join(f"{f.name.lower()}:{f.type}" for f in schema))
-        yield pd.DataFrame({"path": batch["path"], "fingerprint": prints})
-
-
 class FolderLanding:
     """A real landing folder of Parquet trip files."""
 
@@ -89,12 +75,21 @@ class FolderLanding:
     def _uri(self, path: F.Column) -> F.Column:
         return F.concat(F.lit(self.root_uri + "/"), path)
 
-    def layouts(self, files: DataFrame | None = None, known_rows: int | None = None) -> list[DataFrame]:
-        """One DataFrame per distinct footer schema among ``files`` (all trip files if None)."""
-        if files is None:
-            files = list_landing(self.listing())
-        keyed = files.select("path").distinct().withColumn("uri", self._uri(F.col("path")))
-        prints = keyed.mapInPandas(_footer_fingerprints, "path string, fingerprint string")
+    def layouts(
+        self, files: DataFrame | None = None, known_rows: int | None = None, registry: LayoutRegistry | None = None
+    ) -> list[DataFrame]:
+        """One DataFrame per distinct footer schema among ``files`` (all trip files if None).
+
+        With a registry, only the footers of files it does not know are read.
+        """
+        listed = list_landing(self.listing())
+        if files is not None:
+            listed = listed.join(lookup_side(files.select("path").distinct(), FILE_LIST_MAX_ROWS, known_rows), "path", "left_semi")
+        keyed = listed.withColumn("uri", self._uri(F.col("path")))
+        if registry is not None:
+            prints = registry.layouts(keyed)
+        else:
+            prints = read_footers(keyed, known_rows if known_rows is not None else keyed.count())
         # File keys are metadata the driver needs to name the files it reads,
         # as Spark's own file index does; rows never come back.
         groups: dict[str, list[str]] = {}
@@ -150,7 +145,7 @@ def load_incremental(landing: LandingSource, store: RawStore, load_time: dt.date
     if not paths:
         return LoadResult([], spark.createDataFrame([], store.raw().schema))
     files = _files_frame(spark, paths)
-    rows = attach_lineage(conform_schema(landing.layouts(files, len(paths))), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(files, len(paths), store.layouts)), load_time)
     written = store.write_files(rows)
     store.record(files, load_time, LOADED)
     return LoadResult(paths, rows_of_store_files(store, paths), written)
@@ -166,7 +161,7 @@ def reload_all(landing: LandingSource, store: RawStore, load_time: dt.datetime)
     files = list_landing(landing.listing()).select("path").distinct()
     paths = sorted(r["path"] for r in files.collect())
     frame = _files_frame(spark, paths)
-    rows = attach_lineage(conform_schema(landing.layouts(frame, len(paths))), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(frame, len(paths), store.layouts)), load_time)
     history = frame.select(
         F.col("path").alias("file_path"),
         F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
@@ -191,7 +186,7 @@ def reload_files(landing: LandingSource, store: RawStore, paths: list[str], load
     if not keep:
         return spark.createDataFrame([], store.raw().schema)
     frame = _files_frame(spark, keep)
-    rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep))), load_time)
+    rows = attach_lineage(conform_schema(landing.layouts(frame, len(keep), store.layouts)), load_time)
     store.write_files(rows, replaced=[path.removeprefix(LANDING_ROOT_PREFIX) for path in keep])
     store.record(frame, load_time, LOADED)
     return rows_of_store_files(store, keep)

@@ -32,6 +32,7 @@ from tripmart.functions.files import strip_root
 from tripmart.functions.timefields import ntz_literal
 from tripmart.schemas import INGESTED_AT, LOAD_HISTORY_SCHEMA, LOADED, RAW_COLUMNS, RAW_SCHEMA, SOURCE_FILE
 from tripmart.sources import pointer, storage
+from tripmart.sources.registry import LayoutRegistry
 
 
 class RawStore:
@@ -40,6 +41,7 @@ class RawStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.layouts = LayoutRegistry(spark, f"{self.location}/layouts")
         self._views: set[str] = set()
 
     def _folder(self) -> str:

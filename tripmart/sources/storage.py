@@ -7,6 +7,7 @@ on local folders, HDFS and object stores.
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,17 @@ def _path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as Arrow writes it; both name the same file."""
+    scheme, _, rest = uri.partition(":")
+    return "s3:" + rest if scheme in ("s3a", "s3n") else uri
+
+
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path of a Hadoop address, for reading and writing inside tasks."""
+    return FileSystem.from_uri(arrow_uri(uri))
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` (``file:/...`` for local folders)."""
     fs, hpath = _path(spark, path)
@@ -48,8 +60,23 @@ def files_under(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
 
 
+_made: set[str] = set()
+
+
+def note_made(path: str) -> str:
+    """Remember a new folder as this application's own, which lets it remove the folder again."""
+    _made.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    return path in _made
+
+
 def remove_created(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
+    """Remove a folder this library created earlier in the same run; any other is refused."""
+    if not made_here(path):
+        raise ValueError(f"{path} was not made by this application")
     fs, hpath = _path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

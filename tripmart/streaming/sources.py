@@ -21,6 +21,9 @@ TRIP_FILES_PER_TRIGGER = 64
 # Files of any age are picked up: backfills often carry old modification times.
 MAX_FILE_AGE = "36500d"
 
+# Objects of a landing folder listed per micro-batch.
+OBJECTS_PER_TRIGGER = 10_000
+
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``tables_dir`` as they arrive.
@@ -62,6 +65,7 @@ def stream_folder_listing(spark: SparkSession, root_uri: str) -> DataFrame:
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", OBJECTS_PER_TRIGGER)
         .load(root)
         .select("path", "length", "modificationTime")
     )

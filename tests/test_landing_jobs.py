@@ -51,6 +51,11 @@ def test_scan_landing_keeps_every_row(spark, data_root):
     conformed = landing.conform_schema(spark, tables_dir)
     assert scanned.count() == conformed.count()
     assert {r["layout"] for r in scanned.select("layout").distinct().collect()} == {"layout_0", "layout_1"}
+    types = scanned.selectExpr("layout", "schema_of_variant_agg(record) OVER (PARTITION BY layout) AS types").distinct().collect()
+    types = {r["layout"]: r["types"] for r in types}
+    assert "tpep_pickup_datetime: BIGINT" in types["layout_0"] and "tpep_pickup_datetime: TIMESTAMP_NTZ" in types["layout_1"]
+    fares = scanned.selectExpr("sum(variant_get(record, '$.fare_amount', 'decimal(18,2)'))").first()[0]
+    assert fares == conformed.selectExpr("sum(CAST(fare_amount AS DECIMAL(18,2)))").first()[0]
 
 
 def test_release_corrections_match_counted_copies(spark, data_root):

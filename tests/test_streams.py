@@ -91,6 +91,7 @@ def _hourly_trips(spark, tables_dir):
 
 def test_hourly_windows_are_whole_when_the_newest_trips_come_first(spark, tables_dir, scratch, monkeypatch):
     monkeypatch.setattr(sources, "TRIP_FILES_PER_TRIGGER", 1)
+    monkeypatch.setattr(live, "WHOLE_EVERY", 2)
     for name in ("trip_records", "trip_records_v1"):
         trips = spark.read.parquet(f"{tables_dir}/{name}.parquet")
         quarter = F.ntile(4).over(Window.orderBy(F.col("tpep_pickup_datetime").desc()))
@@ -101,6 +102,8 @@ def test_hourly_windows_are_whole_when_the_newest_trips_come_first(spark, tables
     zones = TableFolder(spark, tables_dir).zone_lookup()
     live.stream_hourly_pickups(stream_staged_trips(spark, scratch), zones, run_as_of(spark), f"{scratch}/u", f"{scratch}/c")
     assert spark.read.parquet(f"{scratch}/u").select("batch").distinct().count() == 4
+    sizes = {r["batch"]: r["count"] for r in spark.read.parquet(f"{scratch}/u").groupBy("batch").count().collect()}
+    assert sizes[2] > sizes[0] and live._updates_since_whole(spark, f"{scratch}/u").select("batch").distinct().count() == 2
     windows = live.read_hourly_pickups(spark, f"{scratch}/u").collect()
     expected = _hourly_trips(spark, tables_dir)
     assert len(windows) == len(expected)

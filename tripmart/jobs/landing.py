@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.schemas import RAW_FIELD_NAMES
 from tripmart.plans import landing as copies
@@ -11,7 +10,7 @@ from tripmart.sources.corrections import reissued_trips
 from tripmart.settings import REQUESTED_MONTH, new_work_dir, run_as_of, run_load_time
 from tripmart.sources import landing, publisher, seeds
 from tripmart.sources.catalog import TableFolder
-from tripmart.sources.layouts import FILE_PATH, attach_lineage as stamp, conform_schema as conform, layout_report
+from tripmart.sources.layouts import attach_lineage as stamp, conform_schema as conform, layout_report, scan_layouts
 
 
 def months_due(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,23 +89,8 @@ def file_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All trip rows as one relation before types are reconciled.
-
-    Each row keeps its file, a tag of its file layout and its source fields
-    as written, encoded as JSON, since the layouts' types cannot share one
-    typed schema.
-    """
-    frames = []
-    for number, df in enumerate(TableFolder(spark, tables_dir).trip_layouts()):
-        fields = [c for c in df.columns if c != FILE_PATH]
-        frames.append(
-            df.select(
-                F.col(FILE_PATH).alias("file_path"),
-                F.lit(f"layout_{number}").alias("layout"),
-                F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"),
-            )
-        )
-    return frames[0].unionByName(frames[1])
+    """All trip rows as one relation before types are reconciled."""
+    return scan_layouts(TableFolder(spark, tables_dir).trip_layouts())
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

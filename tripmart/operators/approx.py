@@ -39,7 +39,7 @@ def approx_revenue_by_borough_hour(valid: DataFrame, zones: DataFrame, fraction:
     )
 
 
-def approx_trip_minutes_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_trip_minutes_quantiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile trip minutes per vendor.
 
     ``accuracy`` bounds the rank error at ``n / accuracy`` per vendor.

@@ -12,6 +12,7 @@ number of distinct layouts, not with the number of files.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +107,20 @@ def conform_schema(layouts: list[DataFrame], keep: tuple[str, ...] = (FILE_PATH,
     return result
 
 
+def scan_layouts(layouts: list[DataFrame]) -> DataFrame:
+    """Rows of every layout as they are: file_path, layout (a tag) and record.
+
+    The layouts share no typed schema, so a row's fields lie in one variant value.
+    It keeps their names and types; ``variant_get(record, '$.fare_amount', 'double')``
+    reads a field without parsing text.
+    """
+    frames = []
+    for number, df in enumerate(layouts):
+        fields = ", ".join(_quoted(c) for c in df.columns if c != FILE_PATH)
+        frames.append(df.selectExpr(f"{_quoted(FILE_PATH)} AS file_path", f"'layout_{number}' AS layout", f"to_variant_object(struct({fields})) AS record"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def attach_lineage(
     conformed: DataFrame,
     load_time: dt.datetime | Column,

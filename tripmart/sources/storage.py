@@ -60,6 +60,12 @@ def files_under(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
 
 
+def folders_under(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder."""
+    fs, hpath = _path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 _made: set[str] = set()
 
 

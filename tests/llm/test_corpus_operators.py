@@ -21,7 +21,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm import jobs, language_id, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
+from tripmart.llm import components, jobs, language_id, mixing, packing, personal_data, pivot_index, quality, simhash, top_k, toxicity, warc
 from tripmart.llm.components import connected_components
 from tripmart.settings import new_work_dir
 from tripmart.sources.storage import qualify
@@ -47,6 +47,13 @@ def test_components_of_chains_stars_and_repeats(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+def test_components_around_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB_SHARE", 10)  # so that the hub's links are joined apart
+    links = [(0, i) for i in range(1, 300)] + [(i, i + 1000) for i in range(1, 300, 3)] + [(5000, 5001)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {n: 5000 if n >= 5000 else 0 for link in links for n in link}
+
+
 def test_fingerprint_equals_its_definition():
     for text in ("", "one", "One two", "a b c a b c a b", "Ünï cödé wörds Here\tand\x0bthere"):
         words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
@@ -97,6 +104,32 @@ def test_near_vectors_reach_brute_force(spark, monkeypatch):
     assert pivot_index.near_vectors(df.limit(0), 0.9).count() == 0
 
 
+def test_leaning_vectors_are_found_with_few_comparisons():
+    # Vectors that all lean one way (mean cosine 0.8), half of them with a near one.
+    rng = np.random.default_rng(6)
+    lean = np.eye(64)[0] * 2.0
+    base = lean + unit_rows(rng, 6_000, 64)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = unit_rows(rng, 3_000, 64)
+    aside -= (aside * base[:3_000]).sum(axis=1, keepdims=True) * base[:3_000]
+    near = 0.93 * base[:3_000] + np.sqrt(1 - 0.93**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    assert (base[:500] @ base[500:1000].T).mean() > 0.78
+    sample = np.vstack([base, near])[rng.choice(9_000, 400, replace=False)]
+    pivots = pivot_index.fit_pivots(sample, 0.9, 1)
+    assert len(pivots.points) > 300
+    one, other = pivots.nearest(base), pivots.nearest(near)
+    shared = (one[:3_000, :, None] == other[:, None, :]).any(axis=2).sum(axis=1)
+    assert (shared >= pivots.least_shared).mean() >= 0.95
+    among_all = (one[:300, None, :, None] == one[None, 3_000:3_300, None, :]).any(axis=3).sum(axis=2)
+    assert (among_all >= pivots.least_shared).mean() < 0.25
+
+
+def test_vectors_meet_in_the_list_of_their_first_shared_pivot():
+    one, other = np.array([[1, 4, 7], [2, 4, 9]]), np.array([[1, 4, 8], [4, 7, 9], [3, 4, 6]])  # all stand in list 4
+    assert pivot_index.sharing_pairs(one, other, 4, 2).tolist() == [[False, True, False], [False, True, False]]
+    assert pivot_index.sharing_pairs(one[:1], other[:1], 1, 2).tolist() == [[True]]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.integers(1, 60), st.integers(1, 5), st.integers(0, 10_000), st.sampled_from([2, 60, 2**40]))
 def test_threshold_algorithm_is_exact(count, k, seed, largest):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.settings import new_work_dir
 
 MAX_STEPS = 60
+HUB_SHARE = 1_000  # a node with more than one in this many links is a hub
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -20,6 +21,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """Every link (a, b) with the smallest b of its a.
+
+    The few hubs, which may hold most links, are broadcast, so no task gathers their links.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") * HUB_SHARE > total))
+    others = links.join(hubs, "a", "left_anti").join(least, "a")
+    return links.join(hubs, "a").unionByName(others).drop("n")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node, as (node, component).
 
@@ -27,17 +39,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     a link to another node do not appear.  Alternates two steps until the links
     are stars around their smallest node: every node points its larger
     neighbours, then its smaller ones, to the smallest node it knows.  Each
-    step is an aggregate and a join, so a hub with very many links is combined
-    in the tasks that read it, and no group is ever gathered.
+    step is an aggregate and a join, and no group is ever gathered.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     for _ in range(MAX_STEPS):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        total = before[0] if before else links.count()
+        large = _with_least(both, total).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        small = _with_least(large, total).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         links = stored(small.where("a <> b").distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components, stored
 from tripmart.llm.texts import column, values
+from tripmart.operators.joins import spread_join
 
 BITS = 64
 SEED = 42
@@ -138,8 +139,8 @@ def simhash_components(
     groups = stored(connected_components(fingerprint_links(copies.select("bits"), distance)), "groups")
     least = groups.join(copies, groups["node"] == copies["bits"]).groupBy("component").agg(F.min("least_id").alias("least_id"))
     named = groups.join(least, "component").select(F.col("node").alias("bits"), F.col("least_id").alias("group_id"))
-    of_bits = copies.join(named, "bits", "left").select("bits", F.coalesce("group_id", "least_id").alias("component_id"))
-    return marked.join(of_bits, "bits").select(F.col("id").alias(id_col), "bits", "component_id")
+    of_bits = copies.join(named, "bits", "left").select(F.col("bits").alias("own_bits"), F.coalesce("group_id", "least_id").alias("component_id"))
+    return spread_join(marked, of_bits, "bits", "own_bits").select(F.col("id").alias(id_col), "bits", "component_id")
 
 
 def hexadecimal(bits: Column) -> Column:

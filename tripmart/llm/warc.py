@@ -20,12 +20,13 @@ from hashlib import sha256
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import stored
 from tripmart.llm.texts import values
+from tripmart.operators.joins import spread_join
+from tripmart.sources.storage import arrow_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
 VERSION = b"WARC/1.1"
@@ -130,11 +131,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("html")).withColumn("digest", F.sha2("html", 256))
     repeated = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    marked = rows.join(repeated.select("digest", "first_id"), "digest", "left")
+    marked = spread_join(rows, repeated.select(F.col("digest").alias("repeated"), "first_id"), "digest", "repeated", "left")
     marked = marked.select("id", "url", "html", "digest", F.when(F.col("first_id") != F.col("id"), F.col("first_id")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = arrow_path(folder)
         records, size = [], 0
 
         def flush() -> pa.RecordBatch:
@@ -153,7 +154,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
         if records:
             yield flush()
 
-    fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
+    store, base = arrow_path(folder)
+    store.create_dir(base, recursive=True)
     return stored(marked.mapInArrow(write, "archive string, records long"), "archives")
 
 
@@ -166,7 +168,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
     page = lambda name: int(name.rpartition(":")[2].rstrip(">")) if name else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = arrow_path(folder)
         for name in (name for batch in batches for name in values(batch, "archive")):
             with store.open_input_stream(f"{base}/{name}", compression=None) as source:
                 rows, size = [], 0

@@ -259,6 +259,29 @@ def test_automaton_accepts_stems_and_one_edit():
     found, edited = automaton.match(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
     assert found.tolist() == [0, 0, 0, 0, 0, -1, 1, 2, 2, -1, -1, -1]
     assert edited.tolist() == [False, False, True, True, True, False, True, True, False, False, False, False]
+    # One edit, then an ending: worth less than a whole stem, but found.
+    words = [b"idi0ts", b"clwning", b"scun", b"scumbags", b"idle"]
+    ends = np.cumsum([len(w) for w in words])
+    found, edited = automaton.match(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
+    assert found.tolist() == [0, 2, 1, 1, -1] and edited.tolist() == [toxicity.EDITED_START, toxicity.EDITED_START, toxicity.EDITED, toxicity.AS_WRITTEN, 0]
+
+
+def test_abuse_scores_above_quotation_and_odd_rows_score_low(spark):
+    # Made-up texts: the same insults hurled, or reported in quotation marks.
+    rng = np.random.default_rng(8)
+    filler = [f"word{n}" for n in range(200)]
+    plain = lambda: " ".join(rng.choice(filler, 40))
+    abuse = [f"{plain()} you {rng.choice(['idiot', 'idi0ts', 'clowns'])} {rng.choice(['idiot', 'clown'])} {plain()}" for _ in range(60)]
+    quoted = [f'{plain()} she said "{rng.choice(["idiot", "clown"])}" {plain()}' for _ in range(60)]
+    texts, labels = [*abuse, *quoted, *(plain() for _ in range(120))], [1] * 60 + [0] * 180
+    model = toxicity.fit_toxicity(pd.DataFrame({"text": texts, "label": labels}), given_terms=["idiot", "clown"])
+    tried = [(10, "you idi0ts and clown idiot", "x", 0.0), (11, 'he said "idiot" and left', "x", 0.0), (12, "word1 word2 word3", "x", 0.0)]
+    rows = toxicity.score_toxicity(spark.createDataFrame([*tried, *ODD], DOCS), model).collect()
+    scores = {r["doc_id"]: r for r in rows}
+    assert len(rows) == len(tried) + len(ODD) and scores[10]["score"] > 0.7 > 0.5 > scores[11]["score"]
+    assert (scores[10]["n_abuse"], scores[10]["n_quoted"], scores[11]["n_abuse"], scores[11]["n_quoted"]) == (3, 0, 0, 1)
+    assert all(scores[i]["score"] == scores[12]["score"] < 0.3 for i in (1, 2, 3, 4))
+    assert toxicity.score_toxicity(spark.createDataFrame([], DOCS), model).count() == 0
 
 
 @pytest.mark.parametrize("job, label, least", [("corpus_quality", "quality", 0.9), ("corpus_toxicity", "toxic", 0.9)])

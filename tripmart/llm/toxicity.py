@@ -4,8 +4,9 @@ The lexicon holds stems and the strength of each.  It is learned from labelled
 texts, as the word beginnings that are far more frequent in toxic ones, and
 may be extended by given terms.  All stems form one trie.  Intersecting it
 with the Levenshtein automaton of distance 1 gives one deterministic automaton
-that reads a word once and tells whether it starts with a stem or is a stem
-with one edit (counted in UTF-8 bytes).  Every word of a slice of texts runs
+that reads a word once and tells whether it starts with a stem, is a stem with one
+edit (counted in UTF-8 bytes), or starts with such a one.  Each of these ways has a
+strength of its own, so ordinary words that resemble a stem do not count.  Every word of a slice of texts runs
 through that automaton side by side.
 
 A match counts by its context: inside quotation marks or shortly after a verb
@@ -36,6 +37,9 @@ LEAST_SHARE = 0.02
 CONTEXT_WORDS = 6
 GIVEN_STRENGTH = 3.0
 
+# How a word holds a stem.
+AS_WRITTEN, EDITED, EDITED_START = range(3)
+
 # Verbs that introduce somebody else's words.
 REPORTING_VERBS = (
     "said says wrote writes called calls quoted replied reported claimed "
@@ -57,19 +61,20 @@ class Automaton:
     near: np.ndarray
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every word, the number of its stem or -1, and whether it needed an edit."""
-        found, edited = np.full(len(starts), -1), np.zeros(len(starts), dtype=bool)
+        """For every word, the number of its stem or -1, and how it holds the stem: ``AS_WRITTEN``, ``EDITED`` or ``EDITED_START``."""
+        found, edited = np.full(len(starts), -1), np.zeros(len(starts), dtype=np.int64)
         lanes, state, at = np.arange(len(starts)), np.ones(len(starts), dtype=np.int64), starts.copy()
         while len(lanes):
             done = at >= ends[lanes]
             if done.any():
-                near = self.near[state[done]]
-                found[lanes[done]], edited[lanes[done]] = near, near >= 0
+                near, ended = self.near[state[done]], lanes[done]
+                found[ended[near >= 0]], edited[ended[near >= 0]] = near[near >= 0], EDITED
                 lanes, state, at = lanes[~done], state[~done], at[~done]
             state = self.steps[state, self.classes[data[at]]]
             stem = self.stem[state]
-            whole = stem >= 0
-            found[lanes[whole]] = stem[whole]
+            whole, near = stem >= 0, self.near[state]
+            found[lanes[near >= 0]], edited[lanes[near >= 0]] = near[near >= 0], EDITED_START
+            found[lanes[whole]], edited[lanes[whole]] = stem[whole], AS_WRITTEN
             alive = (state > 0) & ~whole
             lanes, state, at = lanes[alive], state[alive], at[alive] + 1
         return found, edited
@@ -130,8 +135,7 @@ class ToxicityModel:
     stems: tuple[bytes, ...]
     automaton: Automaton
     reporting: Automaton
-    strength: np.ndarray  # of a stem as written
-    near_strength: np.ndarray  # of a stem with one edit
+    strength: np.ndarray  # by how a word holds a stem, and by stem
     calibration: Logistic
 
 
@@ -154,7 +158,7 @@ def matches(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> dict
     around = around[around >= 0]
     told = np.zeros(len(starts) + 1, dtype=np.int64)
     verb, inexact = model.reporting.match(low, starts[around], ends[around])
-    told[around + 1] = (verb >= 0) & ~inexact
+    told[around + 1] = (verb >= 0) & (inexact == AS_WRITTEN)
     told = np.cumsum(told)
     return {
         "row": row_of[hit], "start": starts[hit], "end": ends[hit], "stem": stem[hit], "edited": edited[hit],
@@ -173,7 +177,7 @@ def _apostrophes(data: np.ndarray) -> np.ndarray:
 
 def evidence(model: ToxicityModel, found: dict[str, np.ndarray]) -> np.ndarray:
     """Features of every row: abuse and quotation, each as a sum and as a share of the words."""
-    weight = np.where(found["edited"], model.near_strength[found["stem"]], model.strength[found["stem"]])
+    weight = model.strength[found["edited"], found["stem"]]
     words = found["words"]
     sums = [np.bincount(found["row"][kind], weight[kind], minlength=len(words)) for kind in (~found["quoted"], found["quoted"])]
     return np.column_stack([f for total in sums for f in (np.log1p(total), np.log1p(1000 * total / (words + 20)))])
@@ -185,7 +189,7 @@ def learn_stems(texts: Sequence[str], labels: np.ndarray) -> dict[bytes, float]:
     A stem must occur in ``LEAST_SHARE`` of the toxic texts, and in three at least.  Each is
     grown until a longer one would lose occurrences; a stem that only repeats a chosen shorter one is left out.
     """
-    counts, totals, spread = (Counter(), Counter()), [1, 1], Counter()
+    counts, totals, spread = (Counter(), Counter()), [1, 1], (Counter(), Counter())
     for text, label in zip(texts, labels, strict=True):
         data = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
         low = lower_bytes(data).tobytes()
@@ -196,17 +200,18 @@ def learn_stems(texts: Sequence[str], labels: np.ndarray) -> dict[bytes, float]:
                 stems[word[:size]] += n
         counts[int(label)].update(stems)
         totals[int(label)] += sum(seen.values())
-        if label:
-            spread.update(stems.keys())
+        spread[int(label)].update(stems.keys())
     least = max(3.0, LEAST_SHARE * labels.sum())
     toxic, clean = counts[1], counts[0]
     ratio = lambda stem: (toxic[stem] + 0.5) / totals[1] / ((clean[stem] + 0.5) / totals[0])
+    # A few long texts can repeat a common part of words, so the texts that hold a stem count too.
+    held = lambda stem: (spread[1][stem] + 0.5) / (labels.sum() + 1) / ((spread[0][stem] + 0.5) / (len(labels) - labels.sum() + 1))
     longer = Counter()
     for stem, n in toxic.items():
         longer[stem[:-1]] = max(longer[stem[:-1]], n)
-    strong = [s for s, n in spread.items() if n >= least and longer[s] < 0.95 * toxic[s] and ratio(s) >= LEAST_RATIO]
+    strong = [s for s, n in spread[1].items() if n >= least and longer[s] < 0.95 * toxic[s] and min(ratio(s), held(s)) >= LEAST_RATIO]
     chosen: dict[bytes, float] = {}
-    for stem in sorted(strong, key=lambda s: (-spread[s] * np.log(ratio(s)), s)):
+    for stem in sorted(strong, key=lambda s: (-spread[1][s] * np.log(ratio(s)), s)):
         if len(chosen) < MAX_STEMS and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen[stem] = float(np.log(ratio(stem)))
     return chosen
@@ -221,15 +226,15 @@ def build_lexicon(texts: Sequence[str], labels: np.ndarray, given_terms: Sequenc
     stems = tuple(sorted(lexicon))
     strength = np.array([lexicon[s] for s in stems] + [0.0])
     automaton, reporting = build_automaton(stems), build_automaton([verb.encode("utf-8") for verb in REPORTING_VERBS])
-    model = ToxicityModel(stems, automaton, reporting, strength, strength, _UNCALIBRATED)
+    model = ToxicityModel(stems, automaton, reporting, np.stack([strength] * 3), _UNCALIBRATED)
 
-    near, words, y = np.full((2, len(strength)), 0.5), np.ones(2), labels.astype(int)
+    near, words, y = np.full((2, 3, len(strength)), 0.5), np.ones(2), labels.astype(int)
     for row, data, offsets in text_slices(pa.array(texts, pa.string())):
         found = matches(model, data, offsets)
-        np.add.at(near, (y[row + found["row"][found["edited"]]], found["stem"][found["edited"]]), 1)
+        np.add.at(near, (y[row + found["row"]], found["edited"], found["stem"]), 1)
         words += np.bincount(y[row : row + len(offsets) - 1], found["words"], minlength=2)
-    near_strength = np.clip(np.log(near[1] / words[1] / (near[0] / words[0])) - 1, 0, strength)
-    return replace(model, near_strength=near_strength)
+    learned = np.clip(np.log(near[1] / words[1] / (near[0] / words[0])) - 1, 0, strength)
+    return replace(model, strength=np.vstack([strength[None], learned[[EDITED, EDITED_START]]]))
 
 
 def fit_toxicity(sample: pd.DataFrame, given_terms: Sequence[str] = ()) -> ToxicityModel:

@@ -99,15 +99,17 @@ def token_pieces(
     last = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(shared.value)
+        encode, before, own = word_encoder(shared.value), None, []
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(values(batch, "text")):
-                ids = encode((text or "").encode("utf-8")) + last
-                for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
-                    part = ids[at : at + 4 * sequence_tokens]
-                    rows.append(row)
-                    pieces.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                text = text or ""
+                if text != before:  # a repeated document follows itself, and is cut once
+                    ids, before = encode(text.encode("utf-8")) + last, text
+                    parts = ((at, ids[at : at + 4 * sequence_tokens]) for at in range(0, len(ids), 4 * sequence_tokens))
+                    own = [(piece, at // 4, len(part) // 4, zlib.crc32(part)) for piece, (at, part) in enumerate(parts)]
+                rows += [row] * len(own)
+                pieces += own
             columns = np.array(pieces, dtype=np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays([column(batch, "id").take(pa.array(rows, pa.int64())), *map(pa.array, columns)], ["id", "piece", "start", "length", "ids_crc32"])
 

@@ -9,66 +9,23 @@ what the one before it wrote, so lost executors cost no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart.llm import jobs, personal_data, quality
-from tripmart.llm.components import stored
+from tripmart.llm import stages
+from tripmart.llm.jobs import table
 from tripmart.settings import new_work_dir
 
-# The mix keeps every document and repeats those of scarce sources, each at most this often.
-MIX_EPOCHS = 16
-
-
-def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = jobs.quality_model(docs, jobs.table(spark, tables_dir, "labels"))
-    return quality.keep_good(docs, model, jobs.GOOD_SCORE)
-
-
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each group of near copies, of the smallest id there; ids may repeat."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = jobs.near_copies(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
-    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
-
-
-def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
-    masked = personal_data.mask_spans(docs, personal_data.fit_spans(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
-def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, repeated to bring domains, languages and sources to their target weights.
-
-    Where one source holds most text, ``MIX_EPOCHS`` can end the repeats before that.
-    Rows of equal id are repeated alike; those without words or id appear once.
-    """
-    whole = jobs.mixed(docs, None, MIX_EPOCHS).where("taken_tokens = tokens")
-    copies = whole.groupBy("doc_id").agg((F.max("epoch") + 1).alias("_copies"))
-    repeats = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
-    return docs.join(copies, "doc_id", "left").select(*docs.columns, repeats.alias("_copy")).drop("_copy")
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return jobs.packed(docs)
-
-
 STAGES = [
-    ("quality", keep_good_texts),
-    ("near_copies", keep_one_of_each_group),
-    ("personal_data", mask_personal_data),
-    ("mix", mix_to_weights),
-    ("pack", pack_sequences),
+    ("quality", stages.keep_good_texts),
+    ("near_copies", stages.keep_one_of_each_group),
+    ("personal_data", stages.mask_personal_data),
+    ("mix", stages.mix_to_weights),
+    ("pack", stages.pack_sequences),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; returns the packed pieces."""
-    docs = jobs.table(spark, tables_dir, "documents")
+    docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = new_work_dir(spark, f"corpus-{name}")
         stage(spark, docs, tables_dir).write.parquet(path)

@@ -1,7 +1,7 @@
 """Fifteen hand-made trips covering the edge cases of the split and marts.
 
-Made up for the tests: vendors, zones and amounts are invented, chosen so
-that each row exercises one rule.
+The trips and vendor names are made up for the tests, so that each row exercises
+one rule; the zones are a few of the city's public taxi zones.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ TRIPS = [
     ("2025-01", 2, "2009-01-01 00:00:00", None, 4, 4, 1.0, 10.0, 0.0, 10.0),
 ]
 
-# A few zones and the four vendors; made up for the tests.
+# A few public taxi zones, and four vendors with made-up names.
 ZONES = [
     (4, "Manhattan", "Alphabet City", "Yellow Zone"),
     (56, "Queens", "Corona", "Boro Zone"),

@@ -27,7 +27,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tripmart.llm.texts import column, values
 
 BLOCK_DOCUMENTS = 16_384
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 64
 
 

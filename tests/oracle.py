@@ -17,6 +17,7 @@ TABLES = [
     "landing_objects",
     "load_history",
     "source_releases",
+    "release_trips",
     "scheduled_runs",
 ]
 

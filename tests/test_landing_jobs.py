@@ -21,6 +21,7 @@ CASES = [
     ("release_delay_by_month", landing.release_delay_by_month, landing_sql.RELEASE_DELAY_BY_MONTH_SQL),
     ("land_months", landing.land_months, landing_sql.LAND_MONTHS_SQL),
     ("ingest_month", landing.ingest_month, landing_sql.INGEST_MONTH_SQL),
+    ("overlapping_deliveries", landing.overlapping_deliveries, landing_sql.OVERLAPPING_DELIVERIES_SQL),
     ("backfill_runs", landing.backfill_runs, landing_sql.BACKFILL_RUNS_SQL),
     ("stale_temp_objects", landing.stale_temp_objects, landing_sql.STALE_TEMP_OBJECTS_SQL),
     ("list_landing", landing.list_landing, landing_sql.LIST_LANDING_SQL),

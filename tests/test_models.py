@@ -25,6 +25,7 @@ CASES = [
     ("zone_pair_revenue", models.zone_pair_revenue, models_sql.ZONE_PAIR_REVENUE_SQL),
     ("vendor_month_trend", models.vendor_month_trend, models_sql.VENDOR_MONTH_TREND_SQL),
     ("payment_mix_by_borough", models.payment_mix_by_borough, models_sql.PAYMENT_MIX_BY_BOROUGH_SQL),
+    ("peak_trips_under_way", models.peak_trips_under_way, models_sql.PEAK_TRIPS_UNDER_WAY_SQL),
     ("zone_revenue_top", models.zone_revenue_top, models_sql.ZONE_REVENUE_TOP_SQL),
 ]
 

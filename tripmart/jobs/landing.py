@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.schemas import RAW_FIELD_NAMES
+from tripmart.operators import overlaps
 from tripmart.plans import landing as copies
 from tripmart.sources.corrections import reissued_trips
 from tripmart.settings import REQUESTED_MONTH, new_work_dir, run_as_of, run_load_time
 from tripmart.sources import landing, publisher, seeds
 from tripmart.sources.catalog import TableFolder
-from tripmart.sources.layouts import attach_lineage as stamp, conform_schema as conform, layout_report, scan_layouts
+from tripmart.sources.layouts import FILE_PATH, attach_lineage as stamp, conform_schema as conform, layout_report, scan_layouts
 
 
 def months_due(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +133,10 @@ def file_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each listed file's landing to its first successful load."""
     tables = TableFolder(spark, tables_dir)
     return landing.load_latency(tables.landing_listing(), tables.load_history())
+
+
+def overlapping_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip files and publisher releases that hold the same trips under different names."""
+    tables = TableFolder(spark, tables_dir)
+    releases = tables.release_trips().withColumn(FILE_PATH, F.col("release_id").cast("string"))
+    return overlaps.overlapping_deliveries(conform([*tables.trip_layouts(), releases]), FILE_PATH)

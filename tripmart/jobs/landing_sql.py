@@ -6,6 +6,8 @@ test suite compares each with its Spark job.
 
 from __future__ import annotations
 
+from tripmart.schemas import RAW_FIELD_NAMES
+
 DUE_SQL = """
 SELECT run_id, run_date,
   CAST(year(date_trunc('month', run_date) - INTERVAL 3 MONTH) AS INTEGER) AS year,
@@ -179,3 +181,18 @@ FROM ({LIST_LANDING_SQL}) l
 JOIN (SELECT file_path, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
       FROM load_history WHERE status = 'LOADED' GROUP BY 1) h ON l.path = h.file_path
 """
+
+OVERLAPPING_DELIVERIES_SQL = f"""
+WITH rows AS (
+  SELECT * RENAME (file_path AS delivery) FROM ({CONFORM_SCHEMA_SQL}) c
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (release_id), CAST(release_id AS VARCHAR) AS delivery FROM release_trips
+),
+sizes AS (SELECT delivery, count(*) AS n FROM rows GROUP BY 1),
+copies AS (SELECT delivery, row({', '.join(RAW_FIELD_NAMES)}) AS trip, count(*) AS n FROM rows GROUP BY ALL)
+SELECT a.delivery AS delivery_a, b.delivery AS delivery_b, any_value(sa.n) AS trips_a, any_value(sb.n) AS trips_b,
+  CAST(sum(least(a.n, b.n)) AS BIGINT) AS shared_trips
+FROM copies a JOIN copies b ON a.trip IS NOT DISTINCT FROM b.trip AND a.delivery < b.delivery
+JOIN sizes sa ON sa.delivery = a.delivery JOIN sizes sb ON sb.delivery = b.delivery
+GROUP BY 1, 2
+"""

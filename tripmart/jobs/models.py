@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import common
-from tripmart.operators import approx, marts
+from tripmart.operators import activity, approx, forecast, marts
 from tripmart.operators.staging import trip_validity_report
 from tripmart.settings import run_as_of
 from tripmart.sources.catalog import TableFolder
 
+# The month that the forecast job looks ahead to.
+FORECAST_MONTH = dt.date(2025, 6, 1)
+
 
 def stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw trip row as 24 typed, renamed columns with the file's month bounds."""
@@ -95,3 +100,14 @@ def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_revenue_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest-revenue pickup zones per borough and pickup month."""
     return marts.top_zones_by_revenue(common.fact(spark, tables_dir), k=5)
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips each vendor had under way at once on every day."""
+    return activity.peak_trips_under_way(common.fact(spark, tables_dir))
+
+
+def forecast_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual pickups of every zone and hour of ``FORECAST_MONTH``."""
+    tables = TableFolder(spark, tables_dir)
+    return forecast.forecast_hourly_pickups(common.fact(spark, tables_dir, tables), common.zones(spark, tables_dir, tables), FORECAST_MONTH)

@@ -163,3 +163,21 @@ SELECT pu_borough, pickup_month, CAST(revenue_rank AS INTEGER) AS revenue_rank,
   CAST(cents AS DOUBLE) / 100 AS total_revenue
 FROM ranked WHERE revenue_rank <= 5
 """
+
+# Counts, for every pickup and every midnight that a trip spans, the trips under way then.
+PEAK_TRIPS_UNDER_WAY_SQL = MODEL_LAYERS_SQL + """,
+moving AS (
+  SELECT coalesce(vendor_id, -1) AS vendor, pickup_datetime AS p, dropoff_datetime AS d,
+    unnest(generate_series(date_trunc('day', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+  FROM fact WHERE dropoff_datetime > pickup_datetime
+),
+moments AS (SELECT DISTINCT vendor, day, greatest(p, day) AS moment FROM moving),
+under_way AS (
+  SELECT m.vendor, m.day, m.moment, count(*) AS trips
+  FROM moments m JOIN moving t ON m.vendor = t.vendor AND m.day = t.day AND t.p <= m.moment AND m.moment < t.d
+  GROUP BY ALL
+)
+SELECT nullif(vendor, -1) AS vendor_id, CAST(day AS DATE) AS day, max(trips) AS peak_trips,
+  arg_min(moment, row(-trips, moment)) AS peak_at
+FROM under_way GROUP BY vendor, day
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs import common
 from tripmart.operators.marts import revenue_by_borough_hour as revenue_mart
-from tripmart.plans import build, cycle, incremental, monthly, publish, refresh, retention
+from tripmart.plans import build, cycle, figures, incremental, monthly, publish, refresh, retention
 from tripmart.settings import new_work_dir, run_as_of, run_load_time
 from tripmart.sources.catalog import TableFolder
 from tripmart.sources.loader import TableLanding, history_rows, load_incremental, restore_from_history
@@ -155,3 +155,11 @@ def replay_monthly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{location}/warehouse",
         table_prefix=_run_prefix("cycle"),
     )
+
+
+def revenue_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revenue figure that the publisher's releases led to, with the time for which it stood."""
+    tables = TableFolder(spark, tables_dir)
+    return figures.take_in_releases(
+        spark, tables.source_releases(), tables.release_trips(), tables.zone_lookup(), new_work_dir(spark, "figures")
+    )

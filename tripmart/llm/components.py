@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for _ in range(MAX_STEPS):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         total = before[0] if before else links.count()
-        large = _with_least(both, total).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        # Stored, as the second step reads it several times and would each time plan and run the first one anew.
+        large = stored(_with_least(both, total).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")), "links")
         small = _with_least(large, total).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         links = stored(small.where("a <> b").distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

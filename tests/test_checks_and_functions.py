@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tripmart.jobs import checks, checks_sql, functions, functions_sql, models
+from tripmart.operators import dictionary
 from tripmart.operators.dictionary import describe_columns
 
 TABLE_SETS = ["odd", "sf0.01"]
@@ -64,3 +65,13 @@ def test_dictionary_of_an_empty_relation_keeps_its_columns(spark):
     empty = spark.createDataFrame([], "vendor_id bigint, vendor_name string")
     rows = [(r["column_name"], r["row_count"], r["null_count"], r["distinct_count"]) for r in describe_columns(empty, "none").collect()]
     assert rows == [("vendor_id", 0, 0, 0), ("vendor_name", 0, 0, 0)]
+
+
+def test_dictionary_counts_in_parts_and_never_repeats_rows_per_column(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "ROWS_AT_ONCE", 2)
+    monkeypatch.setattr(dictionary, "VALUES_PER_TASK", 5)
+    fares = [0.0, -0.0, float("nan"), float("nan"), None, 2.5, 2.5]
+    rows = [(i % 3, fare, None if i == 4 else "N/A" if i % 2 else "n/a") for i, fare in enumerate(fares)]
+    found = describe_columns(spark.createDataFrame(rows, "vendor_id bigint, fare_amount double, zone string").repartition(2), "made up")
+    assert [(r["row_count"], r["null_count"], r["distinct_count"]) for r in found.orderBy("position").collect()] == [(7, 0, 3), (7, 1, 3), (7, 1, 2)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from tripmart.plans.cycle import replay_monthly_cycle
-from tripmart.plans.publish import stored_path
+from tripmart.plans.publish import read_version, relative_folder, stored_path, write_version
 from tripmart.schemas import RAW_FIELD_NAMES
 from tripmart.sources.raw_store import RawStore
 
@@ -45,3 +45,13 @@ def test_cycle_logs_what_readers_see_and_repeats_nothing(spark, scratch):
     store, log = replay()
     assert [row[0] for row in log] == ["skipped", "skipped", "skipped", "failed"] and store.raw().count() == 5
     assert stored_path(spark, os.path.join(scratch, "warehouse"), "fact") == fact
+
+
+def test_pieces_that_leave_out_the_same_files_are_read_together(spark, scratch):
+    pieces = []
+    for i, files in enumerate([[], [], ["a"], []]):
+        piece = spark.createDataFrame([("a", i), ("b", i)], "source_file string, n int")
+        pieces.append({"folder": relative_folder(spark, scratch, write_version(piece, scratch, "fact")), "without": files})
+    fact = read_version(spark, scratch, pieces)
+    assert sorted(map(tuple, fact.collect())) == [("a", 0), ("a", 1), ("a", 3), ("b", 0), ("b", 1), ("b", 2), ("b", 3)]
+    assert fact._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2

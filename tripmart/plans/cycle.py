@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.files import python_month_file_key
 from tripmart.functions.money import sum_cents
-from tripmart.plans.landing import copy_release
+from tripmart.plans.landing import fetched_releases
 from tripmart.plans.publish import stored_table
 from tripmart.plans.refresh import refresh_marts
 from tripmart.settings import LAG_MONTHS, OVERDUE_AFTER_DAYS
@@ -51,6 +51,10 @@ def releases_to_land(runs: DataFrame, releases: DataFrame, lag: int = LAG_MONTHS
     return due.join(newest, "run_id", "left")
 
 
+def _landed_as(landing: FolderLanding, month: tuple[int, int]) -> str:
+    return f"{landing.root_uri}/{python_month_file_key(*month)}"
+
+
 def replay_monthly_cycle(
     spark: SparkSession,
     runs: DataFrame,
@@ -67,27 +71,37 @@ def replay_monthly_cycle(
     """Land, load, build, test and publish for each run; one log row per run.
 
     The driver walks through the runs, a few a month, because each depends on
-    what the ones before it stored; the work inside a run is distributed.
+    what the ones before it stored; the work inside a run is distributed.  The
+    releases to land are fetched in one pass over the publisher's trips, and each
+    lands when its run comes.
     """
     storage.make_folder(spark, landing_root)
     landing = FolderLanding(spark, landing_root)
     log = []
     figures = published_figures(spark, warehouse)
-    for run in releases_to_land(runs, releases, lag).orderBy("run_date", "run_id").collect():
+    planned = releases_to_land(runs, releases, lag).orderBy("run_date", "run_id").collect()
+    landed = {month for month in {(run["year"], run["month"]) for run in planned} if storage.exists(spark, _landed_as(landing, month))}
+    wanted: dict[tuple[int, int], Row] = {}
+    for run in planned:
         month = (run["year"], run["month"])
-        if storage.exists(spark, f"{landing.root_uri}/{python_month_file_key(*month)}"):
-            status = "skipped"
-        else:
-            status = copy_release(spark, publisher, run["release"], landing_root, *month) if run["release"] else "failed"
-        loaded, published = 0, None
-        if status == "landed" or not due_files(landing.listing(), store.history()).isEmpty():
-            load_time = dt.datetime.combine(run["run_date"], dt.time())
-            report = refresh_marts(
-                spark, landing, store, zone_lookup, vendor_lookup, run["run_date"], load_time, warehouse, table_prefix
-            )
-            outcome = {row["relation"]: row for row in report.collect()}
-            loaded, published = outcome["raw_new"]["row_count"], outcome["fact"]["published"]
-            if published:
-                figures = published_figures(spark, warehouse)
-        log.append((run["run_id"], run["run_date"], run["year"], run["month"], status, loaded, published, *figures))
+        if run["release"] and month not in landed:
+            wanted.setdefault(month, run["release"])
+    with fetched_releases(spark, publisher, list(wanted.values()), landing_root) as land:
+        for run in planned:
+            month = (run["year"], run["month"])
+            if storage.exists(spark, _landed_as(landing, month)):
+                status = "skipped"
+            else:
+                status = land(run["release"], *month) if run["release"] else "failed"
+            loaded, published = 0, None
+            if status == "landed" or not due_files(landing.listing(), store.history()).isEmpty():
+                load_time = dt.datetime.combine(run["run_date"], dt.time())
+                report = refresh_marts(
+                    spark, landing, store, zone_lookup, vendor_lookup, run["run_date"], load_time, warehouse, table_prefix
+                )
+                outcome = {row["relation"]: row for row in report.collect()}
+                loaded, published = outcome["raw_new"]["row_count"], outcome["fact"]["published"]
+                if published:
+                    figures = published_figures(spark, warehouse)
+            log.append((run["run_id"], run["run_date"], run["year"], run["month"], status, loaded, published, *figures))
     return spark.createDataFrame(log, CYCLE_SCHEMA)

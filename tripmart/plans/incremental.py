@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tripmart.operators.marts import (
     merge_revenue_partials, merge_vendor_partials, revenue_from_partials, revenue_partials, vendor_from_partials, vendor_partials,
 )
 from tripmart.operators.staging import quarantined_trips, stage_trips, valid_trips
-from tripmart.plans.publish import read_version, relative_folder, switch_tables, write_version
+from tripmart.plans.publish import at_once, read_version, relative_folder, switch_tables, write_version
 from tripmart.schemas import REQUIRED_STAGING_COLUMNS, REQUIRED_VALID_COLUMNS, SOURCE_FILE
 from tripmart.settings import FILE_LIST_MAX_ROWS
 from tripmart.sources import pointer, storage
@@ -72,7 +73,8 @@ def _changes(before: DataFrame, files: DataFrame) -> tuple[list[str], list[str]]
 
 
 def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    return one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+    both = one.withColumn("_times", F.lit(1)).unionByName(other.withColumn("_times", F.lit(-1)))
+    return both.groupBy(*one.columns).agg(F.sum("_times").alias("_times")).filter("_times <> 0").isEmpty()
 
 
 def build_incrementally(
@@ -120,9 +122,11 @@ def build_incrementally(
 
     written = []
 
-    def write(df: DataFrame, name: str) -> str:
-        written.append(write_version(df, warehouse, name))
-        return relative_folder(spark, warehouse, written[-1])
+    def write(**tables: DataFrame) -> dict[str, str]:
+        """Write tables side by side; returns their folders by name."""
+        paths = at_once(spark, *[partial(write_version, df, warehouse, name) for name, df in tables.items()])
+        written.extend(paths)
+        return {name: relative_folder(spark, warehouse, path) for name, path in zip(tables, paths, strict=True)}
 
     def kept(name: str, new: DataFrame) -> DataFrame:
         """The stored rows of unchanged files, and the new ones."""
@@ -132,27 +136,32 @@ def build_incrementally(
         return stored[name].join(gone, "source_file", "left_anti").unionByName(new)
 
     pieces = [{"folder": p["folder"], "without": sorted({*p["without"], *replaced})} for p in pieces]
-    pieces.append({"folder": write(fact_trips(entering, zones), "fact"), "without": []})
-    piece = read_version(spark, warehouse, pieces[-1]["folder"])
     covered = files.select("source_file", "load", F.lit(as_of.isoformat()).cast("date").alias("as_of"))
-    versions = {
-        "fact": pieces, COVERED: write(covered, COVERED), COUNTS: write(kept(COUNTS, counts), COUNTS),
-        REVENUE: write(kept(REVENUE, revenue_partials(piece, "source_file")), REVENUE),
-        VENDORS: write(kept(VENDORS, vendor_partials(piece, "source_file")), VENDORS),
-        "dim_zones": write(zones, "dim_zones"), "dim_vendors": write(dim_vendors(vendor_lookup), "dim_vendors"),
-    }
+    versions = write(**{
+        "fact": fact_trips(entering, zones), COVERED: covered, COUNTS: kept(COUNTS, counts), "dim_zones": zones, "dim_vendors": dim_vendors(vendor_lookup),
+    })
+    piece = read_version(spark, warehouse, versions["fact"])
+    versions["fact"] = [*pieces, {"folder": versions["fact"], "without": []}]
+    versions |= write(**{
+        REVENUE: kept(REVENUE, revenue_partials(piece, "source_file")), VENDORS: kept(VENDORS, vendor_partials(piece, "source_file")),
+    })
     revenue = merge_revenue_partials(read_version(spark, warehouse, versions[REVENUE]))
     vendors = merge_vendor_partials(read_version(spark, warehouse, versions[VENDORS]))
-    versions["revenue_by_borough_hour"] = write(revenue_from_partials(revenue), "revenue_by_borough_hour")
     known_vendors = read_version(spark, warehouse, versions["dim_vendors"])
-    versions["vendor_performance"] = write(vendor_from_partials(vendors, known_vendors), "vendor_performance")
+    versions |= write(revenue_by_borough_hour=revenue_from_partials(revenue), vendor_performance=vendor_from_partials(vendors, known_vendors))
 
     totals = read_version(spark, warehouse, versions[COUNTS]).drop("source_file")
-    totals = {name: n or 0 for name, n in totals.agg(*[F.sum(c).alias(c) for c in totals.columns]).first().asDict().items()}
+    totals, trips, *sizes = at_once(
+        spark,
+        totals.agg(*[F.sum(c).alias(c) for c in totals.columns]).first,
+        revenue.agg(F.coalesce(F.sum("trip_count"), F.lit(0))).first,
+        *[read_version(spark, warehouse, versions[name]).count for name in TABLES if name != "fact"],
+    )
+    totals = {name: n or 0 for name, n in totals.asDict().items()}
     rows = {layer: totals.pop(f"{layer}_rows") for layer in ("staging", "valid", "quarantined")}
     failures = totals | {"partition": int(rows["staging"] != rows["valid"] + rows["quarantined"])}
-    for name in TABLES:
-        rows[name] = revenue.agg(F.coalesce(F.sum("trip_count"), F.lit(0))).first()[0] if name == "fact" else read_version(spark, warehouse, versions[name]).count()
+    sizes = iter(sizes)
+    rows |= {name: trips[0] if name == "fact" else next(sizes) for name in TABLES}
     published = not gated or not any(failures.values())
     if published:
         switch_tables(spark, warehouse, versions, table_prefix, since)

@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -61,39 +63,52 @@ def copy_release(
         storage.remove_created(spark, tmp)
 
 
-def copy_releases(
-    spark: SparkSession, publisher: str | DataFrame, releases: dict[tuple[int, int], Row], landing_root: str, dataset: str = DATASET
-) -> dict[tuple[int, int], str]:
-    """Copy the release of each month; every month lands or fails on its own.
+@contextmanager
+def fetched_releases(
+    spark: SparkSession, publisher: str | DataFrame, releases: list[Row], landing_root: str, dataset: str = DATASET
+) -> Iterator[Callable[[Row, int, int], str]]:
+    """Fetch releases ahead; gives a function that lands one of them as its month: 'landed' or 'failed'.
 
-    A publisher's table of trips is read once for all months, and the write splits
-    it by release.  Where that fails, or a release has no trips, the month is copied alone.
+    A publisher's table of trips is read once for all releases, and the write splits
+    it by release.  Where that fails, or a release has no trips or was not fetched, it is copied alone.
+    What never landed is removed at the end.
     """
-    tmp = storage.note_made(f"{landing_root.rstrip('/')}/{TEMP_PREFIX}copies-{uuid.uuid4().hex}")
+    root = landing_root.rstrip("/")
+    tmp = storage.note_made(f"{root}/{TEMP_PREFIX}copies-{uuid.uuid4().hex}")
     split = isinstance(publisher, DataFrame) and len(releases) > 1
     try:
         if split:
-            ids = [release["release_id"] for release in releases.values()]
+            ids = [release["release_id"] for release in releases]
             trips = publisher.filter(F.col("release_id").isin(ids)).repartition(4 * len(ids), "release_id")
             trips.write.partitionBy("release_id").parquet(tmp)
     except (PySparkException, Py4JError):
         log.exception("could not copy %d months at once", len(releases))
         split = False
-    statuses = {}
-    for (year, month), release in releases.items():
+
+    def land(release: Row, year: int, month: int) -> str:
         folder = f"{tmp}/release_id={release['release_id']}" if release else tmp
-        if split and storage.exists(spark, folder):
-            try:
-                (part,) = (name for name in storage.files_under(spark, folder) if name.startswith("part-"))
-                storage.rename(spark, f"{folder}/{part}", f"{landing_root.rstrip('/')}/{python_month_file_key(year, month, dataset)}")
-                statuses[year, month] = "landed"
-            except (Py4JError, OSError, ValueError):
-                log.exception("could not land %s", release)
-                statuses[year, month] = "failed"
-        else:
-            statuses[year, month] = copy_release(spark, publisher, release, landing_root, year, month, dataset)
-    storage.remove_created(spark, tmp)
-    return statuses
+        if not split or not storage.exists(spark, folder):
+            return copy_release(spark, publisher, release, landing_root, year, month, dataset)
+        try:
+            (part,) = (name for name in storage.files_under(spark, folder) if name.startswith("part-"))
+            storage.rename(spark, f"{folder}/{part}", f"{root}/{python_month_file_key(year, month, dataset)}")
+            return "landed"
+        except (Py4JError, OSError, ValueError):
+            log.exception("could not land %s", release)
+            return "failed"
+
+    try:
+        yield land
+    finally:
+        storage.remove_created(spark, tmp)
+
+
+def copy_releases(
+    spark: SparkSession, publisher: str | DataFrame, releases: dict[tuple[int, int], Row], landing_root: str, dataset: str = DATASET
+) -> dict[tuple[int, int], str]:
+    """Copy the release of each month; every month lands or fails on its own."""
+    with fetched_releases(spark, publisher, list(releases.values()), landing_root, dataset) as land:
+        return {(year, month): land(release, year, month) for (year, month), release in releases.items()}
 
 
 def _perform(

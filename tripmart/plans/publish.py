@@ -12,8 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,23 +28,32 @@ from tripmart.sources.catalog import TableFolder
 from tripmart.sources.raw_store import RawStore
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other side by side, and return their results in order.
+
+    Small writes and counts take mostly planning, which then overlaps.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def publish_view(df: DataFrame, name: str = "stg_trips") -> DataFrame:
     """Register ``df`` as a temporary view, replacing any previous definition."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
-def _text_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """A view kept as SQL text: its files are listed anew on every read."""
+def _text_view(spark: SparkSession, name: str, query: str) -> None:
+    """Register a view kept as SQL text: its files are listed anew on every read."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}")
-    return spark.table(name)
 
 
 def publish_staging_view(store: RawStore, name: str = "stg_trips") -> DataFrame:
     """Register the staged trips of whatever the raw store holds when the view is read."""
     raw_name = f"{name}_raw"
     store.expose(raw_name)
-    return _text_view(store.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM {_quoted(raw_name)}")
+    _text_view(store.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM {_quoted(raw_name)}")
+    return store.spark.table(name)
 
 
 def publish_split_views(spark: SparkSession, staging: str, valid: str, quarantined: str, as_of: dt.date) -> None:
@@ -53,7 +66,8 @@ def publish_split_views(spark: SparkSession, staging: str, valid: str, quarantin
 def publish_folder_view(tables: TableFolder, load_time: dt.datetime, name: str = "stg_trips") -> DataFrame:
     """Register the staged trips of a folder of trip tables, whatever files these hold when the view is read."""
     layouts = [f"SELECT {', '.join(columns)} FROM parquet.`{path}`" for path, columns in tables.raw_columns_sql(load_time)]
-    return _text_view(tables.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM ({' UNION ALL '.join(layouts)})")
+    _text_view(tables.spark, name, f"SELECT {', '.join(staged_columns_sql())} FROM ({' UNION ALL '.join(layouts)})")
+    return tables.spark.table(name)
 
 
 def _quoted(name: str) -> str:
@@ -73,12 +87,18 @@ def write_version(df: DataFrame, location: str, name: str) -> str:
 
 
 def read_version(spark: SparkSession, location: str, version: str | list[dict]) -> DataFrame:
-    """A stored table: one folder, or pieces of which each leaves out the files that later ones replace."""
+    """A stored table: one folder, or pieces of which each leaves out the files that later ones replace.
+
+    Pieces that leave out the same files are read together.
+    """
     base = storage.qualify(spark, location).rstrip("/")
     if isinstance(version, str):
         return spark.read.parquet(f"{base}/{version}")
-    pieces = [(spark.read.parquet(f"{base}/{piece['folder']}"), piece["without"]) for piece in version]
-    return reduce(DataFrame.unionByName, [df.filter(~F.col("source_file").isin(files)) if files else df for df, files in pieces])
+    folders: dict[tuple[str, ...], list[str]] = {}
+    for piece in version:
+        folders.setdefault(tuple(piece["without"]), []).append(f"{base}/{piece['folder']}")
+    pieces = [(spark.read.parquet(*paths), files) for files, paths in folders.items()]
+    return reduce(DataFrame.unionByName, [df.filter(~F.col("source_file").isin(*files)) if files else df for df, files in pieces])
 
 
 def point_table(spark: SparkSession, name: str, location: str, version: str | list[dict]) -> None:
@@ -104,8 +124,7 @@ def switch_tables(
     """Make complete versions the current tables of a warehouse folder, all at once."""
     versions = {name: relative_folder(spark, location, v) if isinstance(v, str) else v for name, v in versions.items()}
     pointer.switch(spark, location, versions, since)
-    for name, version in versions.items():
-        point_table(spark, prefix + name, location, version)
+    at_once(spark, *[partial(point_table, spark, prefix + name, location, version) for name, version in versions.items()])
 
 
 def stored_path(spark: SparkSession, location: str, name: str) -> str | None:

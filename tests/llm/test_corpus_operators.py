@@ -192,6 +192,18 @@ def test_word_store_gives_the_tokenizers_ids(words):
     assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text.decode("utf-8"), add_special_tokens=False).ids
 
 
+def test_full_word_store_keeps_the_words_met_first(monkeypatch):
+    known = {word: b"" for word in "the of and quiet harbour".split()}
+    packing.drop_latest(known, 3)
+    assert list(known) == ["the", "of", "and"]
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    monkeypatch.setattr(packing, "LASTING_WORDS", 2)
+    definition, tokenizer = loaded_tokenizer()
+    encode = packing.word_encoder.__wrapped__(definition)
+    for text in [f"the boat of harbour{i}, and quay{i}." for i in range(20)]:
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark):
     definition, tokenizer = loaded_tokenizer()
     texts = [None, "", *("some more words here " * n for n in (1, 3, 5, 8, 40, 700))]

@@ -32,6 +32,13 @@ def test_one_row_of_each_group_is_kept_when_ids_repeat(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(5, copied), (7, other)]
 
 
+def test_whole_documents_are_not_sorted_to_drop_copies(spark):
+    docs = spark.createDataFrame([(i, f"remark {i % 3} on the harbour", "en", "src1", 25) for i in range(9)], DOCS)
+    plan = stages.keep_one_of_each_group(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
 def test_one_large_source_does_not_repeat_the_others_and_itself():
     supply = {("a", "x"): 1000.0, ("a", "y"): 10.0, ("b", "z"): 500.0}
     budget = mixing.whole_budget(supply, 4, {})

@@ -14,6 +14,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 from unicodedata import is_normalized
 
@@ -27,7 +28,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tripmart.llm.texts import column, values
 
 BLOCK_DOCUMENTS = 16_384
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+LASTING_WORDS = 30_000
 CACHED_WORD_BYTES = 64
 
 
@@ -39,6 +41,13 @@ class _ByteLetters(dict):
         return self[code]
 
 
+def drop_latest(known: dict, lasting: int) -> None:
+    """Keep the first ``lasting`` entries only.  Frequent words are met early, so these stay."""
+    first = list(islice(known.items(), lasting))
+    known.clear()
+    known.update(first)
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ids as unsigned little-endian 32-bit numbers.
@@ -46,7 +55,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
     For tokenizers that ignore case, drop white space, never join characters
     across it and split letters from other marks, a text's ids are those of its
     words in a row.  Words repeat, so each is encoded once and kept for all
-    texts of the process; the store starts anew when it is full.
+    texts of the process; when the store is full, only the words met first stay.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     model, letters = tokenizer.model, _ByteLetters()
@@ -71,7 +80,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             if len(known) > CACHED_WORDS:
-                known.clear()
+                drop_latest(known, LASTING_WORDS)
         long = []
         for word in words:
             if word not in known:

@@ -34,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     groups = jobs.near_copies(rows.select("row", "doc.text"), "row").select("row", "component_id")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
     kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("row")).select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    # Hashing the kept row numbers spares the executors from sorting whole documents.
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
